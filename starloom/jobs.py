@@ -16,9 +16,9 @@ from starloom.functions.dates import date_parts as date_parts_expr
 from starloom.functions.dates import parse_timestamp
 from starloom.functions.keys import line_amount as line_amount_expr
 from starloom.functions.keys import namespace_key as namespace_key_expr
-from starloom.operators import clean, joins, keys
+from starloom.operators import clean, hierarchy, joins, keys
 from starloom.plans import raw as rawmod
-from starloom.plans import reports, star
+from starloom.plans import customers, operations, quality, reports, star
 from starloom.plans.sales import sales_lines
 from starloom.session import new_run_id, work_root
 from starloom.sources import store
@@ -309,3 +309,274 @@ def rebuild_after_failed_run(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_by_source_quarter(spark: SparkSession, folder: str) -> DataFrame:
     return reports.revenue_by_source_quarter(spark, sales_lines(_raw(spark, folder)))
+
+
+def _lines(spark: SparkSession, folder: str) -> DataFrame:
+    return sales_lines(_raw(spark, folder))
+
+
+def _monthly(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_month(_lines(spark, folder))
+
+
+def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return _monthly(spark, folder)
+
+
+def running_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.running_revenue_by_month(_monthly(spark, folder))
+
+
+def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.month_over_month_growth(_monthly(spark, folder))
+
+
+def year_over_year_growth(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.year_over_year_growth(_monthly(spark, folder))
+
+
+def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.revenue_by_weekday(_lines(spark, folder))
+
+
+def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_products_by_revenue(_lines(spark, folder))
+
+
+def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    return reports.top_customers_by_revenue(_lines(spark, folder))
+
+
+def sales_by_employee_year(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans.sales import sales_lines_with_employee
+
+    return reports.sales_by_employee_year(sales_lines_with_employee(_raw(spark, folder)))
+
+
+def _fact_and_dims(spark: SparkSession, folder: str):
+    raw = _raw(spark, folder)
+    dims = _stored_dimensions(spark, raw)
+    return star.fact_sales(raw, dims), dims
+
+
+def sales_by_customer_country(spark: SparkSession, folder: str) -> DataFrame:
+    fact, dims = _fact_and_dims(spark, folder)
+    return reports.sales_by_customer_country(fact, dims["dimcustomer"])
+
+
+def revenue_by_billing_country(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    pairs = joins.join_lines_to_headers(
+        raw["chinook_raw_invoice_line"], raw["chinook_raw_invoice"], "invoiceid", ["billingcountry"]
+    )
+    return reports.revenue_by_billing_country(pairs)
+
+
+def revenue_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return reports.revenue_by_code(
+        star.invoice_line_pairs(raw), raw["chinook_raw_track"], "trackid", "genreid",
+        raw["chinook_raw_genre"], "name", "genrekey", "genrename",
+    )
+
+
+def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return reports.revenue_by_code(
+        star.order_detail_pairs(raw), raw["nw_raw_products"], "productid", "categoryid",
+        raw["nw_raw_categories"], "categoryname", "categorykey", "categoryname",
+    )
+
+
+def product_rank_within_genre(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return reports.product_rank_within_genre(star.invoice_line_pairs(raw), raw["chinook_raw_track"])
+
+
+def net_revenue_with_discount(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    pairs = joins.join_lines_to_headers(raw["nw_raw_order_details"], raw["nw_raw_orders"], "orderid", ["orderdate"])
+    return reports.net_revenue_with_discount(pairs)
+
+
+# -------------------------------------------------------------- quality
+
+
+def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return quality.orphan_lines([
+        (star.MUSIC, raw["chinook_raw_invoice_line"], raw["chinook_raw_invoice"], "invoiceid"),
+        (star.GOODS, raw["nw_raw_order_details"], raw["nw_raw_orders"], "orderid"),
+    ])
+
+
+def unmatched_fact_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _ = _fact_and_dims(spark, folder)
+    return quality.unmatched_fact_lookups(fact)
+
+
+def dates_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
+    fact, _ = _fact_and_dims(spark, folder)
+    return quality.dates_outside_calendar(fact)
+
+
+def duplicate_natural_ids(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    dim = _stored_dimensions(spark, raw, ("dimcustomer",))["dimcustomer"]
+    return quality.duplicate_natural_ids(dim, "customer_id", "customerkey")
+
+
+def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
+    def t(name: str) -> DataFrame:
+        return _table(spark, folder, name)
+
+    return quality.unparseable_dates([
+        ("music_invoice", t("music_invoice"), "InvoiceDate"),
+        ("music_employee", t("music_employee"), "BirthDate"),
+        ("music_employee", t("music_employee"), "HireDate"),
+        ("goods_orders", t("goods_orders"), "OrderDate"),
+        ("goods_orders", t("goods_orders"), "RequiredDate"),
+        ("goods_orders", t("goods_orders"), "ShippedDate"),
+        ("goods_employees", t("goods_employees"), "BirthDate"),
+        ("goods_employees", t("goods_employees"), "HireDate"),
+    ])
+
+
+def invoice_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return quality.invoice_total_reconciliation(raw["chinook_raw_invoice"], raw["chinook_raw_invoice_line"])
+
+
+def price_deviation_from_list(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return quality.price_deviation_from_list([
+        (star.MUSIC, raw["chinook_raw_invoice_line"], "trackid", raw["chinook_raw_track"], "trackid"),
+        (star.GOODS, raw["nw_raw_order_details"], "productid", raw["nw_raw_products"], "productid"),
+    ])
+
+
+def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Write clean and quarantined goods lines as one run; return the quarantine."""
+    details = _table(spark, folder, "goods_order_details")
+    orders = _table(spark, folder, "goods_orders")
+    clean_lines, quarantine = quality.split_invalid_lines(details, orders, "OrderID")
+
+    def checks(run: store.Run) -> None:
+        total = run.row_counts["clean"] + run.row_counts["quarantine"]
+        expected = details.count()
+        if total != expected:
+            raise store.PublishError(f"clean plus quarantined rows {total} != input rows {expected}")
+
+    run = store.publish_tables(
+        spark, work_root(spark, "quarantine"), {"clean": clean_lines, "quarantine": quarantine}, checks
+    )
+    return run.read("quarantine")
+
+
+def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.profile_tables({name: _table(spark, folder, name) for name in STORE_TABLES})
+
+
+# ------------------------------------------------------------ customers
+
+
+def customer_first_last_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.first_last_purchase(_lines(spark, folder))
+
+
+def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.monthly_active_customers(_lines(spark, folder))
+
+
+def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.approx_distinct_customers_by_month(_lines(spark, folder))
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.cohort_retention(_lines(spark, folder))
+
+
+def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.repeat_purchase_rate(_lines(spark, folder))
+
+
+def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.customer_lifetime_value(_lines(spark, folder))
+
+
+def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.rfm_segments(_lines(spark, folder))
+
+
+def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.basket_size_distribution(_lines(spark, folder))
+
+
+def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.average_order_value(_lines(spark, folder))
+
+
+def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    return customers.approx_order_value_quantiles(_lines(spark, folder))
+
+
+def support_rep_customer_load(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    return customers.support_rep_customer_load(
+        raw["chinook_raw_customer"], raw["chinook_raw_employee"],
+        raw["chinook_raw_invoice"], raw["chinook_raw_invoice_line"],
+    )
+
+
+# ----------------------------------------------------------- operations
+
+
+def shipping_delay_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.shipping_delay_by_country(_raw(spark, folder)["nw_raw_orders"])
+
+
+def late_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.late_shipments(_table(spark, folder, "goods_orders"))
+
+
+def freight_by_ship_country(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.freight_by_ship_country(_raw(spark, folder)["nw_raw_orders"])
+
+
+def product_pairs_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.product_pairs_bought_together(_table(spark, folder, "goods_order_details"))
+
+
+def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    return operations.approx_top_products(_table(spark, folder, "goods_order_details"))
+
+
+# ---------------------------------------------------------- hierarchies
+
+
+def employee_reporting_chain(spark: SparkSession, folder: str) -> DataFrame:
+    frames = []
+    for code, name, key in ((star.MUSIC, "music_employee", "EmployeeId"), (star.GOODS, "goods_employees", "EmployeeID")):
+        tops = hierarchy.chain_tops(_table(spark, folder, name), key, "ReportsTo")
+        frames.append(tops.select(
+            namespace_key_expr(code, F.col(key)).alias("employee_id"),
+            namespace_key_expr(code, F.col("top")).alias("top_id"),
+            "depth", "broken",
+        ))
+    return clean.union_sources(frames)
+
+
+def sales_rollup_by_manager(spark: SparkSession, folder: str) -> DataFrame:
+    raw = _raw(spark, folder)
+    employees = _table(spark, folder, "goods_employees")
+    pairs = star.order_detail_pairs(raw)
+    values = pairs.select(
+        F.col("employeeid").alias("EmployeeID"), line_amount_expr("quantity", "unitprice").alias("amount")
+    )
+    rolled = hierarchy.rollup_to_ancestors(employees, "EmployeeID", "ReportsTo", values, "amount")
+    return rolled.select(
+        F.col("EmployeeID").cast("bigint").alias("employee_id"),
+        F.col("own").cast("decimal(38,4)").alias("own_revenue"),
+        F.col("team").cast("decimal(38,4)").alias("team_revenue"),
+        "team_size",
+    )

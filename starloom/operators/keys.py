@@ -107,25 +107,23 @@ def grouped_positions(
     rows is spread over many range partitions.  Adds ``name`` and
     ``group_size``.
     """
-    g_first, g_size = "_gp_first", "group_size"
     numbered = assign_surrogate_keys(df, "_gp_rn", [*group_cols, *order_by])
-    starts = numbered.groupBy(*group_cols).agg(
-        F.min("_gp_rn").alias(g_first), F.count(F.lit(1)).alias(g_size)
+    renamed = {c: f"_gp_g{i}" for i, c in enumerate(group_cols)}
+    starts = numbered.groupBy(*[F.col(c).alias(renamed[c]) for c in group_cols]).agg(
+        F.min("_gp_rn").alias("_gp_first"), F.count(F.lit(1)).alias("group_size")
     )
-    joined = numbered.join(starts, group_cols_nullsafe(numbered, starts, group_cols))
-    keep = [numbered[c] for c in df.columns]
+    joined = numbered.join(starts, _nullsafe_on(group_cols, renamed))
     return joined.select(
-        *keep,
-        (F.col("_gp_rn") - F.col(g_first) + 1).alias(name),
-        F.col(g_size),
+        *df.columns,
+        (F.col("_gp_rn") - F.col("_gp_first") + 1).alias(name),
+        F.col("group_size"),
     )
 
 
-def group_cols_nullsafe(left: DataFrame, right: DataFrame, cols: Sequence[str]) -> Column:
-    """Join condition equating ``cols`` with NULL equal to NULL."""
+def _nullsafe_on(cols: Sequence[str], renamed: dict[str, str]) -> Column:
     cond = None
     for c in cols:
-        e = left[c].eqNullSafe(right[c])
+        e = F.col(c).eqNullSafe(F.col(renamed[c]))
         cond = e if cond is None else (cond & e)
     return cond
 
@@ -162,10 +160,10 @@ def grouped_rank(
     """
     direction = F.col(value_col).desc_nulls_last() if descending else F.col(value_col).asc_nulls_first()
     positioned = grouped_positions(df, group_cols, [direction, *tie_cols], "_gr_pos")
-    keys = [*group_cols, value_col]
-    firsts = positioned.groupBy(*keys).agg(F.min("_gr_pos").alias("_gr_first"))
-    joined = positioned.join(firsts, group_cols_nullsafe(positioned, firsts, keys))
-    return joined.select(
-        *[positioned[c] for c in df.columns],
-        F.col("_gr_first").cast("int").alias(name),
+    keys_ = [*group_cols, value_col]
+    renamed = {c: f"_gr_k{i}" for i, c in enumerate(keys_)}
+    firsts = positioned.groupBy(*[F.col(c).alias(renamed[c]) for c in keys_]).agg(
+        F.min("_gr_pos").alias("_gr_first")
     )
+    joined = positioned.join(firsts, _nullsafe_on(keys_, renamed))
+    return joined.select(*df.columns, F.col("_gr_first").cast("int").alias(name))

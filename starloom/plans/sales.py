@@ -62,3 +62,28 @@ def sales_lines(raw: Mapping[str, DataFrame]) -> DataFrame:
     Repeated lines and repeated header rows multiply, as in the fact.
     """
     return union_sources([music_sales_lines(raw), goods_sales_lines(raw)])
+
+
+def sales_lines_with_employee(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Sales lines with the credited employee's prefixed id.
+
+    Music lines credit the invoice customer's support rep (through the raw
+    customer table); goods lines credit the order's employee.
+    """
+    from starloom.plans.star import GOODS, MUSIC
+
+    music_pairs = invoice_line_pairs(raw)
+    reps = raw["chinook_raw_customer"].select(F.col("customerid").alias("_cid"), "supportrepid")
+    music = music_pairs.join(reps, music_pairs["customerid"] == reps["_cid"], "left").select(
+        F.lit(MUSIC).alias("sourcesystemkey"),
+        namespace_key(MUSIC, F.col("supportrepid")).alias("employee_id"),
+        F.col("invoicedate").alias("sale_ts"),
+        line_amount("quantity", "unitprice").alias("totalamount"),
+    )
+    goods = order_detail_pairs(raw).select(
+        F.lit(GOODS).alias("sourcesystemkey"),
+        namespace_key(GOODS, F.col("employeeid")).alias("employee_id"),
+        F.col("orderdate").alias("sale_ts"),
+        line_amount("quantity", "unitprice").alias("totalamount"),
+    )
+    return union_sources([music, goods])
