@@ -181,12 +181,16 @@ def enrich_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _stored_dimensions(spark: SparkSession, raw, names=("dimcustomer", "dimemployee", "dimproduct")) -> dict:
-    """Build dimensions into an unpublished work run and read them back."""
+    """Build dimensions into an unpublished work run and read them back.
+
+    These copies only serve key lookups and are never published, so text
+    lengths are not checked; the keys equal those of the published star.
+    """
     run = store.Run(spark, work_root(spark, "dimensions"))
     builders = {"dimcustomer": star.dim_customer, "dimemployee": star.dim_employee, "dimproduct": star.dim_product}
     out = {}
     for name in names:
-        run.write(name, builders[name](raw))
+        run.write(name, builders[name](raw, check_lengths=False))
         out[name] = run.read(name)
     return out
 

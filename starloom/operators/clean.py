@@ -170,7 +170,10 @@ def _integral(value: Column, dtype: T.DataType, target: str) -> Column:
 
 
 def enforce_schema(
-    df: DataFrame, schema: str | Sequence[tuple[str, str]], source_columns: Mapping[str, str] | None = None
+    df: DataFrame,
+    schema: str | Sequence[tuple[str, str]],
+    source_columns: Mapping[str, str] | None = None,
+    check_lengths: bool = True,
 ) -> DataFrame:
     """Cast rows to a declared table schema, as an insert into it would.
 
@@ -183,6 +186,8 @@ def enforce_schema(
 
     ``source_columns`` maps a declared name to a differently named input
     column; by default the names match case-insensitively.
+    ``check_lengths=False`` types ``varchar(n)`` as plain text, for work
+    tables that are never published under the declared schema.
     """
     fields = parse_schema(schema)
     by_lower = {c.lower(): c for c in df.columns}
@@ -198,7 +203,7 @@ def enforce_schema(
         base = m.group("base")
         value = F.col(src)
         if base in ("varchar", "char") and m.group("a"):
-            expr = _varchar(value, name, int(m.group("a")))
+            expr = _varchar(value, name, int(m.group("a"))) if check_lengths else value.cast("string")
         elif base in ("int", "integer", "bigint", "long", "smallint", "short", "tinyint", "byte"):
             expr = _integral(value, types[src], base)
         elif base in ("decimal", "numeric"):

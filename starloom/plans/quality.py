@@ -201,8 +201,8 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
         F.lit(name).alias("table_name"),
         F.col("e.column_name"),
         F.col("row_count").cast("bigint"),
-        F.col("e.null_count").cast("bigint"),
-        F.col("e.distinct_count").cast("bigint"),
+        F.col("e.null_count").cast("bigint").alias("null_count"),
+        F.col("e.distinct_count").cast("bigint").alias("distinct_count"),
     )
 
 

@@ -116,10 +116,15 @@ def conformed_customers(raw: Mapping[str, DataFrame]) -> DataFrame:
     return union_sources([music_customers(raw["chinook_raw_customer"]), goods_customers(raw["nw_raw_customers"])])
 
 
-def dim_customer(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Customer dimension: both stores stacked under one surrogate key."""
+def dim_customer(raw: Mapping[str, DataFrame], check_lengths: bool = True) -> DataFrame:
+    """Customer dimension: both stores stacked under one surrogate key.
+
+    Text longer than its declared length fails the job; ``check_lengths``
+    is switched off only for work copies used to look up keys, whose keys
+    are the same.
+    """
     keyed = assign_surrogate_keys(conformed_customers(raw), "customerkey", ["customer_id"])
-    return enforce_schema(keyed, DIMCUSTOMER_SCHEMA)
+    return enforce_schema(keyed, DIMCUSTOMER_SCHEMA, check_lengths=check_lengths)
 
 
 def conformed_employees(raw: Mapping[str, DataFrame], with_source: bool = False) -> DataFrame:
@@ -144,10 +149,10 @@ def conformed_employees(raw: Mapping[str, DataFrame], with_source: bool = False)
     return union_sources(frames)
 
 
-def dim_employee(raw: Mapping[str, DataFrame]) -> DataFrame:
+def dim_employee(raw: Mapping[str, DataFrame], check_lengths: bool = True) -> DataFrame:
     """Employee dimension: both stores stacked under one surrogate key."""
     keyed = assign_surrogate_keys(conformed_employees(raw), "employeekey", ["employee_id"])
-    return enforce_schema(keyed, DIMEMPLOYEE_SCHEMA)
+    return enforce_schema(keyed, DIMEMPLOYEE_SCHEMA, check_lengths=check_lengths)
 
 
 def tracks_with_genre(raw: Mapping[str, DataFrame]) -> DataFrame:
@@ -187,10 +192,10 @@ def conformed_products(raw: Mapping[str, DataFrame]) -> DataFrame:
     return union_sources([music, goods])
 
 
-def dim_product(raw: Mapping[str, DataFrame]) -> DataFrame:
+def dim_product(raw: Mapping[str, DataFrame], check_lengths: bool = True) -> DataFrame:
     """Product dimension: tracks (genre, composer) and goods (category)."""
     keyed = assign_surrogate_keys(conformed_products(raw), "productkey", ["product_id"])
-    return enforce_schema(keyed, DIMPRODUCT_SCHEMA)
+    return enforce_schema(keyed, DIMPRODUCT_SCHEMA, check_lengths=check_lengths)
 
 
 # ------------------------------------------------------------------- facts
