@@ -584,3 +584,82 @@ def sales_rollup_by_manager(spark: SparkSession, folder: str) -> DataFrame:
         F.col("team").cast("decimal(38,4)").alias("team_revenue"),
         "team_size",
     )
+
+
+# ------------------------------------------------------ multi-table jobs
+
+
+def run_sql_transforms(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the library's sample transforms over the cleaned sales tables."""
+    import os
+
+    from starloom.plans import transforms
+
+    raw = _raw(spark, folder)
+    names = ["chinook_raw_invoice", "chinook_raw_invoice_line", "nw_raw_orders", "nw_raw_order_details"]
+    sql_dir = os.path.join(os.path.dirname(transforms.__file__), "transforms")
+    run = transforms.run_sql_transforms(
+        spark, "file://" + sql_dir, {n: raw[n] for n in names}, work_root(spark, "transforms")
+    )
+    return run.report()
+
+
+def publish_fact_partitioned(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the fact partitioned by year and month of its date key."""
+    raw = _raw(spark, folder)
+    dims = _stored_dimensions(spark, raw)
+    fact = star.fact_sales(raw, dims).withColumns({
+        "year": F.floor(F.col("datekey") / 10000).cast("int"),
+        "month": (F.floor(F.col("datekey") / 100) % 100).cast("int"),
+    })
+    run = store.Run(spark, work_root(spark, "fact_partitioned"))
+    run.write("factsales", fact, partition_by=["year", "month"])
+    keys.check_primary_key(run.read("factsales"), ["factsalekey"], "factsales")
+    run.publish()
+    return run.read("factsales")
+
+
+# ------------------------------------------------------------ streaming
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    base = work_root(spark, "streams", name, new_run_id())
+    return base + "/sink", base + "/checkpoint"
+
+
+def stream_invoice_lines_to_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """Music fact rows from invoice lines read as a stream."""
+    from starloom.streaming.facts import load_invoice_lines_to_fact
+    from starloom.streaming.sources import stream_table
+
+    raw = _raw(spark, folder)
+    dims = _stored_dimensions(spark, raw)
+    schema = _table(spark, folder, "music_invoice_line").schema
+    lines = stream_table(spark, folder, "music_invoice_line.parquet", schema)
+    sink, checkpoint = _stream_paths(spark, "invoice_fact")
+    load_invoice_lines_to_fact(lines, raw, dims, sink, checkpoint)
+    return spark.read.parquet(sink)
+
+
+def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily music revenue maintained from invoices read as a stream."""
+    from starloom.streaming.revenue import current_daily_revenue, maintain_daily_revenue
+    from starloom.streaming.sources import stream_table
+
+    schema = _table(spark, folder, "music_invoice").schema
+    invoices = stream_table(spark, folder, "music_invoice.parquet", schema)
+    sink, checkpoint = _stream_paths(spark, "daily_revenue")
+    maintain_daily_revenue(invoices, _table(spark, folder, "music_invoice_line"), sink, checkpoint)
+    return current_daily_revenue(spark, sink)
+
+
+def stream_dedupe_order_details(spark: SparkSession, folder: str) -> DataFrame:
+    """Order details read as a stream with exact repeats dropped."""
+    from starloom.streaming.dedupe import dedupe_stream
+    from starloom.streaming.sources import stream_table
+
+    schema = _table(spark, folder, "goods_order_details").schema
+    rows = stream_table(spark, folder, "goods_order_details.parquet", schema)
+    sink, checkpoint = _stream_paths(spark, "dedupe")
+    dedupe_stream(rows, sink, checkpoint)
+    return spark.read.parquet(sink)
