@@ -217,8 +217,9 @@ def order_detail_pairs(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _fact_measures(code: str, date_col: str) -> list:
-    return [
+def _fact_measures(code: str, date_col: str, header_col: str | None = None) -> list:
+    extra = [F.col(header_col).cast("bigint").alias("header_id")] if header_col else []
+    return extra + [
         date_key(F.col(date_col)).alias("datekey"),
         F.col("customerkey").cast("bigint"),
         F.col("employeekey").cast("bigint"),
@@ -230,12 +231,12 @@ def _fact_measures(code: str, date_col: str) -> list:
     ]
 
 
-def fact_sales_invoices(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
+def fact_sales_invoices(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame], keep_header: bool = False) -> DataFrame:
     """Music fact rows: one per invoice line with an invoice.
 
     Product and customer keys come from the prefixed natural ids; the
     employee is the invoice customer's support rep, found through the raw
-    customer table.
+    customer table.  ``keep_header`` adds the invoice id as ``header_id``.
     """
     pairs = invoice_line_pairs(raw)
     with_product = lookup_surrogate_key(
@@ -248,10 +249,10 @@ def fact_sales_invoices(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFra
         with_customer, raw["chinook_raw_customer"], "customerid", "customerid", "supportrepid",
         dims["dimemployee"], MUSIC, "employee_id", "employeekey",
     )
-    return with_employee.select(*_fact_measures(MUSIC, "invoicedate"))
+    return with_employee.select(*_fact_measures(MUSIC, "invoicedate", "invoiceid" if keep_header else None))
 
 
-def fact_sales_orders(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
+def fact_sales_orders(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame], keep_header: bool = False) -> DataFrame:
     """Goods fact rows: one per order detail with an order; the employee is
     the order's employee."""
     pairs = order_detail_pairs(raw)
@@ -264,7 +265,7 @@ def fact_sales_orders(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame
     with_employee = lookup_surrogate_key(
         with_customer, dims["dimemployee"], namespace_key(GOODS, F.col("employeeid")), "employee_id", "employeekey"
     )
-    return with_employee.select(*_fact_measures(GOODS, "orderdate"))
+    return with_employee.select(*_fact_measures(GOODS, "orderdate", "orderid" if keep_header else None))
 
 
 FACT_ORDER = ["sourcesystemkey", "datekey", "customerkey", "employeekey", "productkey",
