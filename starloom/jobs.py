@@ -663,3 +663,45 @@ def stream_dedupe_order_details(spark: SparkSession, folder: str) -> DataFrame:
     sink, checkpoint = _stream_paths(spark, "dedupe")
     dedupe_stream(rows, sink, checkpoint)
     return spark.read.parquet(sink)
+
+
+# ------------------------------------------------------ models and matching
+
+
+def forecast_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans.forecast import forecast_monthly_revenue as forecast
+
+    return forecast(_monthly(spark, folder))
+
+
+def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans.segments import customer_segments as segments
+
+    rows, _ = segments(_lines(spark, folder))
+    return rows
+
+
+def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans.recommend import recommend_products as recommend
+
+    return recommend(_lines(spark, folder))
+
+
+def match_customers_across_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Music and goods customers that share a company, person, phone or address."""
+    from starloom.plans.matching import match_across, match_keys
+
+    music = _table(spark, folder, "music_customer")
+    goods = _table(spark, folder, "goods_customers")
+    left = match_keys(
+        music.withColumn("_id", namespace_key_expr(star.MUSIC, F.col("CustomerId"))), "_id",
+        F.col("Company"), F.concat_ws(" ", "FirstName", "LastName"), F.col("Phone"),
+        F.col("Address"), F.col("PostalCode"),
+    )
+    right = match_keys(
+        goods.withColumn("_id", namespace_key_expr(star.GOODS, F.col("CustomerID"))), "_id",
+        F.col("CompanyName"), F.col("ContactName"), F.col("Phone"), F.col("Address"), F.col("PostalCode"),
+    )
+    return match_across(left, right).select(
+        F.col("left_id").alias("music_customer_id"), F.col("right_id").alias("goods_customer_id"), "score", "rules"
+    )
