@@ -20,7 +20,7 @@ from starloom.operators import clean, hierarchy, joins, keys
 from starloom.plans import raw as rawmod
 from starloom.plans import customers, operations, quality, reports, star
 from starloom.plans.sales import sales_lines
-from starloom.session import new_run_id, work_root
+from starloom.session import new_run_id, run_concurrently, work_root
 from starloom.sources import store
 from starloom.sources.databases import ParquetFolderSource, scan_table as scan_source_table, store_sources
 
@@ -188,11 +188,8 @@ def _stored_dimensions(spark: SparkSession, raw, names=("dimcustomer", "dimemplo
     """
     run = store.Run(spark, work_root(spark, "dimensions"))
     builders = {"dimcustomer": star.dim_customer, "dimemployee": star.dim_employee, "dimproduct": star.dim_product}
-    out = {}
-    for name in names:
-        run.write(name, builders[name](raw, check_lengths=False))
-        out[name] = run.read(name)
-    return out
+    run_concurrently([lambda n=n: run.write(n, builders[n](raw, check_lengths=False)) for n in names])
+    return {name: run.read(name) for name in names}
 
 
 def lookup_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:

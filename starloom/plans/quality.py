@@ -177,32 +177,48 @@ def split_invalid_lines(lines: DataFrame, headers: DataFrame, key: str,
     return clean, quarantine
 
 
+def _cell_text(field: T.StructField):
+    """A text form of a value that is equal exactly when the values are."""
+    c = F.col(field.name)
+    if isinstance(field.dataType, T.BinaryType):
+        return F.hex(c)
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        # 0.0 and -0.0 are one value.
+        return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
+    return c.cast("string")
+
+
 def profile_table(name: str, df: DataFrame) -> DataFrame:
     """Rows, NULLs and exact distinct non-NULL values of every column.
 
-    One aggregation per table; Spark expands rows once per distinct
-    aggregate and shuffles on (column, value), so no column's values are
-    gathered into one task.
+    The table is unpivoted into (column, value) cells and counted per cell
+    value with a map-side partial aggregate, so a value repeated in a third
+    of the rows (a NULL, say) is collapsed before the shuffle, and distinct
+    values are spread over tasks by hash.  Every column gets a row, even when
+    the table is empty.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count(F.col(c)).alias(f"_n{i}"))
-        aggs.append(F.countDistinct(F.col(c)).alias(f"_d{i}"))
-    one = df.agg(*aggs)
-    entries = F.array(*[
-        F.struct(
-            F.lit(c).alias("column_name"),
-            (F.col("_rows") - F.col(f"_n{i}")).alias("null_count"),
-            F.col(f"_d{i}").alias("distinct_count"),
-        )
-        for i, c in enumerate(df.columns)
-    ])
-    return one.select(F.col("_rows").alias("row_count"), F.explode(entries).alias("e")).select(
+    fields = df.schema.fields
+    cells = df.select(
+        F.explode(F.array(*[
+            F.struct(F.lit(i).alias("i"), _cell_text(f).alias("v")) for i, f in enumerate(fields)
+        ])).alias("e")
+    ).select("e.i", "e.v")
+    per_value = cells.groupBy("i", "v").agg(F.count(F.lit(1)).alias("n"))
+    per_col = per_value.groupBy("i").agg(
+        F.sum("n").alias("_rows"),
+        F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("_nulls"),
+        F.count("v").alias("_distinct"),
+    )
+    columns = df.sparkSession.createDataFrame(
+        [(i, f.name) for i, f in enumerate(fields)], "i int, column_name string"
+    )
+    joined = columns.join(F.broadcast(per_col), "i", "left")
+    return joined.select(
         F.lit(name).alias("table_name"),
-        F.col("e.column_name"),
-        F.col("row_count").cast("bigint"),
-        F.col("e.null_count").cast("bigint").alias("null_count"),
-        F.col("e.distinct_count").cast("bigint").alias("distinct_count"),
+        "column_name",
+        F.coalesce(F.col("_rows"), F.lit(0)).cast("bigint").alias("row_count"),
+        F.coalesce(F.col("_nulls"), F.lit(0)).cast("bigint").alias("null_count"),
+        F.coalesce(F.col("_distinct"), F.lit(0)).cast("bigint").alias("distinct_count"),
     )
 
 

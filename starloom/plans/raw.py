@@ -15,6 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.operators.clean import clean_raw_table, normalized_name
+from starloom.session import run_concurrently
 from starloom.sources import store
 from starloom.sources.databases import MissingTableError, ParquetFolderSource, store_sources
 
@@ -46,17 +47,21 @@ def land_tables(
     """
     names = source.table_names() if tables is None else list(tables)
     available = set(source.table_names())
-    report = []
+    todo = []
     for table in names:
         if table.startswith("sqlite_") and tables is None:
             continue
         if table not in available:
             raise MissingTableError(f"table {table!r} is not in the source")
+        todo.append(table)
+
+    def land(table: str):
         name = landed_name(prefix, table, template)
         cleaned = clean_raw_table(source.read(table), tokens=tokens, formats=formats)
         run = store.publish_tables(source.spark, f"{target.rstrip('/')}/{name}", {"data": cleaned})
-        report.append((name, run.row_counts["data"]))
-    return report
+        return name, run.row_counts["data"]
+
+    return run_concurrently([lambda t=t: land(t) for t in todo])
 
 
 def report_frame(spark: SparkSession, rows: Sequence[tuple[str, int]]) -> DataFrame:

@@ -26,6 +26,7 @@ from starloom.functions.keys import line_amount, namespace_key
 from starloom.operators.clean import conform, enforce_schema, union_sources
 from starloom.operators.joins import enrich_lookup, join_lines_to_headers, lookup_surrogate_key, lookup_via_bridge
 from starloom.operators.keys import assign_surrogate_keys, primary_key_violations
+from starloom.session import run_concurrently
 from starloom.sources import store
 
 MUSIC, GOODS = "CHN", "NWD"
@@ -317,11 +318,18 @@ def build_star_schema(
         if stop_after == name:
             raise store.PublishError(f"build stopped after {name}")
 
-    write("dimdate", dim_date(spark, *calendar))
-    write("dimsource_system", dim_source_system(spark))
-    write("dimcustomer", dim_customer(raw))
-    write("dimemployee", dim_employee(raw))
-    write("dimproduct", dim_product(raw))
+    builders = [
+        ("dimdate", lambda: dim_date(spark, *calendar)),
+        ("dimsource_system", lambda: dim_source_system(spark)),
+        ("dimcustomer", lambda: dim_customer(raw)),
+        ("dimemployee", lambda: dim_employee(raw)),
+        ("dimproduct", lambda: dim_product(raw)),
+    ]
+    if stop_after is None:
+        run_concurrently([lambda n=n, b=b: run.write(n, b()) for n, b in builders])
+    else:
+        for name, build in builders:
+            write(name, build())
     dims = {n: run.read(n) for n in ("dimcustomer", "dimemployee", "dimproduct")}
     write("factsales", fact_sales(raw, dims))
     _check_keys(run)

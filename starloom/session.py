@@ -55,3 +55,30 @@ def new_run_id() -> str:
     """A run id that sorts by start time and is unique across writers."""
     now = _dt.datetime.now(_dt.timezone.utc)
     return now.strftime("%Y%m%dT%H%M%S%fZ") + "-" + uuid.uuid4().hex[:8]
+
+
+def run_concurrently(tasks, max_workers: int = 4) -> list:
+    """Run independent Spark jobs from a few driver threads; return results in order.
+
+    Small tables (dimensions, landed source tables) leave most executor slots
+    idle when written one after another; submitting them together lets the
+    scheduler fill the cluster.  The first failure is raised after all tasks
+    have finished, so no write is left running in the background.
+    """
+    from concurrent.futures import ThreadPoolExecutor
+
+    tasks = list(tasks)
+    if len(tasks) <= 1 or max_workers <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        outcomes = []
+        for f in futures:
+            try:
+                outcomes.append((f.result(), None))
+            except Exception as exc:
+                outcomes.append((None, exc))
+    for _, exc in outcomes:
+        if exc is not None:
+            raise exc
+    return [r for r, _ in outcomes]

@@ -64,3 +64,14 @@ def test_union_keeps_duplicates(spark):
 def test_dedupe_null_equals_null(spark):
     df = spark.createDataFrame([(1, None), (1, None), (1, 2)], "a long, b long")
     assert dedupe_rows(df).count() == 2
+
+
+def test_profile_counts_and_empty_tables(spark):
+    from starloom.plans.quality import profile_table
+
+    df = spark.createDataFrame([(1, 0.0, b"\x00"), (1, -0.0, None), (None, None, b"\x00")], "a long, b double, c binary")
+    got = {r.column_name: (r.row_count, r.null_count, r.distinct_count) for r in profile_table("t", df).collect()}
+    assert got == {"a": (3, 1, 1), "b": (3, 1, 1), "c": (3, 1, 1)}
+    empty = spark.createDataFrame([], "a long, b string")
+    got = {r.column_name: (r.row_count, r.null_count, r.distinct_count) for r in profile_table("e", empty).collect()}
+    assert got == {"a": (0, 0, 0), "b": (0, 0, 0)}
