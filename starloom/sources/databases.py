@@ -14,7 +14,7 @@ Any other Spark-readable database fits the same shape, for example
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -87,3 +87,44 @@ def scan_table(source, name: str) -> DataFrame:
     rowid ranges), never by a driver-side loop.
     """
     return source.read(name)
+
+
+@dataclass
+class JdbcSource:
+    """Tables of a database reachable over JDBC, read in parallel.
+
+    ``partition_columns`` maps a table to a numeric column; its minimum and
+    maximum are fetched with one pushed-down query, and the table is then
+    read as ``partitions`` ranges of that column (rows with a NULL value go
+    to the first range, as Spark's JDBC reader does).  Tables without a
+    partition column are read by a single task.  The JDBC driver must be on
+    the cluster's class path.
+    """
+
+    spark: SparkSession
+    url: str
+    tables: list
+    properties: dict = field(default_factory=dict)
+    partition_columns: dict = field(default_factory=dict)
+    partitions: int = 8
+
+    def table_names(self) -> list[str]:
+        return list(self.tables)
+
+    def read(self, name: str) -> DataFrame:
+        if name not in self.tables:
+            raise MissingTableError(f"table {name!r} is not listed for {self.url}")
+        quoted = '"' + name.replace('"', '""') + '"'
+        column = self.partition_columns.get(name)
+        if column is None:
+            return self.spark.read.jdbc(self.url, quoted, properties=self.properties)
+        bounds = self.spark.read.jdbc(
+            self.url, f'(SELECT min("{column}") AS lo, max("{column}") AS hi FROM {quoted}) b',
+            properties=self.properties,
+        ).first()
+        if bounds is None or bounds["lo"] is None:
+            return self.spark.read.jdbc(self.url, quoted, properties=self.properties)
+        return self.spark.read.jdbc(
+            self.url, quoted, column=column, lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+            numPartitions=self.partitions, properties=self.properties,
+        )
