@@ -115,14 +115,13 @@ def _batch_log(spark: SparkSession, target: str) -> DataFrame | None:
 
 def committed_fact(spark: SparkSession, target: str) -> DataFrame:
     """Fact rows of committed batches only (leftovers of a stopped run are
-    ignored).  The batch log has one row per batch and source, so it is
-    broadcast."""
+    ignored).  The batch log has one row per batch and source; Catalyst
+    broadcasts it from its stored size while it is small."""
     log = _batch_log(spark, target)
     rows = spark.read.parquet(f"{target.rstrip('/')}/rows")
     if log is None:
         return rows.limit(0)
-    done = F.broadcast(log.select("batch_id").distinct())
-    return rows.join(done, "batch_id", "left_semi")
+    return rows.join(log.select("batch_id").distinct(), "batch_id", "left_semi")
 
 
 def append_fact_batch(
