@@ -702,3 +702,45 @@ def match_customers_across_sources(spark: SparkSession, folder: str) -> DataFram
     return match_across(left, right).select(
         F.col("left_id").alias("music_customer_id"), F.col("right_id").alias("goods_customer_id"), "score", "rules"
     )
+
+
+# -------------------------------------------------- calendar and sources
+
+
+def _sale_date_bounds(spark: SparkSession, folder: str):
+    lines = _lines(spark, folder).where(F.col("sale_ts").isNotNull())
+    return lines.agg(F.to_date(F.min("sale_ts")).alias("lo"), F.to_date(F.max("sale_ts")).alias("hi")).first()
+
+
+def date_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Every day from the first to the last parsed sale date, both included."""
+    from starloom.functions.dates import date_series as series
+
+    bounds = _sale_date_bounds(spark, folder)
+    if bounds["lo"] is None:
+        return spark.createDataFrame([], "datum date")
+    return series(spark, bounds["lo"], bounds["hi"])
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar dimension spanning every parsed sale date."""
+    bounds = _sale_date_bounds(spark, folder)
+    if bounds["lo"] is None:
+        return star.dim_date(spark, "2000-01-02", "2000-01-01")
+    return star.dim_date(spark, bounds["lo"], bounds["hi"])
+
+
+def dim_source_system(spark: SparkSession, folder: str) -> DataFrame:
+    """Source systems that have sales lines, with their names."""
+    present = _lines(spark, folder).select("sourcesystemkey").distinct()
+    return star.dim_source_system(spark).join(present, "sourcesystemkey", "left_semi")
+
+
+def ingest_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Discover and land every table of both store databases (see ingest_raw_layer)."""
+    return ingest_raw_layer(spark, folder)
+
+
+def ingest_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Land a named list of tables per store under a chosen prefix (see ingest_selected_tables)."""
+    return ingest_selected_tables(spark, folder)
