@@ -355,9 +355,10 @@ def sales_by_employee_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fact_and_dims(spark: SparkSession, folder: str):
+    """Unkeyed fact rows and the stored dimensions they were looked up in."""
     raw = _raw(spark, folder)
     dims = _stored_dimensions(spark, raw)
-    return star.fact_sales(raw, dims), dims
+    return star.fact_rows(raw, dims), dims
 
 
 def sales_by_customer_country(spark: SparkSession, folder: str) -> DataFrame:

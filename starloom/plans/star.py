@@ -273,10 +273,18 @@ FACT_ORDER = ["sourcesystemkey", "datekey", "customerkey", "employeekey", "produ
               "salesquantity", "unitprice", "totalamount"]
 
 
+def fact_rows(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
+    """Both stores' fact rows without the fact key.
+
+    Reports that count or sum fact rows start here: numbering the rows
+    needs a sort of the whole fact, which they do not need.
+    """
+    return union_sources([fact_sales_invoices(raw, dims), fact_sales_orders(raw, dims)])
+
+
 def fact_sales(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
     """Both stores' fact rows under one key sequence, music rows first."""
-    rows = union_sources([fact_sales_invoices(raw, dims), fact_sales_orders(raw, dims)])
-    keyed = assign_surrogate_keys(rows, "factsalekey", FACT_ORDER)
+    keyed = assign_surrogate_keys(fact_rows(raw, dims), "factsalekey", FACT_ORDER)
     return enforce_schema(keyed, FACTSALES_SCHEMA)
 
 
