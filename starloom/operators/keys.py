@@ -1,10 +1,12 @@
 """Surrogate keys and key checks.
 
-Dense keys 1..N are computed without moving every row to one partition: a
-range-partitioned sort, a checkpoint (so the sampled range bounds are used
-exactly once), per-partition row counts, and a broadcast of the running
-offsets.  The offsets table has one row per partition, so its size is bounded
-by the partition count, not by the data.
+Dense keys 1..N are computed without moving every row to one partition: the
+input is staged once, sorted with range partitioning, staged again with each
+row's partition and position (so the sampled range bounds are used exactly
+once and executor loss recomputes nothing), counted per partition, and
+offset by a broadcast of the running partition offsets.  The offsets table
+has one row per partition, so its size is bounded by the partition count,
+not by the data.
 """
 
 from __future__ import annotations
@@ -14,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.session import materialize
+from starloom.session import stage
 
 _POSITION_MASK = (1 << 33) - 1
 
@@ -40,6 +42,7 @@ def assign_surrogate_keys(
     name: str,
     order_by: Sequence[Column | str] | None = None,
     start: int | Column = 1,
+    stage_input: bool = True,
 ) -> DataFrame:
     """Number rows ``start .. start+N-1`` in a stated order.
 
@@ -50,22 +53,27 @@ def assign_surrogate_keys(
     depend on the number of partitions.  ``start`` may be a literal or a
     scalar Column (for example a maximum read from an existing table).
 
-    Returns ``name`` followed by the input columns.
+    The range sort reads its input twice (once to sample the bounds), so an
+    expensive input (joins, aggregates) is staged first and evaluated once;
+    pass ``stage_input=False`` when the input is a cheap scan.  Returns
+    ``name`` followed by the input columns, each partition in key order.
     """
     pid, pos, off, cnt = "_sk_pid", "_sk_pos", "_sk_off", "_sk_cnt"
-    ordered = (
-        df.orderBy(*_order_exprs(df, order_by))
+    source = stage(df, "keys-input") if stage_input else df
+    ordered = stage(
+        source.orderBy(*_order_exprs(source, order_by))
         .withColumn(pid, F.spark_partition_id())
-        .withColumn(pos, F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK)))
+        .withColumn(pos, F.monotonically_increasing_id().bitwiseAND(F.lit(_POSITION_MASK))),
+        "keys-sorted",
     )
-    ordered = materialize(ordered)
     counts = ordered.groupBy(pid).agg(F.count(F.lit(1)).alias(cnt))
     before = Window.orderBy(pid).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(pid, F.coalesce(F.sum(cnt).over(before), F.lit(0)).alias(off))
     start_col = start if isinstance(start, Column) else F.lit(start)
-    return ordered.join(F.broadcast(offsets), pid).select(
+    keyed = ordered.join(F.broadcast(offsets), pid).select(
         (start_col.cast("long") + F.col(off) + F.col(pos)).alias(name), *df.columns
     )
+    return keyed.sortWithinPartitions(name)
 
 
 def primary_key_violations(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
@@ -87,12 +95,57 @@ def primary_key_violations(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
 
 
 def check_primary_key(df: DataFrame, key_cols: Sequence[str], table: str = "table") -> None:
-    """Raise ``ValueError`` if ``key_cols`` is not a non-NULL unique key."""
+    """Raise ``ValueError`` if ``key_cols`` is not a non-NULL unique key.
+
+    A single integral key stored in key order is checked in one scan
+    without a shuffle (:func:`sorted_key_ranges`); anything else, or a table
+    not stored in key order, is checked with a grouped count.
+    """
+    if len(key_cols) == 1 and sorted_keys_unique(df, key_cols[0]):
+        return
     bad = primary_key_violations(df, key_cols).limit(5).collect()
     if bad:
         raise ValueError(f"primary key {list(key_cols)} of {table} violated: {bad}")
 
 
+def sorted_key_ranges(df: DataFrame, key: str) -> DataFrame:
+    """Per input split: whether its keys are non-NULL and strictly increasing,
+    and their minimum, maximum and count.  One row per split."""
+
+    def ranges(batches):
+        import pandas as pd
+
+        last = None
+        ok, lo, hi, n = True, None, None, 0
+        for batch in batches:
+            values = batch[key]
+            if values.isna().any():
+                ok = False
+                continue
+            if len(values) == 0:
+                continue
+            arr = values.to_numpy()
+            if (last is not None and arr[0] <= last) or (len(arr) > 1 and not (arr[1:] > arr[:-1]).all()):
+                ok = False
+            lo = arr[0] if lo is None else lo
+            hi, last = arr[-1], arr[-1]
+            n += len(arr)
+        yield pd.DataFrame({"ok": [ok], "lo": [lo], "hi": [hi], "n": [n]})
+
+    return df.select(key).mapInPandas(ranges, "ok boolean, lo long, hi long, n long")
+
+
+def sorted_keys_unique(df: DataFrame, key: str) -> bool:
+    """True if every split is strictly increasing and split ranges do not
+    overlap, which proves the key non-NULL and unique.  False means "not
+    proven" (for example, files not stored in key order)."""
+    parts = [r for r in sorted_key_ranges(df, key).collect() if r.n]
+    if not all(r.ok for r in parts):
+        return False
+    parts.sort(key=lambda r: r.lo)
+    return all(a.hi < b.lo for a, b in zip(parts, parts[1:]))
+
+
 def grouped_positions(
     df: DataFrame,
     group_cols: Sequence[str],

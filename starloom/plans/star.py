@@ -124,7 +124,7 @@ def dim_customer(raw: Mapping[str, DataFrame], check_lengths: bool = True) -> Da
     is switched off only for work copies used to look up keys, whose keys
     are the same.
     """
-    keyed = assign_surrogate_keys(conformed_customers(raw), "customerkey", ["customer_id"])
+    keyed = assign_surrogate_keys(conformed_customers(raw), "customerkey", ["customer_id"], stage_input=False)
     return enforce_schema(keyed, DIMCUSTOMER_SCHEMA, check_lengths=check_lengths)
 
 
@@ -152,7 +152,7 @@ def conformed_employees(raw: Mapping[str, DataFrame], with_source: bool = False)
 
 def dim_employee(raw: Mapping[str, DataFrame], check_lengths: bool = True) -> DataFrame:
     """Employee dimension: both stores stacked under one surrogate key."""
-    keyed = assign_surrogate_keys(conformed_employees(raw), "employeekey", ["employee_id"])
+    keyed = assign_surrogate_keys(conformed_employees(raw), "employeekey", ["employee_id"], stage_input=False)
     return enforce_schema(keyed, DIMEMPLOYEE_SCHEMA, check_lengths=check_lengths)
 
 
@@ -195,7 +195,7 @@ def conformed_products(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 def dim_product(raw: Mapping[str, DataFrame], check_lengths: bool = True) -> DataFrame:
     """Product dimension: tracks (genre, composer) and goods (category)."""
-    keyed = assign_surrogate_keys(conformed_products(raw), "productkey", ["product_id"])
+    keyed = assign_surrogate_keys(conformed_products(raw), "productkey", ["product_id"], stage_input=False)
     return enforce_schema(keyed, DIMPRODUCT_SCHEMA, check_lengths=check_lengths)
 
 

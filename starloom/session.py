@@ -82,3 +82,17 @@ def run_concurrently(tasks, max_workers: int = 4) -> list:
         if exc is not None:
             raise exc
     return [r for r, _ in outcomes]
+
+
+def stage(df: DataFrame, label: str = "stage") -> DataFrame:
+    """Write ``df`` as parquet under the session's checkpoint folder and read it back.
+
+    Cuts lineage like a checkpoint, but columnar: later passes read only the
+    columns they need, and an expensive plan (joins, aggregates) is
+    evaluated exactly once even when it is read several times.  Each call
+    writes a new folder; nothing is overwritten.
+    """
+    spark = df.sparkSession
+    path = work_root(spark, "staging", f"{label}-{new_run_id()}")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
