@@ -139,9 +139,10 @@ def sorted_keys_unique(df: DataFrame, key: str) -> bool:
     """True if every split is strictly increasing and split ranges do not
     overlap, which proves the key non-NULL and unique.  False means "not
     proven" (for example, files not stored in key order)."""
-    parts = [r for r in sorted_key_ranges(df, key).collect() if r.n]
+    parts = sorted_key_ranges(df, key).collect()
     if not all(r.ok for r in parts):
         return False
+    parts = [r for r in parts if r.n]
     parts.sort(key=lambda r: r.lo)
     return all(a.hi < b.lo for a, b in zip(parts, parts[1:]))
 
