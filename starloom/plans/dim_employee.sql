@@ -1,4 +1,5 @@
 -- Employee dimension: both stores' employees with prefixed ids and parsed hire dates.
+-- Text over a declared length is an error.
 WITH e AS (
   SELECT 'CHN_' || CAST(EmployeeId AS VARCHAR) AS employee_id, FirstName AS firstname, LastName AS lastname,
          Title AS title, HireDate AS hiretext, Country AS country
@@ -15,5 +16,5 @@ WITH e AS (
 )
 SELECT CAST(row_number() OVER (ORDER BY employee_id NULLS FIRST, firstname NULLS FIRST, lastname NULLS FIRST,
             title NULLS FIRST, hiredate NULLS FIRST, country NULLS FIRST) AS BIGINT) AS employeekey,
-       employee_id, firstname, lastname, title, hiredate, country
+       CASE WHEN length(employee_id) > 100 OR length(firstname) > 255 OR length(lastname) > 255 OR length(title) > 255 OR length(country) > 100 THEN error('value longer than its declared length') ELSE employee_id END AS employee_id, firstname, lastname, title, hiredate, country
 FROM p

@@ -59,6 +59,8 @@ def test_job_matches_sql(spark, odd, name):
     if name in MUST_FAIL_ON_LONG_TEXT:
         with pytest.raises(PySparkException):
             job(spark, folder).collect()
+        with pytest.raises(duckdb.Error):
+            con.execute(SQL_FILES[name].read_text()).fetchall()
         return
     df = job(spark, folder)
     got = df.collect()
