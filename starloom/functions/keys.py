@@ -11,7 +11,7 @@ def _id_text(c: Column, dtype: T.DataType | None) -> Column:
     """Render an id as text; whole floating values lose their ``.0``."""
     if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
         whole = c == F.floor(c)
-        return F.when(whole, c.cast("long").cast("string")).otherwise(c.cast("string"))
+        return F.when(whole, c.cast("decimal(38,0)").cast("string")).otherwise(c.cast("string"))
     if isinstance(dtype, T.StringType) or dtype is None:
         return c.cast("string")
     return c.cast("string")

@@ -10,7 +10,7 @@ Chains are followed with distributed joins, never by collecting the tree:
 * :func:`ancestor_pairs` expands (descendant, ancestor) pairs one level per
   round and stops when no new pair appears, so cycles terminate.
 
-Each round is checkpointed to cut lineage.
+Each round is staged as parquet in the checkpoint folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import materialize
+from starloom.session import stage
 
 OPEN, TOP, BROKEN = "open", "top", "broken"
 
@@ -52,7 +52,7 @@ def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
         .otherwise(F.lit(OPEN))
         .alias("st"),
     )
-    state = materialize(state)
+    state = stage(state)
     n_nodes = state.count()
     rounds = max(1, math.ceil(math.log2(max(n_nodes, 2)))) + 1
     for _ in range(rounds):
@@ -63,7 +63,7 @@ def chain_tops(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             F.col("dist").alias("_jdist"), F.col("st").alias("_jst"),
         )
         joined = state.join(jump, (state["st"] == OPEN) & (state["anc"] == jump["_j"]), "left")
-        state = materialize(
+        state = stage(
             joined.select(
                 "n",
                 F.when(F.col("st") == OPEN, F.col("_janc")).otherwise(F.col("anc")).alias("anc"),
@@ -90,7 +90,7 @@ def _walk_cycles(starts: DataFrame, edges: DataFrame, node: str) -> DataFrame:
         stepped = walk.join(parents, walk["cur"] == parents["_c"]).select(
             "n", "path", "cur", F.col("_next").alias("nxt")
         )
-        stepped = materialize(stepped)
+        stepped = stage(stepped)
         ends = stepped.where(F.array_contains("path", F.col("nxt")))
         finished.append(
             ends.select(
@@ -116,7 +116,7 @@ def ancestor_pairs(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """
     edges = _edges(nodes, node, parent).where(F.col("p_known") & (F.col("n") != F.col("p")))
     links = edges.select(F.col("n").alias("_c"), F.col("p").alias("_up"))
-    found = materialize(edges.select(F.col("n").alias("d"), F.col("p").alias("a")).distinct())
+    found = stage(edges.select(F.col("n").alias("d"), F.col("p").alias("a")).distinct())
     frontier = found
     while frontier.limit(1).count() > 0:
         step = (
@@ -125,8 +125,8 @@ def ancestor_pairs(nodes: DataFrame, node: str, parent: str) -> DataFrame:
             .where(F.col("d") != F.col("a"))
             .distinct()
         )
-        new = materialize(step.join(found, ["d", "a"], "left_anti"))
-        found = materialize(found.unionByName(new))
+        new = stage(step.join(found, ["d", "a"], "left_anti"))
+        found = stage(found.unionByName(new))
         frontier = new
     return found
 

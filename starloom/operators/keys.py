@@ -152,6 +152,7 @@ def grouped_positions(
     group_cols: Sequence[str],
     order_by: Sequence[Column | str],
     name: str = "position",
+    stage_input: bool = True,
 ) -> DataFrame:
     """1-based row number of each row within its group, in a stated order.
 
@@ -161,7 +162,7 @@ def grouped_positions(
     rows is spread over many range partitions.  Adds ``name`` and
     ``group_size``.
     """
-    numbered = assign_surrogate_keys(df, "_gp_rn", [*group_cols, *order_by])
+    numbered = assign_surrogate_keys(df, "_gp_rn", [*group_cols, *order_by], stage_input=stage_input)
     renamed = {c: f"_gp_g{i}" for i, c in enumerate(group_cols)}
     starts = numbered.groupBy(*[F.col(c).alias(renamed[c]) for c in group_cols]).agg(
         F.min("_gp_rn").alias("_gp_first"), F.count(F.lit(1)).alias("group_size")
