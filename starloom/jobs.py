@@ -745,3 +745,8 @@ def ingest_database(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_tables(spark: SparkSession, folder: str) -> DataFrame:
     """Land a named list of tables per store under a chosen prefix (see ingest_selected_tables)."""
     return ingest_selected_tables(spark, folder)
+
+
+def revenue_rollup_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue with source, year and quarter subtotals and a grand total."""
+    return reports.revenue_rollup_by_period(_lines(spark, folder))

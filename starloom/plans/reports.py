@@ -240,3 +240,30 @@ def net_revenue_with_discount(goods_pairs: DataFrame) -> DataFrame:
         F.round(F.sum(gross), 4).cast("decimal(38,4)").alias("gross"),
         F.round(F.sum(net), 4).cast("decimal(38,4)").alias("net"),
     )
+
+
+def revenue_rollup_by_period(lines: DataFrame) -> DataFrame:
+    """Lines and revenue with subtotals: per source, year and quarter, per
+    source and year, per source, and a grand total.
+
+    ``level`` names the grouping (quarter, year, source, total); the rolled-up
+    columns are NULL on subtotal rows.  One rollup aggregate with map-side
+    partial aggregation, whatever the number of levels.
+    """
+    dated = lines.where(F.col("sale_ts").isNotNull()).select(
+        "sourcesystemkey",
+        F.year("sale_ts").cast("int").alias("year"),
+        F.quarter("sale_ts").cast("int").alias("quarter"),
+        "totalamount",
+    )
+    gid = F.grouping_id("sourcesystemkey", "year", "quarter")
+    rolled = dated.rollup("sourcesystemkey", "year", "quarter").agg(
+        gid.alias("_gid"),
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("totalamount").cast("decimal(38,4)").alias("revenue"),
+    )
+    level = (
+        F.when(F.col("_gid") == 0, "quarter").when(F.col("_gid") == 1, "year")
+        .when(F.col("_gid") == 3, "source").otherwise("total")
+    )
+    return rolled.select("sourcesystemkey", "year", "quarter", level.alias("level"), "lines", "revenue")
