@@ -4,15 +4,15 @@ The schema comes from the declared column types (integer to ``bigint``, real
 and numeric to ``double``, blob to ``binary``, everything else to
 ``string``).  A table is split into ``partitions`` rowid ranges; each task
 opens the file read-only and reads its range, so every row is read exactly
-once.  Tables declared ``WITHOUT ROWID`` are read by a single task.  The
+once.  Rows are handed to Spark as Arrow record batches of ``batch_rows``
+rows; a stored value that does not fit its column's declared type fails the
+read.  Tables declared ``WITHOUT ROWID`` are read by a single task.  The
 file must be reachable at the same path from every executor.
 """
 
 from __future__ import annotations
 
 import sqlite3
-from collections.abc import Iterator
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
@@ -87,20 +87,32 @@ class SqliteReader(DataSourceReader):
         self.path = options["path"]
         self.table = options["table"]
         self.wanted = max(int(options.get("partitions", "8")), 1)
+        self.batch_rows = max(int(options.get("batch_rows", "65536")), 1)
         self.schema = schema
 
     def partitions(self):
         return _plan_ranges(self.path, self.table, self.wanted)
 
-    def read(self, partition: _RowidRange) -> Iterator[tuple]:
+    def read(self, partition: _RowidRange):
+        import pyarrow as pa
+
+        arrow_types = {"bigint": pa.int64(), "double": pa.float64(), "binary": pa.binary(), "string": pa.string()}
+        fields = [(f.name, arrow_types[f.dataType.simpleString()]) for f in self.schema.fields]
+        arrow_schema = pa.schema(fields)
         sql = f"SELECT * FROM {_quote(self.table)}"
         params: tuple = ()
         if partition.lo is not None:
             sql += " WHERE rowid >= ? AND rowid < ?"
             params = (partition.lo, partition.hi)
         with _connect(self.path) as con:
-            for row in con.execute(sql, params):
-                yield tuple(bytes(v) if isinstance(v, memoryview) else v for v in row)
+            cur = con.execute(sql, params)
+            while True:
+                rows = cur.fetchmany(self.batch_rows)
+                if not rows:
+                    break
+                columns = list(zip(*rows))
+                arrays = [pa.array(list(col), type=t) for col, (_, t) in zip(columns, fields)]
+                yield pa.RecordBatch.from_arrays(arrays, schema=arrow_schema)
 
 
 class SqliteDataSource(DataSource):

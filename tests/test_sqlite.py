@@ -51,3 +51,28 @@ def test_sqlite_ingest_names_and_cleaning(spark, scratch):
     assert landed.columns == ["orderid", "unitprice", "quantity", "orderdate"]
     assert dict(landed.dtypes)["orderdate"] == "timestamp_ntz"
     assert landed.count() == report["nw_raw_order_details"] == 79
+
+
+def test_sqlite_batches_and_type_mismatch(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from starloom.sources.sqlite import read_sqlite_table, register
+
+    path = scratch + "/typed.sqlite"
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE t (id INTEGER, price REAL, note TEXT)")
+    con.executemany("INSERT INTO t VALUES (?, ?, ?)", [(i, i / 4, None if i % 5 else f"n{i}") for i in range(1000)])
+    con.execute("CREATE TABLE bad (id INTEGER)")
+    # A value stored against its declared type, which SQLite allows.
+    con.execute("INSERT INTO bad VALUES ('not a number')")
+    con.commit()
+    con.close()
+    register(spark)
+    small_batches = (spark.read.format("sqlite").option("path", path).option("table", "t")
+                     .option("partitions", "3").option("batch_rows", "64").load())
+    rows = small_batches.collect()
+    assert len(rows) == 1000 and sorted(r.id for r in rows) == list(range(1000))
+    assert sum(1 for r in rows if r.note is not None) == 200
+    with pytest.raises(PySparkException):
+        read_sqlite_table(spark, path, "bad").collect()
