@@ -85,8 +85,15 @@ def published_runs(spark: SparkSession, root: str) -> list[str]:
 
 
 def current_run(spark: SparkSession, root: str) -> str | None:
-    runs = published_runs(spark, root)
-    return runs[0] if runs else None
+    """Newest published run id, checking run folders newest first."""
+    runs = sorted(
+        (name for name, is_dir in fs.list_dir(spark, root) if is_dir and not name.startswith(("_", "."))),
+        reverse=True,
+    )
+    for run_id in runs:
+        if fs.exists(spark, f"{root.rstrip('/')}/{run_id}/{MANIFEST}"):
+            return run_id
+    return None
 
 
 def manifest(spark: SparkSession, root: str, run_id: str | None = None) -> dict:
