@@ -418,8 +418,9 @@ def unmatched_fact_lookups(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dates_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
-    fact, _ = _fact_and_dims(spark, folder)
-    return quality.dates_outside_calendar(fact)
+    """Sales lines (line-header pairs, as in the fact before key lookups) per
+    source whose date key is NULL or outside the default calendar."""
+    return quality.dates_outside_calendar(_lines(spark, folder))
 
 
 def duplicate_natural_ids(spark: SparkSession, folder: str) -> DataFrame:

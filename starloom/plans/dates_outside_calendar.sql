@@ -1,89 +1,16 @@
--- Fact rows per source whose date key is NULL or outside 2000-2030.
-WITH dc AS (
-WITH c AS (
-  SELECT 'CHN_' || CAST(CustomerId AS VARCHAR) AS customer_id, Company AS company, Address AS address,
-         City AS city, State AS state, PostalCode AS postalcode, Country AS country, Phone AS phone,
-         Email AS email, Fax AS fax
-  FROM music_customer
+-- Sales lines per source whose date key is NULL or outside 2000-01-01 to 2030-12-31.
+WITH lines AS (
+  SELECT 'CHN' AS src, CASE WHEN regexp_full_match(i.InvoiceDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(\+00:00)?)?')
+            THEN try_cast(regexp_replace(i.InvoiceDate, '\+00:00$', '') AS TIMESTAMP) END AS ts
+  FROM music_invoice_line il JOIN music_invoice i ON il.InvoiceId = i.InvoiceId
   UNION ALL
-  SELECT 'NWD_' || CustomerID, CompanyName, Address, City, Region, PostalCode, Country, Phone, NULL, Fax
-  FROM goods_customers
-)
-SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, company NULLS FIRST, address NULLS FIRST,
-            city NULLS FIRST, state NULLS FIRST, postalcode NULLS FIRST, country NULLS FIRST, phone NULLS FIRST,
-            email NULLS FIRST, fax NULLS FIRST) AS BIGINT) AS customerkey,
-       customer_id, company, address, city, state, postalcode, country, phone, email, fax
-FROM c
+  SELECT 'NWD', CASE WHEN regexp_full_match(o.OrderDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(\+00:00)?)?')
+            THEN try_cast(regexp_replace(o.OrderDate, '\+00:00$', '') AS TIMESTAMP) END
+  FROM goods_order_details od JOIN goods_orders o ON od.OrderID = o.OrderID
 ),
-de AS (
-WITH e AS (
-  SELECT 'CHN_' || CAST(EmployeeId AS VARCHAR) AS employee_id, FirstName AS firstname, LastName AS lastname,
-         Title AS title, HireDate AS hiretext, Country AS country
-  FROM music_employee
-  UNION ALL
-  SELECT 'NWD_' || CAST(EmployeeID AS VARCHAR), FirstName, LastName, Title, HireDate, Country
-  FROM goods_employees
-), p AS (
-  SELECT employee_id, firstname, lastname, title,
-         CASE WHEN regexp_full_match(hiretext, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(\+00:00)?)?')
-              THEN try_cast(regexp_replace(hiretext, '\+00:00$', '') AS TIMESTAMP) END AS hiredate,
-         country
-  FROM e
-)
-SELECT CAST(row_number() OVER (ORDER BY employee_id NULLS FIRST, firstname NULLS FIRST, lastname NULLS FIRST,
-            title NULLS FIRST, hiredate NULLS FIRST, country NULLS FIRST) AS BIGINT) AS employeekey,
-       employee_id, firstname, lastname, title, hiredate, country
-FROM p
-),
-dp AS (
-WITH p AS (
-  SELECT 'CHN_' || CAST(t.TrackId AS VARCHAR) AS product_id, t.Name AS productname,
-         CAST(t.GenreId AS INTEGER) AS genrekey, g.Name AS genrename,
-         CAST(NULL AS INTEGER) AS categorykey, CAST(NULL AS VARCHAR) AS categoryname, t.Composer AS composer
-  FROM music_track t LEFT JOIN music_genre g ON t.GenreId = g.GenreId
-  UNION ALL
-  SELECT 'NWD_' || CAST(pr.ProductID AS VARCHAR), pr.ProductName, NULL, NULL,
-         CAST(pr.CategoryID AS INTEGER), c.CategoryName, NULL
-  FROM goods_products pr LEFT JOIN goods_categories c ON pr.CategoryID = c.CategoryID
-)
-SELECT CAST(row_number() OVER (ORDER BY product_id NULLS FIRST, productname NULLS FIRST, genrekey NULLS FIRST,
-            genrename NULLS FIRST, categorykey NULLS FIRST, categoryname NULLS FIRST, composer NULLS FIRST) AS BIGINT) AS productkey,
-       product_id, productname, genrekey, genrename, categorykey, categoryname, composer
-FROM p
-),
-f AS (
-SELECT
-  CAST(year(i.ts) * 10000 + month(i.ts) * 100 + day(i.ts) AS INTEGER) AS datekey,
-  dc.customerkey, de.employeekey, dp.productkey, 'CHN' AS sourcesystemkey,
-  CAST(il.Quantity AS INTEGER) AS salesquantity,
-  CAST(il.UnitPrice AS DECIMAL(18,4)) AS unitprice,
-  CAST(CAST(il.Quantity AS INTEGER) * CAST(il.UnitPrice AS DECIMAL(18,4)) AS DECIMAL(29,4)) AS totalamount
-FROM music_invoice_line il
-JOIN (SELECT InvoiceId, CustomerId, CASE WHEN regexp_full_match(InvoiceDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(\+00:00)?)?')
-              THEN try_cast(regexp_replace(InvoiceDate, '\+00:00$', '') AS TIMESTAMP) END AS ts FROM music_invoice) i ON il.InvoiceId = i.InvoiceId
-LEFT JOIN dp ON dp.product_id = 'CHN_' || CAST(il.TrackId AS VARCHAR)
-LEFT JOIN dc ON dc.customer_id = 'CHN_' || CAST(i.CustomerId AS VARCHAR)
-LEFT JOIN music_customer mc ON i.CustomerId = mc.CustomerId
-LEFT JOIN de ON de.employee_id = 'CHN_' || CAST(mc.SupportRepId AS VARCHAR)
-UNION ALL
-SELECT
-  CAST(year(o.ts) * 10000 + month(o.ts) * 100 + day(o.ts) AS INTEGER) AS datekey,
-  dc.customerkey, de.employeekey, dp.productkey, 'NWD' AS sourcesystemkey,
-  CAST(od.Quantity AS INTEGER) AS salesquantity,
-  CAST(od.UnitPrice AS DECIMAL(18,4)) AS unitprice,
-  CAST(CAST(od.Quantity AS INTEGER) * CAST(od.UnitPrice AS DECIMAL(18,4)) AS DECIMAL(29,4)) AS totalamount
-FROM goods_order_details od
-JOIN (SELECT OrderID, CustomerID, EmployeeID, CASE WHEN regexp_full_match(OrderDate, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(\+00:00)?)?')
-              THEN try_cast(regexp_replace(OrderDate, '\+00:00$', '') AS TIMESTAMP) END AS ts FROM goods_orders) o ON od.OrderID = o.OrderID
-LEFT JOIN dp ON dp.product_id = 'NWD_' || CAST(od.ProductID AS VARCHAR)
-LEFT JOIN dc ON dc.customer_id = 'NWD_' || o.CustomerID
-LEFT JOIN de ON de.employee_id = 'NWD_' || CAST(o.EmployeeID AS VARCHAR)
-),
-fact AS (SELECT CAST(row_number() OVER (ORDER BY sourcesystemkey NULLS FIRST, datekey NULLS FIRST, customerkey NULLS FIRST, employeekey NULLS FIRST, productkey NULLS FIRST, salesquantity NULLS FIRST, unitprice NULLS FIRST, totalamount NULLS FIRST) AS BIGINT) AS factsalekey,
-       datekey, customerkey, employeekey, productkey, sourcesystemkey, salesquantity, unitprice, totalamount
-FROM f)
-SELECT sourcesystemkey, count(*) AS fact_rows,
+k AS (SELECT src, CAST(year(ts) * 10000 + month(ts) * 100 + day(ts) AS INTEGER) AS datekey FROM lines)
+SELECT src AS sourcesystemkey, count(*) AS fact_rows,
        count(*) FILTER (WHERE datekey < 20000101) AS before_calendar,
        count(*) FILTER (WHERE datekey > 20301231) AS after_calendar,
        count(*) FILTER (WHERE datekey IS NULL) AS null_date
-FROM fact GROUP BY 1
+FROM k GROUP BY 1
