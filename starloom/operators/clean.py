@@ -162,11 +162,38 @@ def _varchar(value: Column, name: str, length: int) -> Column:
     )
 
 
-def _integral(value: Column, dtype: T.DataType, target: str) -> Column:
+_INT_RANGES = {
+    "tinyint": (-(2**7), 2**7 - 1), "byte": (-(2**7), 2**7 - 1),
+    "smallint": (-(2**15), 2**15 - 1), "short": (-(2**15), 2**15 - 1),
+    "int": (-(2**31), 2**31 - 1), "integer": (-(2**31), 2**31 - 1),
+    "bigint": (-(2**63), 2**63 - 1), "long": (-(2**63), 2**63 - 1),
+}
+
+
+def _overflow(name: str, target: str, value: Column) -> Column:
+    return F.raise_error(F.concat(F.lit(f"value out of range for {name} {target}: "), value.cast("string")))
+
+
+def _integral(value: Column, dtype: T.DataType, target: str, name: str) -> Column:
+    """Round floating values half to even, then cast; a value outside the
+    target's range fails the job whatever the session's ANSI setting."""
     if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
         value = F.rint(value.cast("double"))
-    # ANSI casts fail the job on overflow.
-    return value.cast(target)
+    lo, hi = _INT_RANGES[target]
+    wide = value.cast("decimal(38,0)") if isinstance(dtype, (T.FloatType, T.DoubleType)) else value
+    out_of_range = (wide < F.lit(lo)) | (wide > F.lit(hi))
+    if isinstance(dtype, (T.FloatType, T.DoubleType)):
+        out_of_range = out_of_range | F.isnan(value) | (F.abs(value) == F.lit(float("inf")))
+    return F.when(value.isNotNull() & out_of_range, _overflow(name, target, value).cast(target)).otherwise(
+        value.cast(target)
+    )
+
+
+def _decimal(value: Column, p: int, s: int, name: str) -> Column:
+    """Cast to decimal(p,s); a value that does not fit fails the job."""
+    cast = value.cast(f"decimal({p},{s})")
+    return F.when(value.isNotNull() & cast.isNull(), _overflow(name, f"decimal({p},{s})", value).cast(
+        f"decimal({p},{s})")).otherwise(cast)
 
 
 def enforce_schema(
@@ -180,8 +207,11 @@ def enforce_schema(
     * ``varchar(n)``: longer text fails the job unless only trailing spaces
       exceed ``n``, which are cut.
     * ``int``/``bigint``/``smallint``: floating values are rounded half to
-      even first; overflow fails the job (ANSI cast).
+      even first; a value outside the type's range fails the job.
     * ``decimal(p,s)``: rounded to ``s`` places; overflow fails the job.
+
+    The checks are explicit, so they hold whether or not the session runs
+    with ANSI mode.
     * other types: a plain cast.
 
     ``source_columns`` maps a declared name to a differently named input
@@ -204,12 +234,12 @@ def enforce_schema(
         value = F.col(src)
         if base in ("varchar", "char") and m.group("a"):
             expr = _varchar(value, name, int(m.group("a"))) if check_lengths else value.cast("string")
-        elif base in ("int", "integer", "bigint", "long", "smallint", "short", "tinyint", "byte"):
-            expr = _integral(value, types[src], base)
+        elif base in _INT_RANGES:
+            expr = _integral(value, types[src], base, name)
         elif base in ("decimal", "numeric"):
             p = int(m.group("a") or 10)
             s = int(m.group("b") or 0)
-            expr = value.cast(f"decimal({p},{s})")
+            expr = _decimal(value, p, s, name)
         elif base in ("timestamp", "timestamp_ntz"):
             expr = value.cast("timestamp_ntz")
         else:

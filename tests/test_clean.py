@@ -75,3 +75,19 @@ def test_profile_counts_and_empty_tables(spark):
     empty = spark.createDataFrame([], "a long, b string")
     got = {r.column_name: (r.row_count, r.null_count, r.distinct_count) for r in profile_table("e", empty).collect()}
     assert got == {"a": (0, 0, 0), "b": (0, 0, 0)}
+
+
+def test_enforce_schema_fails_without_ansi_mode(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        big = spark.createDataFrame([(2**40,), (5,)], "x long")
+        with pytest.raises(PySparkException):
+            enforce_schema(big, "x int").collect()
+        wide = spark.createDataFrame([(1e20,)], "p double")
+        with pytest.raises(PySparkException):
+            enforce_schema(wide, "p decimal(18,4)").collect()
+        ok = spark.createDataFrame([(2.5, 7)], "d double, x long")
+        assert tuple(enforce_schema(ok, "d int, x int").first()) == (2, 7)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
