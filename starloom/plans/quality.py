@@ -15,7 +15,6 @@ from pyspark.sql import types as T
 
 from starloom.functions.dates import parse_timestamp
 from starloom.functions.keys import line_amount, namespace_key
-from starloom.operators.joins import checked_broadcast
 
 CALENDAR_FIRST_KEY = 20000101
 CALENDAR_LAST_KEY = 20301231
