@@ -195,3 +195,19 @@ def insert_select(
 def create_empty(spark: SparkSession, path: str, ddl: str) -> None:
     """Create an empty table with a declared schema."""
     spark.createDataFrame([], ddl).write.mode("errorifexists").parquet(path)
+
+
+def register_published_views(spark: SparkSession, root: str, names: Sequence[str] | None = None) -> str:
+    """Register temporary views of the newest published run's tables.
+
+    All views point at the same run, so SQL over several of them (say, the
+    fact joined to its dimensions) reads one consistent star.  Returns the
+    run id.
+    """
+    run_id = current_run(spark, root)
+    if run_id is None:
+        raise FileNotFoundError(f"no published run under {root}")
+    tables = list(names) if names is not None else list(manifest(spark, root, run_id)["row_counts"])
+    for name in tables:
+        read_published(spark, root, name, run_id).createOrReplaceTempView(name)
+    return run_id

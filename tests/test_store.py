@@ -38,3 +38,11 @@ def test_insert_select_continues_identity(spark, scratch):
 def test_row_counts_observed_during_write(spark, scratch):
     run = store.Run(spark, scratch + "/obs")
     assert run.write("t", spark.range(42).where(F.col("id") % 2 == 0)) == 21
+
+
+def test_views_read_one_run(spark, scratch):
+    root = scratch + "/views"
+    store.publish_tables(spark, root, {"a": spark.range(2), "b": spark.range(3)})
+    newest = store.publish_tables(spark, root, {"a": spark.range(4), "b": spark.range(5)})
+    assert store.register_published_views(spark, root) == newest.run_id
+    assert spark.sql("SELECT (SELECT count(*) FROM a) + (SELECT count(*) FROM b) AS n").first().n == 9
