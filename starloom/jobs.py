@@ -751,3 +751,20 @@ def ingest_tables(spark: SparkSession, folder: str) -> DataFrame:
 def revenue_rollup_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue with source, year and quarter subtotals and a grand total."""
     return reports.revenue_rollup_by_period(_lines(spark, folder))
+
+
+def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw lines, orphans, line-header pairs and fact rows per source."""
+    raw = _raw(spark, folder)
+    fact, _ = _fact_and_dims(spark, folder)
+    return quality.fact_reconciliation([
+        (star.MUSIC, raw["chinook_raw_invoice_line"], raw["chinook_raw_invoice"], "invoiceid"),
+        (star.GOODS, raw["nw_raw_order_details"], raw["nw_raw_orders"], "orderid"),
+    ], fact)
+
+
+def near_miss_customer_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Order customer codes that miss the goods customers only by case or blanks."""
+    return quality.near_miss_ids(
+        _table(spark, folder, "goods_orders"), "CustomerID", _table(spark, folder, "goods_customers"), "CustomerID"
+    ).withColumnRenamed("raw_id", "order_customer_id").withColumnRenamed("references", "orders")

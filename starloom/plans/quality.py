@@ -223,3 +223,52 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _union([profile_table(n, df) for n, df in tables.items()])
+
+
+def fact_reconciliation(
+    sources: Sequence[tuple[str, DataFrame, DataFrame, str]], fact_rows: DataFrame
+) -> DataFrame:
+    """Where each source's lines go on the way into the fact.
+
+    ``sources`` holds ``(code, lines, headers, id column)``.  Per source:
+    raw_lines, orphan_lines (no header), paired_lines (line-header pairs,
+    repeated header rows multiply), fact_rows, and lookup_extra_rows
+    (fact_rows - paired_lines: rows added by natural ids held more than once
+    in a dimension).  All counts are grouped aggregates; header ids are
+    reduced to (id, copies) before the join so a hot header is one row.
+    """
+    frames = []
+    for code, lines, headers, key in sources:
+        copies = headers.groupBy(F.col(key).alias("_hid")).agg(F.count(F.lit(1)).alias("_copies"))
+        joined = lines.select(F.col(key).alias("_lid")).join(copies, F.col("_lid") == F.col("_hid"), "left")
+        frames.append(
+            joined.agg(
+                F.count(F.lit(1)).alias("raw_lines"),
+                F.count(F.when(F.col("_copies").isNull(), 1)).alias("orphan_lines"),
+                F.coalesce(F.sum("_copies"), F.lit(0)).cast("bigint").alias("paired_lines"),
+            ).select(F.lit(code).alias("sourcesystemkey"), "raw_lines", "orphan_lines", "paired_lines")
+        )
+    counted = fact_rows.groupBy("sourcesystemkey").agg(F.count(F.lit(1)).alias("fact_rows"))
+    per_source = _union(frames).join(counted, "sourcesystemkey", "left")
+    fact = F.coalesce(F.col("fact_rows"), F.lit(0)).cast("bigint")
+    return per_source.select(
+        "sourcesystemkey", "raw_lines", "orphan_lines", "paired_lines",
+        fact.alias("fact_rows"), (fact - F.col("paired_lines")).alias("lookup_extra_rows"),
+    )
+
+
+def near_miss_ids(references: DataFrame, ref_col: str, keys: DataFrame, key_col: str) -> DataFrame:
+    """Referenced ids with no exact match that would match after trimming and
+    upper-casing, with how many references hold each and the ids they match.
+
+    Both sides are reduced to distinct values before the joins, so a hot id
+    is one row.
+    """
+    refs = references.where(F.col(ref_col).isNotNull()).groupBy(F.col(ref_col).alias("raw_id")).agg(
+        F.count(F.lit(1)).alias("references")
+    )
+    exact = keys.select(F.col(key_col).alias("raw_id")).distinct()
+    missing = refs.join(exact, "raw_id", "left_anti")
+    folded = keys.select(F.upper(F.trim(F.col(key_col))).alias("_fold"), F.col(key_col).alias("_key")).distinct()
+    matched = missing.join(folded, F.upper(F.trim(F.col("raw_id"))) == F.col("_fold"))
+    return matched.groupBy("raw_id", "references").agg(F.array_sort(F.collect_set("_key")).alias("matching_ids"))

@@ -27,6 +27,8 @@ MUST_FAIL_ON_LONG_TEXT = {"dim_customer", "build_star_schema", "refresh_warehous
 
 
 def _norm(v):
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
     if isinstance(v, decimal.Decimal):
         return str(v.quantize(decimal.Decimal("0.0001")))
     if isinstance(v, float):
