@@ -25,7 +25,7 @@ from starloom.functions.dates import date_key, date_parts, date_series
 from starloom.functions.keys import line_amount, namespace_key
 from starloom.operators.clean import conform, enforce_schema, union_sources
 from starloom.operators.joins import enrich_lookup, join_lines_to_headers, lookup_surrogate_key, lookup_via_bridge
-from starloom.operators.keys import assign_surrogate_keys, primary_key_violations
+from starloom.operators.keys import assign_surrogate_keys, check_primary_key
 from starloom.session import run_concurrently
 from starloom.sources import store
 
@@ -292,15 +292,20 @@ def fact_sales(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> D
 
 
 def _check_keys(run: store.Run) -> None:
+    """Every star table's first column must be a non-NULL unique key.
+
+    Tables stored in key order are proven in one scan; others are checked
+    with a grouped count (see :func:`starloom.operators.keys.check_primary_key`).
+    """
     problems = []
     for name in STAR_TABLES:
         df = run.read(name)
-        key = df.columns[0]
-        bad = primary_key_violations(df, [key]).limit(3).collect()
-        if bad:
-            problems.append(f"{name}.{key}: {[tuple(r) for r in bad]}")
+        try:
+            check_primary_key(df, [df.columns[0]], name)
+        except ValueError as exc:
+            problems.append(str(exc))
     if problems:
-        raise store.PublishError("primary key check failed: " + "; ".join(problems))
+        raise store.PublishError("; ".join(problems))
 
 
 def build_star_schema(
