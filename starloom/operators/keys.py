@@ -101,7 +101,8 @@ def check_primary_key(df: DataFrame, key_cols: Sequence[str], table: str = "tabl
     without a shuffle (:func:`sorted_key_ranges`); anything else, or a table
     not stored in key order, is checked with a grouped count.
     """
-    if len(key_cols) == 1 and sorted_keys_unique(df, key_cols[0]):
+    integral = ("tinyint", "smallint", "int", "bigint")
+    if len(key_cols) == 1 and dict(df.dtypes).get(key_cols[0]) in integral and sorted_keys_unique(df, key_cols[0]):
         return
     bad = primary_key_violations(df, key_cols).limit(5).collect()
     if bad:
