@@ -17,6 +17,7 @@ from starloom import jobs
 
 
 def available_jobs() -> list[str]:
+    """Names of the jobs that can be run from the command line."""
     return sorted(
         name for name, fn in inspect.getmembers(jobs, inspect.isfunction)
         if not name.startswith("_") and fn.__module__ == jobs.__name__
@@ -24,6 +25,7 @@ def available_jobs() -> list[str]:
 
 
 def main(argv: list[str] | None = None) -> int:
+    """Parse the command line, run one job and show or write its result."""
     parser = argparse.ArgumentParser(prog="python -m starloom", description=__doc__)
     parser.add_argument("job", choices=available_jobs())
     parser.add_argument("folder", help="folder holding music_* and goods_* parquet tables")

@@ -75,6 +75,7 @@ def load_row_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scan_table(spark: SparkSession, folder: str, table: str = "goods_order_details") -> DataFrame:
+    """Read one whole table in parallel with its stored schema, every row exactly once."""
     prefix, _, rest = table.partition("_")
     return scan_source_table(ParquetFolderSource(spark, folder, prefix + "_"), rest)
 
@@ -107,10 +108,12 @@ def insert_select(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods order details with lower-cased column names (spaces become underscores)."""
     return clean.normalize_columns(_table(spark, folder, "goods_order_details"))
 
 
 def coerce_temporal(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods orders with their date columns parsed; text that does not parse becomes NULL."""
     return clean.coerce_temporal(_table(spark, folder, "goods_orders"))
 
 
@@ -121,6 +124,7 @@ def conform_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enforce_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Music tracks cast to a declared schema; over-long text or overflow fails the job."""
     tracks = _table(spark, folder, "music_track")
     return clean.enforce_schema(
         tracks,
@@ -138,6 +142,7 @@ def union_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def namespace_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods orders' customer and employee ids prefixed with the source code."""
     orders = _table(spark, folder, "goods_orders")
     return orders.select(
         "OrderID",
@@ -147,17 +152,20 @@ def namespace_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def date_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Each invoice's date as an integer yyyymmdd key (NULL when the text does not parse)."""
     invoices = _table(spark, folder, "music_invoice")
     return invoices.select("InvoiceId", date_key_expr(parse_timestamp("InvoiceDate")).alias("datekey"))
 
 
 def date_parts(spark: SparkSession, folder: str) -> DataFrame:
+    """Calendar parts (date, year, quarter, month, ISO week, day, ISO weekday) of each order date."""
     orders = _table(spark, folder, "goods_orders")
     parts = date_parts_expr(parse_timestamp("OrderDate"))
     return orders.select("OrderID", *[v.alias(k) for k, v in parts.items()])
 
 
 def line_amount(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact gross value of each order line: quantity times unit price in decimal."""
     details = _table(spark, folder, "goods_order_details")
     return details.select(
         "OrderID", "ProductID",
@@ -168,6 +176,7 @@ def line_amount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def join_lines_to_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines paired with their order header (lines without a header drop)."""
     details = _table(spark, folder, "goods_order_details")
     orders = _table(spark, folder, "goods_orders")
     pairs = joins.join_lines_to_headers(details, orders, "OrderID", ["CustomerID", "EmployeeID", "OrderDate"])
@@ -175,6 +184,7 @@ def join_lines_to_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def enrich_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks with their genre name; unknown genres keep the track with a NULL name."""
     tracks = _table(spark, folder, "music_track").select("TrackId", "Name", "GenreId", "Composer")
     genres = _table(spark, folder, "music_genre")
     return joins.enrich_lookup(tracks, genres, "GenreId", [("Name", "GenreName")])
@@ -193,6 +203,7 @@ def _stored_dimensions(spark: SparkSession, raw, names=("dimcustomer", "dimemplo
 
 
 def lookup_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Order lines with the product dimension's key for their prefixed product id."""
     raw = _raw(spark, folder)
     dims = _stored_dimensions(spark, raw, ("dimproduct",))
     details = _table(spark, folder, "goods_order_details").select("OrderID", "ProductID", "Quantity")
@@ -204,6 +215,7 @@ def lookup_surrogate_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lookup_via_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices with the employee key of their customer's support rep (two-hop lookup)."""
     raw = _raw(spark, folder)
     dims = _stored_dimensions(spark, raw, ("dimemployee",))
     invoices = _table(spark, folder, "music_invoice").select("InvoiceId", "CustomerId")
@@ -216,11 +228,13 @@ def lookup_via_bridge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def assign_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods customers numbered 1..N by customer code, then every other column."""
     customers = _table(spark, folder, "goods_customers")
     return keys.assign_surrogate_keys(customers, "k", ["CustomerID"])
 
 
 def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer codes that break a primary key: NULL or held by several rows."""
     customers = _table(spark, folder, "goods_customers")
     return keys.primary_key_violations(customers, ["CustomerID"]).select(
         F.col("CustomerID").alias("key_value"), "row_count"
@@ -228,6 +242,7 @@ def check_primary_key(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dedupe_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct order-detail row once."""
     return clean.dedupe_rows(_table(spark, folder, "goods_order_details"))
 
 
@@ -235,23 +250,28 @@ def dedupe_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension of both stores; over-long text fails the job."""
     return star.dim_customer(_raw(spark, folder))
 
 
 def dim_employee(spark: SparkSession, folder: str) -> DataFrame:
+    """The employee dimension of both stores."""
     return star.dim_employee(_raw(spark, folder))
 
 
 def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """The product dimension: tracks with genre and composer, goods with category."""
     return star.dim_product(_raw(spark, folder))
 
 
 def fact_sales_invoices(spark: SparkSession, folder: str) -> DataFrame:
+    """Music fact rows: one per invoice line with an invoice, keys looked up."""
     raw = _raw(spark, folder)
     return star.fact_sales_invoices(raw, _stored_dimensions(spark, raw))
 
 
 def fact_sales_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods fact rows: one per order detail with an order, keys looked up."""
     raw = _raw(spark, folder)
     return star.fact_sales_orders(raw, _stored_dimensions(spark, raw))
 
@@ -309,6 +329,7 @@ def rebuild_after_failed_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_source_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Units and revenue per source system, year and quarter, over a calendar from 1995."""
     return reports.revenue_by_source_quarter(spark, sales_lines(_raw(spark, folder)))
 
 
@@ -321,34 +342,42 @@ def _monthly(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines, units and revenue per source and month."""
     return _monthly(spark, folder)
 
 
 def running_revenue_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly revenue per source with its running total."""
     return reports.running_revenue_by_month(_monthly(spark, folder))
 
 
 def month_over_month_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue change against the preceding calendar month, per source."""
     return reports.month_over_month_growth(_monthly(spark, folder))
 
 
 def year_over_year_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue change against the previous year, per source."""
     return reports.year_over_year_growth(_monthly(spark, folder))
 
 
 def revenue_by_weekday(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and revenue per source and ISO weekday."""
     return reports.revenue_by_weekday(_lines(spark, folder))
 
 
 def top_products_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten best-selling products of each source."""
     return reports.top_products_by_revenue(_lines(spark, folder))
 
 
 def top_customers_by_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the highest revenue in each source."""
     return reports.top_customers_by_revenue(_lines(spark, folder))
 
 
 def sales_by_employee_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines and revenue per credited employee and year."""
     from starloom.plans.sales import sales_lines_with_employee
 
     return reports.sales_by_employee_year(sales_lines_with_employee(_raw(spark, folder)))
@@ -362,11 +391,13 @@ def _fact_and_dims(spark: SparkSession, folder: str):
 
 
 def sales_by_customer_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact revenue per source and customer country (NULL for unknown customers)."""
     fact, dims = _fact_and_dims(spark, folder)
     return reports.sales_by_customer_country(fact, dims["dimcustomer"])
 
 
 def revenue_by_billing_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Music revenue and invoices per billing country."""
     raw = _raw(spark, folder)
     pairs = joins.join_lines_to_headers(
         raw["chinook_raw_invoice_line"], raw["chinook_raw_invoice"], "invoiceid", ["billingcountry"]
@@ -375,6 +406,7 @@ def revenue_by_billing_country(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Music revenue and units per genre, unknown genres included."""
     raw = _raw(spark, folder)
     return reports.revenue_by_code(
         star.invoice_line_pairs(raw), raw["chinook_raw_track"], "trackid", "genreid",
@@ -383,6 +415,7 @@ def revenue_by_genre(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods revenue and units per product category, unknown categories included."""
     raw = _raw(spark, folder)
     return reports.revenue_by_code(
         star.order_detail_pairs(raw), raw["nw_raw_products"], "productid", "categoryid",
@@ -391,11 +424,13 @@ def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_rank_within_genre(spark: SparkSession, folder: str) -> DataFrame:
+    """Tracks ranked by revenue within their genre."""
     raw = _raw(spark, folder)
     return reports.product_rank_within_genre(star.invoice_line_pairs(raw), raw["chinook_raw_track"])
 
 
 def net_revenue_with_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods revenue per year before and after line discounts."""
     raw = _raw(spark, folder)
     pairs = joins.join_lines_to_headers(raw["nw_raw_order_details"], raw["nw_raw_orders"], "orderid", ["orderdate"])
     return reports.net_revenue_with_discount(pairs)
@@ -405,6 +440,7 @@ def net_revenue_with_discount(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per source that the fact drops because their header is missing."""
     raw = _raw(spark, folder)
     return quality.orphan_lines([
         (star.MUSIC, raw["chinook_raw_invoice_line"], raw["chinook_raw_invoice"], "invoiceid"),
@@ -413,6 +449,7 @@ def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unmatched_fact_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows per source whose date, customer, employee or product key is NULL."""
     fact, _ = _fact_and_dims(spark, folder)
     return quality.unmatched_fact_lookups(fact)
 
@@ -424,12 +461,14 @@ def dates_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def duplicate_natural_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids held by several dimension rows, with their distinct versions."""
     raw = _raw(spark, folder)
     dim = _stored_dimensions(spark, raw, ("dimcustomer",))["dimcustomer"]
     return quality.duplicate_natural_ids(dim, "customer_id", "customerkey")
 
 
 def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct date texts that do not parse, per table and column, with their row counts."""
     def t(name: str) -> DataFrame:
         return _table(spark, folder, name)
 
@@ -446,11 +485,13 @@ def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Invoices whose stated total disagrees with the sum of their lines."""
     raw = _raw(spark, folder)
     return quality.invoice_total_reconciliation(raw["chinook_raw_invoice"], raw["chinook_raw_invoice_line"])
 
 
 def price_deviation_from_list(spark: SparkSession, folder: str) -> DataFrame:
+    """Products whose lines were charged a price other than the list price."""
     raw = _raw(spark, folder)
     return quality.price_deviation_from_list([
         (star.MUSIC, raw["chinook_raw_invoice_line"], "trackid", raw["chinook_raw_track"], "trackid"),
@@ -477,6 +518,7 @@ def quarantine_invalid_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, NULLs and distinct values of every column of every store table."""
     return quality.profile_tables({name: _table(spark, folder, name) for name in STORE_TABLES})
 
 
@@ -484,46 +526,57 @@ def profile_raw_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_first_last_purchase(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last purchase and purchase count per customer id."""
     return customers.first_last_purchase(_lines(spark, folder))
 
 
 def monthly_active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct purchasing customers per source and month."""
     return customers.monthly_active_customers(_lines(spark, folder))
 
 
 def approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct purchasing customers per source and month (HyperLogLog++)."""
     return customers.approx_distinct_customers_by_month(_lines(spark, folder))
 
 
 def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers of each first-purchase month cohort buying again k months later."""
     return customers.cohort_retention(_lines(spark, folder))
 
 
 def repeat_purchase_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of customers with two or more purchases, per source."""
     return customers.repeat_purchase_rate(_lines(spark, folder))
 
 
 def customer_lifetime_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue, purchases and active days of every customer."""
     return customers.customer_lifetime_value(_lines(spark, folder))
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and monetary scores 1..5 per customer within its source."""
     return customers.rfm_segments(_lines(spark, folder))
 
 
 def basket_size_distribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of baskets with each line count, per source."""
     return customers.basket_size_distribution(_lines(spark, folder))
 
 
 def average_order_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Average basket value and lines per basket, per source and year."""
     return customers.average_order_value(_lines(spark, folder))
 
 
 def approx_order_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile basket value per source."""
     return customers.approx_order_value_quantiles(_lines(spark, folder))
 
 
 def support_rep_customer_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers and revenue handled by each music support rep."""
     raw = _raw(spark, folder)
     return customers.support_rep_customer_load(
         raw["chinook_raw_customer"], raw["chinook_raw_employee"],
@@ -535,22 +588,27 @@ def support_rep_customer_load(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def shipping_delay_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from order to shipment per ship country."""
     return operations.shipping_delay_by_country(_raw(spark, folder)["nw_raw_orders"])
 
 
 def late_shipments(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders shipped after their required date, or not shipped."""
     return operations.late_shipments(_table(spark, folder, "goods_orders"))
 
 
 def freight_by_ship_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Freight per ship country and shipper."""
     return operations.freight_by_ship_country(_raw(spark, folder)["nw_raw_orders"])
 
 
 def product_pairs_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Product pairs that share at least two orders."""
     return operations.product_pairs_bought_together(_table(spark, folder, "goods_order_details"))
 
 
 def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products in at least 1% of order-detail rows, with their counts."""
     return operations.approx_top_products(_table(spark, folder, "goods_order_details"))
 
 
@@ -558,6 +616,7 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def employee_reporting_chain(spark: SparkSession, folder: str) -> DataFrame:
+    """Top of every employee's management chain, its depth and whether it broke."""
     frames = []
     for code, name, key in ((star.MUSIC, "music_employee", "EmployeeId"), (star.GOODS, "goods_employees", "EmployeeID")):
         tops = hierarchy.chain_tops(_table(spark, folder, name), key, "ReportsTo")
@@ -570,6 +629,7 @@ def employee_reporting_chain(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sales_rollup_by_manager(spark: SparkSession, folder: str) -> DataFrame:
+    """Goods revenue of each employee and of everyone reporting to it."""
     raw = _raw(spark, folder)
     employees = _table(spark, folder, "goods_employees")
     pairs = star.order_detail_pairs(raw)
@@ -668,12 +728,14 @@ def stream_dedupe_order_details(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def forecast_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Linear-trend forecast of the next months' revenue per source."""
     from starloom.plans.forecast import forecast_monthly_revenue as forecast
 
     return forecast(_monthly(spark, folder))
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers clustered by spending, frequency and recency (k-means)."""
     from starloom.plans.segments import customer_segments as segments
 
     rows, _ = segments(_lines(spark, folder))
@@ -681,6 +743,7 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Up to ten products per customer, related to what it bought and not yet bought."""
     from starloom.plans.recommend import recommend_products as recommend
 
     return recommend(_lines(spark, folder))

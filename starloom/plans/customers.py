@@ -22,6 +22,7 @@ def _known(lines: DataFrame) -> DataFrame:
 
 
 def first_last_purchase(lines: DataFrame) -> DataFrame:
+    """First and last purchase time and distinct purchases per customer id."""
     return _known(lines).groupBy("customer_id").agg(
         F.min("sale_ts").alias("first_purchase"),
         F.max("sale_ts").alias("last_purchase"),
@@ -30,6 +31,7 @@ def first_last_purchase(lines: DataFrame) -> DataFrame:
 
 
 def monthly_active_customers(lines: DataFrame) -> DataFrame:
+    """Exact distinct purchasing customers per source and month."""
     dated = _known(lines).where(F.col("sale_ts").isNotNull())
     return dated.groupBy(
         "sourcesystemkey",
@@ -70,6 +72,7 @@ def cohort_retention(lines: DataFrame) -> DataFrame:
 
 
 def repeat_purchase_rate(lines: DataFrame) -> DataFrame:
+    """Customers, repeat customers (two or more purchases) and their share, per source."""
     per_customer = _known(lines).groupBy("sourcesystemkey", "customer_id").agg(
         F.countDistinct("header_id").alias("_p")
     )
@@ -90,6 +93,7 @@ def lifetime_value(lines: DataFrame) -> DataFrame:
 
 
 def customer_lifetime_value(lines: DataFrame) -> DataFrame:
+    """Revenue, purchases and active days per customer id."""
     return lifetime_value(lines).select("customer_id", "revenue", "purchases", "active_days")
 
 
@@ -141,12 +145,14 @@ def basket_sizes(lines: DataFrame) -> DataFrame:
 
 
 def basket_size_distribution(lines: DataFrame) -> DataFrame:
+    """Number of baskets per source and line count."""
     return basket_sizes(lines).groupBy("sourcesystemkey", "line_count").agg(
         F.count(F.lit(1)).alias("baskets")
     )
 
 
 def average_order_value(lines: DataFrame) -> DataFrame:
+    """Dated baskets with a value: count, mean value and mean lines per source and year."""
     baskets = basket_sizes(lines).where(F.col("sale_ts").isNotNull() & F.col("value").isNotNull())
     return baskets.groupBy("sourcesystemkey", F.year("sale_ts").cast("int").alias("year")).agg(
         F.count(F.lit(1)).alias("baskets"),

@@ -46,6 +46,7 @@ def late_shipments(raw_orders: DataFrame) -> DataFrame:
 
 
 def freight_by_ship_country(orders: DataFrame) -> DataFrame:
+    """Orders, total and mean freight per ship country and shipper (exact repeats once)."""
     return distinct_orders(orders).groupBy(
         F.col("shipcountry").alias("ship_country"), F.col("shipvia").alias("ship_via")
     ).agg(

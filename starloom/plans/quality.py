@@ -222,6 +222,7 @@ def profile_table(name: str, df: DataFrame) -> DataFrame:
 
 
 def profile_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Column profiles of several tables, stacked."""
     return _union([profile_table(n, df) for n, df in tables.items()])
 
 

@@ -65,6 +65,7 @@ def land_tables(
 
 
 def report_frame(spark: SparkSession, rows: Sequence[tuple[str, int]]) -> DataFrame:
+    """A (table_name, row_count) report from rows counted during writes."""
     return spark.createDataFrame(list(rows), "table_name string, row_count bigint")
 
 

@@ -149,11 +149,13 @@ def top_by_revenue(
 
 
 def top_products_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` products with the highest revenue per source."""
     per_product = lines.groupBy("sourcesystemkey", "product_id").agg(F.sum("totalamount").alias("revenue"))
     return top_by_revenue(per_product, "product_id", k)
 
 
 def top_customers_by_revenue(lines: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` customers with the highest revenue per source, with their orders."""
     per_customer = (
         lines.where(F.col("customer_id").isNotNull())
         .groupBy("sourcesystemkey", "customer_id")

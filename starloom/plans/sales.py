@@ -28,6 +28,7 @@ def _measures() -> list:
 
 
 def music_sales_lines(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Music invoice lines paired with their invoice, on the sales-line columns."""
     pairs = invoice_line_pairs(raw)
     return pairs.select(
         F.lit(MUSIC).alias("sourcesystemkey"),
@@ -41,6 +42,7 @@ def music_sales_lines(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def goods_sales_lines(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Goods order details paired with their order, on the sales-line columns."""
     pairs = order_detail_pairs(raw)
     return pairs.select(
         F.lit(GOODS).alias("sourcesystemkey"),

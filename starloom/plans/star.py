@@ -73,6 +73,7 @@ def dim_date(spark: SparkSession, start: str | _dt.date = DEFAULT_CALENDAR[0], e
 
 
 def dim_source_system(spark: SparkSession) -> DataFrame:
+    """The two source-system rows: code, name and description."""
     return spark.createDataFrame(
         SOURCE_SYSTEMS, "sourcesystemkey string, source_system_name string, description string"
     )
@@ -162,6 +163,7 @@ def tracks_with_genre(raw: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def conformed_products(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Tracks and goods products on the shared product columns (no key yet)."""
     tracks = tracks_with_genre(raw)
     products = enrich_lookup(
         raw["nw_raw_products"], raw["nw_raw_categories"], "categoryid", [("categoryname", "categoryname")]
@@ -351,4 +353,5 @@ def build_star_schema(
 
 
 def star_report(run: store.Run) -> DataFrame:
+    """Rows written per star table in a run."""
     return run.report(STAR_TABLES)

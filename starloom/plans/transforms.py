@@ -23,6 +23,7 @@ def transform_files(spark: SparkSession, sql_dir: str) -> list[str]:
 
 
 def table_name_of(file_name: str) -> str:
+    """Table produced by a transform file: ``10_sales.sql`` produces ``sales``."""
     stem = file_name[: -len(".sql")]
     head, sep, rest = stem.partition("_")
     return rest if sep and head.isdigit() and rest else stem

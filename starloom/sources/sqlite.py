@@ -130,10 +130,12 @@ class SqliteDataSource(DataSource):
 
 
 def register(spark: SparkSession) -> None:
+    """Register the ``sqlite`` data source with the session."""
     spark.dataSource.register(SqliteDataSource)
 
 
 def read_sqlite_table(spark: SparkSession, path: str, table: str, partitions: int = 8) -> DataFrame:
+    """Read one SQLite table in ``partitions`` parallel rowid ranges."""
     register(spark)
     return (
         spark.read.format("sqlite")

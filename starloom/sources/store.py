@@ -97,6 +97,7 @@ def current_run(spark: SparkSession, root: str) -> str | None:
 
 
 def manifest(spark: SparkSession, root: str, run_id: str | None = None) -> dict:
+    """The manifest (run id and row counts) of a published run, newest by default."""
     run_id = run_id or current_run(spark, root)
     if run_id is None:
         raise FileNotFoundError(f"no published run under {root}")

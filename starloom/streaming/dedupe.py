@@ -15,6 +15,7 @@ from starloom.streaming.sources import run_to_completion
 
 
 def dedupe_stream(rows: DataFrame, sink: str, checkpoint: str, available_now: bool = True):
+    """Write each distinct row of a stream once to the parquet folder ``sink``."""
     deduped = rows.dropDuplicates()
     writer = deduped.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     return run_to_completion(writer, sink, available_now)
