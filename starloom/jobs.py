@@ -708,7 +708,9 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     schema = _table(spark, folder, "music_invoice").schema
     invoices = stream_table(spark, folder, "music_invoice.parquet", schema)
     sink, checkpoint = _stream_paths(spark, "daily_revenue")
-    maintain_daily_revenue(invoices, _table(spark, folder, "music_invoice_line"), sink, checkpoint)
+    # One state row per calendar day: a few state partitions hold it.
+    maintain_daily_revenue(invoices, _table(spark, folder, "music_invoice_line"), sink, checkpoint,
+                           state_partitions=8)
     return current_daily_revenue(spark, sink)
 
 

@@ -40,8 +40,12 @@ def daily_revenue_stream(invoices_stream: DataFrame, lines: DataFrame) -> DataFr
 
 
 def maintain_daily_revenue(invoices_stream: DataFrame, lines: DataFrame, sink: str,
-                           checkpoint: str, available_now: bool = True):
-    """Append each micro-batch's updated days, tagged with the batch id."""
+                           checkpoint: str, available_now: bool = True, state_partitions: int | None = None):
+    """Append each micro-batch's updated days, tagged with the batch id.
+
+    The state holds one row per day, so a few state partitions suffice;
+    ``state_partitions`` sets them on the first start.
+    """
 
     def write_updates(batch: DataFrame, batch_id: int) -> None:
         batch.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").parquet(sink)
@@ -52,7 +56,7 @@ def maintain_daily_revenue(invoices_stream: DataFrame, lines: DataFrame, sink: s
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write_updates)
     )
-    return run_to_completion(writer, None, available_now)
+    return run_to_completion(writer, None, available_now, invoices_stream.sparkSession, state_partitions)
 
 
 def current_daily_revenue(spark: SparkSession, sink: str) -> DataFrame:

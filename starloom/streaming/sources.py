@@ -23,10 +23,25 @@ def stream_table(
     return reader.parquet(folder)
 
 
-def run_to_completion(writer, path: str | None = None, available_now: bool = True):
-    """Start a stream writer, process what is available, and wait for it."""
+def run_to_completion(writer, path: str | None = None, available_now: bool = True,
+                      spark: SparkSession | None = None, state_partitions: int | None = None):
+    """Start a stream writer, process what is available, and wait for it.
+
+    ``state_partitions`` sets the number of state-store partitions of a
+    stateful query for its first start only (Spark records it in the
+    checkpoint, so restarts keep it); the session's setting is restored as
+    soon as the query has started.
+    """
     if available_now:
         writer = writer.trigger(availableNow=True)
-    query = writer.start(path) if path else writer.start()
+    previous = None
+    if state_partitions and spark is not None:
+        previous = spark.conf.get("spark.sql.shuffle.partitions")
+        spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        query = writer.start(path) if path else writer.start()
+    finally:
+        if previous is not None:
+            spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
     return query
