@@ -47,3 +47,33 @@ def test_daily_revenue_folds_late_invoices(spark, scratch):
         maintain_daily_revenue(stream, lines, scratch + "/sink", scratch + "/ckpt")
     got = {str(r.day): (r.invoices, float(r.revenue)) for r in current_daily_revenue(spark, scratch + "/sink").collect()}
     assert got == {"2021-01-01": (2, 4.0), "2021-01-02": (1, 2.5)}
+
+
+def test_invoice_line_stream_equals_batch_fact_after_restart(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    from starloom.plans import star
+    from starloom.plans.raw import RawLayer
+    from starloom.sources import store
+    from starloom.streaming.facts import load_invoice_lines_to_fact
+
+    folder = os.path.join(data_dir, "sf0.001")
+    raw = RawLayer.from_store_folder(spark, folder)
+    run = store.Run(spark, scratch + "/dims")
+    for name, build in (("dimcustomer", star.dim_customer), ("dimemployee", star.dim_employee),
+                        ("dimproduct", star.dim_product)):
+        run.write(name, build(raw))
+    dims = {n: run.read(n) for n in ("dimcustomer", "dimemployee", "dimproduct")}
+    lines = spark.read.parquet(os.path.join(folder, "music_invoice_line.parquet"))
+    incoming = os.path.join(scratch, "lines")
+    os.makedirs(incoming)
+    halves = [lines.where(F.col("InvoiceLineId") % 2 == i) for i in (0, 1)]
+    for i, half in enumerate(halves):
+        half.coalesce(1).write.parquet(os.path.join(scratch, f"h{i}"))
+        name = [f for f in os.listdir(os.path.join(scratch, f"h{i}")) if f.endswith(".parquet")][0]
+        os.link(os.path.join(scratch, f"h{i}", name), os.path.join(incoming, f"lines{i}.parquet"))
+        stream = stream_table(spark, incoming, "lines*.parquet", lines.schema)
+        load_invoice_lines_to_fact(stream, raw, dims, scratch + "/sink", scratch + "/ckpt")
+    got = Counter(tuple(r) for r in spark.read.parquet(scratch + "/sink").collect())
+    expected = Counter(tuple(r) for r in star.fact_sales_invoices(raw, dims).collect())
+    assert got == expected
