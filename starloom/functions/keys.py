@@ -10,7 +10,8 @@ from pyspark.sql import types as T
 def _id_text(c: Column, dtype: T.DataType | None) -> Column:
     """Render an id as text; whole floating values lose their ``.0``."""
     if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        whole = c == F.floor(c)
+        # rint keeps a double a double; floor would narrow it to a 64-bit integer.
+        whole = c == (F.floor(c) if isinstance(dtype, T.DecimalType) else F.rint(c))
         return F.when(whole, c.cast("decimal(38,0)").cast("string")).otherwise(c.cast("string"))
     if isinstance(dtype, T.StringType) or dtype is None:
         return c.cast("string")
