@@ -76,3 +76,21 @@ def test_sqlite_batches_and_type_mismatch(spark, scratch):
     assert sum(1 for r in rows if r.note is not None) == 200
     with pytest.raises(PySparkException):
         read_sqlite_table(spark, path, "bad").collect()
+
+
+def test_landed_names_and_sqlite_sequence_skipped(spark, scratch):
+    from starloom.plans.raw import landed_name
+
+    assert landed_name("cnk", "Invoice", "{prefix}_{table}") == "cnk_invoice"
+    assert landed_name("nw", "Order Details") == "nw_raw_order_details"
+    path = scratch + "/seq.sqlite"
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE Invoice (InvoiceId INTEGER PRIMARY KEY AUTOINCREMENT, InvoiceDate TEXT)")
+    con.executemany("INSERT INTO Invoice (InvoiceDate) VALUES (?)", [("2021-01-01",), ("n/a",)])
+    con.commit()
+    assert "sqlite_sequence" in [r[0] for r in con.execute("SELECT name FROM sqlite_master WHERE type='table'")]
+    con.close()
+    source = SqliteSource(spark, path)
+    assert source.table_names() == ["Invoice"]
+    report = dict(land_tables(source, "cnk", scratch + "/raw", template="{prefix}_{table}"))
+    assert report == {"cnk_invoice": 2}
