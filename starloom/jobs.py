@@ -617,15 +617,16 @@ def approx_top_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_reporting_chain(spark: SparkSession, folder: str) -> DataFrame:
     """Top of every employee's management chain, its depth and whether it broke."""
-    frames = []
-    for code, name, key in ((star.MUSIC, "music_employee", "EmployeeId"), (star.GOODS, "goods_employees", "EmployeeID")):
+    def walk(code: str, name: str, key: str) -> DataFrame:
         tops = hierarchy.chain_tops(_table(spark, folder, name), key, "ReportsTo")
-        frames.append(tops.select(
+        return tops.select(
             namespace_key_expr(code, F.col(key)).alias("employee_id"),
             namespace_key_expr(code, F.col("top")).alias("top_id"),
             "depth", "broken",
-        ))
-    return clean.union_sources(frames)
+        )
+
+    stores = ((star.MUSIC, "music_employee", "EmployeeId"), (star.GOODS, "goods_employees", "EmployeeID"))
+    return clean.union_sources(run_concurrently([lambda s=s: walk(*s) for s in stores]))
 
 
 def sales_rollup_by_manager(spark: SparkSession, folder: str) -> DataFrame:
