@@ -448,10 +448,27 @@ def orphan_lines(spark: SparkSession, folder: str) -> DataFrame:
     ])
 
 
+def _match_only_fact_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Fact rows looked up against the conformed dimension rows with a
+    constant marker as key.
+
+    A lookup's hits and misses, and the rows it multiplies, depend only on
+    the natural ids, so checks that count NULL keys or rows need neither the
+    surrogate-key numbering of the dimensions nor their storage.
+    """
+    raw = _raw(spark, folder)
+    marker = F.lit(1).cast("bigint")
+    dims = {
+        "dimcustomer": star.conformed_customers(raw).select("customer_id", marker.alias("customerkey")),
+        "dimemployee": star.conformed_employees(raw).select("employee_id", marker.alias("employeekey")),
+        "dimproduct": star.conformed_products(raw).select("product_id", marker.alias("productkey")),
+    }
+    return star.fact_rows(raw, dims)
+
+
 def unmatched_fact_lookups(spark: SparkSession, folder: str) -> DataFrame:
     """Fact rows per source whose date, customer, employee or product key is NULL."""
-    fact, _ = _fact_and_dims(spark, folder)
-    return quality.unmatched_fact_lookups(fact)
+    return quality.unmatched_fact_lookups(_match_only_fact_rows(spark, folder))
 
 
 def dates_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
@@ -822,7 +839,7 @@ def revenue_rollup_by_period(spark: SparkSession, folder: str) -> DataFrame:
 def fact_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Raw lines, orphans, line-header pairs and fact rows per source."""
     raw = _raw(spark, folder)
-    fact, _ = _fact_and_dims(spark, folder)
+    fact = _match_only_fact_rows(spark, folder)
     return quality.fact_reconciliation([
         (star.MUSIC, raw["chinook_raw_invoice_line"], raw["chinook_raw_invoice"], "invoiceid"),
         (star.GOODS, raw["nw_raw_order_details"], raw["nw_raw_orders"], "orderid"),
