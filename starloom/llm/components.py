@@ -1,0 +1,43 @@
+"""Connected components of a graph that no single machine could hold."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starloom.session import stage
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node of ``links`` (columns ``a``, ``b``).
+
+    A component is named after its smallest node.  Links are rewired until
+    every component is a star around that node: each node hands its larger
+    neighbours to its smallest neighbour, then its smaller ones.  This takes
+    about log(n) rounds for any shape, chains included.  Every round writes
+    its links to the shared checkpoint folder, so a lost executor repeats one
+    round at most.  Nodes without a link to another node are left out.
+    """
+    links = stage(_downward(links), "links")
+    before = None
+    while (now := links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+        before = now
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        links = stage(_downward(_to_smallest(both, F.col("b") > F.col("a"))), "links")
+        links = stage(_downward(_to_smallest(links, F.lit(True))), "links")
+    return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _downward(links: DataFrame) -> DataFrame:
+    """Each link once, from its larger to its smaller node."""
+    return (
+        links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    )
+
+
+def _to_smallest(links: DataFrame, passed_on) -> DataFrame:
+    """Link every node ``a``, and those of its neighbours that are ``passed_on``,
+    to the smallest of ``a`` and its neighbours."""
+    smallest = stage(links.groupBy("a").agg(F.least("a", F.min("b")).alias("smallest")), "smallest")
+    neighbours = links.where(passed_on).join(smallest, "a").select(F.col("b").alias("a"), F.col("smallest").alias("b"))
+    return neighbours.unionByName(smallest.select("a", F.col("smallest").alias("b")))
