@@ -103,9 +103,9 @@ def fit_chain(
     """
     labelled = labels.select(id_col, *(F.col(name).cast("double") for name in categories)).dropna()
     sample = labelled.sample(fraction=min(1.0, max_rows / max(1, labelled.count())), seed=seed)
-    texts = docs.select(id_col, distinct_words(docs[text_col]).alias(_WORDS)).join(F.broadcast(sample), id_col)
+    texts = docs.select(id_col, docs[text_col].alias("_text")).join(F.broadcast(sample), id_col)
     fold = F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(folds)).alias(_FOLD)
-    rows = stage(texts.select(_WORDS, fold, *categories), "toxicity-texts")
+    rows = stage(texts.select(distinct_words(F.col("_text")).alias(_WORDS), fold, *categories), "toxicity-texts")
     if rows.isEmpty():
         raise ValueError("no document has labels")
     vocabulary = CountVectorizerModel.from_vocabulary(
