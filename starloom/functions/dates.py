@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # trimmed, so blanks around a value make it unparseable.
 ISO_TIMESTAMP_PATTERN = (
     r"^[0-9]{4}-[0-9]{2}-[0-9]{2}"
-    r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(\+00:00)?)?$"
+    r"([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(\+00:00)?)?\z"
 )
 
 
@@ -32,7 +32,7 @@ def parse_timestamp(c: Column | str, formats: Sequence[str] = ()) -> Column:
     text = _col(c)
     iso = F.when(
         text.rlike(ISO_TIMESTAMP_PATTERN),
-        F.regexp_replace(text, r"\+00:00$", "").try_cast("timestamp_ntz"),
+        F.regexp_replace(text, r"\+00:00\z", "").try_cast("timestamp_ntz"),
     )
     if not formats:
         return iso

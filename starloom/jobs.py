@@ -712,7 +712,7 @@ def stream_invoice_lines_to_fact(spark: SparkSession, folder: str) -> DataFrame:
     raw = _raw(spark, folder)
     dims = _stored_dimensions(spark, raw)
     schema = _table(spark, folder, "music_invoice_line").schema
-    lines = stream_table(spark, folder, "music_invoice_line.parquet", schema)
+    lines = stream_table(spark, folder, "music_invoice_line.parquet*", schema)
     sink, checkpoint = _stream_paths(spark, "invoice_fact")
     load_invoice_lines_to_fact(lines, raw, dims, sink, checkpoint)
     return spark.read.parquet(sink)
@@ -724,11 +724,9 @@ def stream_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
     from starloom.streaming.sources import stream_table
 
     schema = _table(spark, folder, "music_invoice").schema
-    invoices = stream_table(spark, folder, "music_invoice.parquet", schema)
+    invoices = stream_table(spark, folder, "music_invoice.parquet*", schema)
     sink, checkpoint = _stream_paths(spark, "daily_revenue")
-    # One state row per calendar day: a few state partitions hold it.
-    maintain_daily_revenue(invoices, _table(spark, folder, "music_invoice_line"), sink, checkpoint,
-                           state_partitions=8)
+    maintain_daily_revenue(invoices, _table(spark, folder, "music_invoice_line"), sink, checkpoint)
     return current_daily_revenue(spark, sink)
 
 
@@ -738,7 +736,7 @@ def stream_dedupe_order_details(spark: SparkSession, folder: str) -> DataFrame:
     from starloom.streaming.sources import stream_table
 
     schema = _table(spark, folder, "goods_order_details").schema
-    rows = stream_table(spark, folder, "goods_order_details.parquet", schema)
+    rows = stream_table(spark, folder, "goods_order_details.parquet*", schema)
     sink, checkpoint = _stream_paths(spark, "dedupe")
     dedupe_stream(rows, sink, checkpoint)
     return spark.read.parquet(sink)

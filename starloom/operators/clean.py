@@ -175,9 +175,11 @@ def _overflow(name: str, target: str, value: Column) -> Column:
 
 
 def _integral(value: Column, dtype: T.DataType, target: str, name: str) -> Column:
-    """Round floating values half to even, then cast; a value outside the
-    target's range fails the job whatever the session's ANSI setting."""
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
+    """Round fractions half to even, decimals exactly, then cast; a value outside
+    the target's range fails the job whatever the session's ANSI setting."""
+    if isinstance(dtype, T.DecimalType):
+        value = F.bround(value, 0)
+    elif isinstance(dtype, (T.FloatType, T.DoubleType)):
         value = F.rint(value.cast("double"))
     lo, hi = _INT_RANGES[target]
     wide = value.cast("decimal(38,0)") if isinstance(dtype, (T.FloatType, T.DoubleType)) else value

@@ -104,6 +104,7 @@ def scd2_merge(history: DataFrame | None, snapshot: DataFrame, key_col: str, id_
 # ------------------------------------------------------------ fact appends
 
 BATCH_LOG = "_batches"
+HEADER_LOG = "_headers"
 
 
 def _batch_log(spark: SparkSession, target: str) -> DataFrame | None:
@@ -115,7 +116,7 @@ def _batch_log(spark: SparkSession, target: str) -> DataFrame | None:
 
 def committed_fact(spark: SparkSession, target: str) -> DataFrame:
     """Fact rows of committed batches only (leftovers of a stopped run are
-    ignored).  The batch log has one row per batch and source; Catalyst
+    ignored).  The batch log has one row per batch; Catalyst
     broadcasts it from its stored size while it is small."""
     log = _batch_log(spark, target)
     rows = spark.read.parquet(f"{target.rstrip('/')}/rows")
@@ -134,31 +135,35 @@ def append_fact_batch(
     order_by: Sequence[str],
     stop_before_commit: bool = False,
 ) -> str:
-    """Append fact rows for headers above each source's committed high-water
-    mark, then commit the batch.
+    """Append fact rows for the headers that no committed batch has loaded,
+    whatever their ids, then commit the batch.
 
     ``headers[source]`` is the delivered header table and
     ``header_ids[source]`` its id column; ``build_rows[source](new_headers)``
     returns that source's fact rows (with ``header_id``) for those headers
-    only.  Keys continue from the committed maximum.  Rows are written first
-    and the batch-log row last; a run stopped in between leaves rows that
+    only.  Keys continue from the committed maximum.  Rows and the batch's
+    header ids are written first and the batch-log row last, so a header that
+    arrives late under a low id is still loaded.  A run stopped in between leaves rows that
     readers ignore, and the next run reloads the same headers under a new
     batch id.  Returns the batch id.
     """
     log = _batch_log(spark, target)
     batch_id = new_run_id()
-    marks = {}
+    key_max, loaded = 0, None
+    header_log = f"{target.rstrip('/')}/{HEADER_LOG}"
     if log is not None:
-        marks = {r["source"]: r for r in log.groupBy("source").agg(
-            F.max("max_header_id").alias("hwm"), F.max("last_key").alias("last_key")).collect()}
-    key_max = max([int(r["last_key"] or 0) for r in marks.values()] + [0])
-    frames, new_marks = [], []
+        key_max = log.agg(F.max("last_key")).first()[0]
+        loaded = spark.read.parquet(header_log).join(log.select("batch_id").distinct(), "batch_id", "left_semi")
+    frames, new_ids = [], []
     for source, build in build_rows.items():
-        hwm = marks.get(source)["hwm"] if source in marks else None
         hcol = header_ids[source]
-        fresh = headers[source] if hwm is None else headers[source].where(F.col(hcol) > F.lit(hwm))
+        fresh = headers[source]
+        if loaded is not None:
+            known = loaded.where(F.col("source") == source).select(F.col("header_id").alias("_loaded"))
+            fresh = fresh.join(known, F.col(hcol).cast("string") == F.col("_loaded"), "left_anti")
         frames.append(build(fresh))
-        new_marks.append((source, fresh.agg(F.max(hcol)).first()[0], hwm))
+        new_ids.append(fresh.select(F.lit(batch_id).alias("batch_id"), F.lit(source).alias("source"),
+                                    F.col(hcol).cast("string").alias("header_id")).dropna().distinct())
     rows = frames[0]
     for f in frames[1:]:
         rows = rows.unionByName(f)
@@ -167,13 +172,10 @@ def append_fact_batch(
     obs = Observation(f"rows_{batch_id}")
     staged.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(f"{target.rstrip('/')}/rows")
     obs_rows = int(obs.get["rows"])
+    for ids in new_ids:
+        ids.write.mode("append").parquet(header_log)
     if stop_before_commit:
         raise store.PublishError(f"batch {batch_id} stopped before commit")
-    log_rows = [
-        (batch_id, source, int(mx) if mx is not None else (int(prev) if prev is not None else None),
-         key_max + obs_rows)
-        for source, mx, prev in new_marks
-    ]
-    spark.createDataFrame(log_rows, "batch_id string, source string, max_header_id bigint, last_key bigint") \
+    spark.createDataFrame([(batch_id, key_max + obs_rows)], "batch_id string, last_key bigint") \
         .coalesce(1).write.mode("append").parquet(f"{target.rstrip('/')}/{BATCH_LOG}")
     return batch_id

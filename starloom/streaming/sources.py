@@ -14,13 +14,16 @@ def stream_table(
 ) -> DataFrame:
     """Stream the parquet files of ``folder`` whose names match ``file_glob``.
 
+    A table is one file or a folder of part files: a match that is a folder is
+    streamed from the files in it.
+
     New files dropped into the folder arrive as new micro-batches; the
     schema is fixed up front, as streaming sources require.
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{file_glob}")
 
 
 def run_to_completion(writer, path: str | None = None, available_now: bool = True,

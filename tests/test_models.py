@@ -91,7 +91,7 @@ def test_matching_rules(spark):
          ("CHN_2", None, "Bo Li", "555", "2 High Rd", "20002")],
         "id string, company string, person string, phone string, address string, postal string")
     right = spark.createDataFrame(
-        [("NWD_A", "elan trading", "Someone Else", "(5) 555-1234567", "9 Other", "99999"),
+        [("NWD_A", "elan trading", "Someone Else", "1.555.123.4567", "9 Other", "99999"),
          ("NWD_B", "Other Co", "bo li", "000", "2 high rd.", "20002")],
         "id string, company string, person string, phone string, address string, postal string")
 
