@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from starloom.session import stage
 
+#: Chi-square (one degree of freedom) that one word in 16,000 reaches by chance.
+_SIGNIFICANT = 16
 _WORDS, _FEATURES, _FOLD, _INPUT = "_words", "_features", "_fold", "_input"
 
 
@@ -31,7 +33,11 @@ def distinct_words(text: Column, stem_chars: int = 4) -> Column:
 
 
 def telling_words(rows: DataFrame, categories: Sequence[str], count: int) -> list[str]:
-    """For each category, the ``count`` words that depend on it most (chi-square)."""
+    """For each category, up to ``count`` words that depend on it most (chi-square).
+
+    Words that may well depend on it by chance are left out, as a model fitted on
+    few texts would learn from them; the most telling word always stays.
+    """
     n, *positive = rows.agg(F.count(F.lit(1)), *map(F.sum, categories)).first()
     counts = stage(
         rows.select(F.explode(_WORDS).alias("word"), *categories)
@@ -43,8 +49,8 @@ def telling_words(rows: DataFrame, categories: Sequence[str], count: int) -> lis
     for category, total in zip(categories, positive):
         expected = F.col("texts") * total / n
         score = (F.col(category) - expected) ** 2 / (expected * (1 - F.col("texts") / n) + 1)
-        top = counts.orderBy(score.desc(), "word").limit(count).select("word").collect()
-        chosen |= dict.fromkeys(row["word"] for row in top)
+        top = counts.select("word", score.alias("score")).orderBy(F.desc("score"), "word").limit(count).collect()
+        chosen |= dict.fromkeys(row["word"] for i, row in enumerate(top) if i == 0 or row["score"] >= _SIGNIFICANT)
     return list(chosen)
 
 

@@ -89,7 +89,7 @@ def corpus(spark, tmp_path_factory):
     docs, labels = [], []
     for i in range(400):
         words = dice.choices(vocabulary, k=dice.randint(30, 200))
-        if toxic := i % 4 == 0:
+        if toxic := i % 8 == 0:
             words[dice.randrange(len(words))] = dice.choice(["zorgblat", "zorgish"])
         docs.append((i, " ".join(words), "extra"))
         if i % 4 != 1 and i < 300:
@@ -107,7 +107,7 @@ def test_the_chain_finds_held_out_toxic_texts(spark, corpus):
     docs, labels = spark.read.parquet(f"{corpus}/documents.parquet"), spark.read.parquet(f"{corpus}/labels.parquet")
     scored = fit_chain(docs, labels, ["quality", "toxic"]).predict(docs).where("doc_id between 300 and 399").collect()
     assert len(scored) == 100
-    assert all((row.p_toxic >= 0.3) == (row.doc_id % 4 == 0) for row in scored)
+    assert all((row.p_toxic >= 0.3) == (row.doc_id % 8 == 0) for row in scored)
     with pytest.raises(ValueError, match="labels"):
         fit_chain(docs, labels.limit(0), ["toxic"])
 
@@ -118,7 +118,7 @@ def test_the_pipeline_drops_what_its_stages_find(spark, corpus):
         docs = apply(spark, docs, corpus)
         assert docs.columns == ["doc_id", "text", "p_toxic"]
         left.append({row.doc_id for row in docs.select("doc_id").collect()})
-    toxic = {i for i in range(400) if i % 4 == 0}
+    toxic = {i for i in range(400) if i % 8 == 0}
     assert left[0] == {*range(400), 1000, 1001, 1002, 1003, None} - toxic
     assert left[0] - left[1] == {1000} and left[1] - left[2] == {1001} and left[2] - left[3] == {1002}
     packed = corpus_pipeline.run(spark, corpus)
