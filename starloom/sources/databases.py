@@ -27,11 +27,16 @@ class MissingTableError(KeyError):
 
 @dataclass
 class ParquetFolderSource:
-    """Tables stored as ``<folder>/<prefix><name>.parquet``."""
+    """Tables stored as ``<folder>/<prefix><name>.parquet``.
+
+    ``others`` names tables that share the folder and prefix but belong to no
+    database; they can be read but are not listed.
+    """
 
     spark: SparkSession
     folder: str
     prefix: str = ""
+    others: tuple[str, ...] = ()
 
     def table_names(self) -> list[str]:
         names = []
@@ -39,7 +44,7 @@ class ParquetFolderSource:
             if not entry.endswith(".parquet") or not entry.startswith(self.prefix):
                 continue
             names.append(entry[len(self.prefix): -len(".parquet")])
-        return sorted(names)
+        return sorted(set(names) - set(self.others))
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{self.prefix}{name}.parquet"
@@ -72,11 +77,16 @@ class SqliteSource:
         return read_sqlite_table(self.spark, self.path, name, self.partitions)
 
 
+#: Feeds delivered beside the two store databases.
+MUSIC_FEEDS = ("customer_update",)
+GOODS_FEEDS = ("customer_updates", "web_customers", "web_purchases")
+
+
 def store_sources(spark: SparkSession, folder: str) -> dict[str, ParquetFolderSource]:
     """The two store databases of a folder: ``music_*`` and ``goods_*`` tables."""
     return {
-        "music": ParquetFolderSource(spark, folder, "music_"),
-        "goods": ParquetFolderSource(spark, folder, "goods_"),
+        "music": ParquetFolderSource(spark, folder, "music_", MUSIC_FEEDS),
+        "goods": ParquetFolderSource(spark, folder, "goods_", GOODS_FEEDS),
     }
 
 
