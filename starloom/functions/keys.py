@@ -2,35 +2,34 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 
-def _id_text(c: Column, dtype: T.DataType | None) -> Column:
-    """Render an id as text; whole floating values lose their ``.0``."""
-    if isinstance(dtype, (T.FloatType, T.DoubleType, T.DecimalType)):
-        # rint keeps a double a double; floor would narrow it to a 64-bit integer.
-        whole = c == (F.floor(c) if isinstance(dtype, T.DecimalType) else F.rint(c))
-        return F.when(whole, c.cast("decimal(38,0)").cast("string")).otherwise(c.cast("string"))
-    if isinstance(dtype, T.StringType) or dtype is None:
-        return c.cast("string")
-    return c.cast("string")
+def _id_text(c: Column) -> Column:
+    """Render an id as text; whole floating and decimal values lose their ``.0``.
+
+    The column's type is a constant in the plan, so only one branch is left of
+    this after optimisation.
+    """
+    kind, text = F.typeof(c), c.cast("string")
+    number = c.try_cast("double")
+    whole = kind.isin("float", "double") & (F.rint(number) == number)
+    return (
+        F.when(whole, F.coalesce(c.try_cast("decimal(38,0)").cast("string"), text))
+        .when(kind.startswith("decimal"), F.regexp_replace(text, r"\.0+$", ""))
+        .otherwise(text)
+    )
 
 
-def namespace_key(code: str, c: Column | str, df: DataFrame | None = None) -> Column:
+def namespace_key(code: str, c: Column | str) -> Column:
     """Prefix a natural id with its source code: ``CODE_id``.
 
-    A NULL id gives NULL (never ``CODE_``).  Integer ids are written as plain
-    integers.  Pass ``df`` when ``c`` is a column name of a floating or
-    decimal column so that whole values print without a decimal point.
+    A NULL id gives NULL (never ``CODE_``).  Whole numbers are written without
+    a decimal point whatever their type, so 3 and 3.0 are the same id; text is
+    kept as it is.
     """
-    dtype = None
-    if isinstance(c, str):
-        if df is not None:
-            dtype = df.schema[c].dataType
-        c = F.col(c)
-    return F.concat(F.lit(code + "_"), _id_text(c, dtype))
+    return F.concat(F.lit(code + "_"), _id_text(F.col(c) if isinstance(c, str) else c))
 
 
 def line_amount(quantity: Column | str, unit_price: Column | str) -> Column:

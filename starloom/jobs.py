@@ -18,8 +18,8 @@ from starloom.functions.keys import line_amount as line_amount_expr
 from starloom.functions.keys import namespace_key as namespace_key_expr
 from starloom.operators import clean, hierarchy, joins, keys
 from starloom.plans import raw as rawmod
-from starloom.plans import customers, operations, quality, reports, star
-from starloom.plans.sales import sales_lines
+from starloom.plans import customers, history, operations, quality, reports, star
+from starloom.plans.sales import goods_sales_lines, music_sales_lines, sales_lines
 from starloom.session import new_run_id, run_concurrently, work_root
 from starloom.sources import store
 from starloom.sources.databases import ParquetFolderSource, scan_table as scan_source_table, store_sources
@@ -146,8 +146,8 @@ def namespace_key(spark: SparkSession, folder: str) -> DataFrame:
     orders = _table(spark, folder, "goods_orders")
     return orders.select(
         "OrderID",
-        namespace_key_expr(star.GOODS, "CustomerID", orders).alias("customer_id"),
-        namespace_key_expr(star.GOODS, "EmployeeID", orders).alias("employee_id"),
+        namespace_key_expr(star.GOODS, "CustomerID").alias("customer_id"),
+        namespace_key_expr(star.GOODS, "EmployeeID").alias("employee_id"),
     )
 
 
@@ -296,6 +296,24 @@ def build_star_schema(spark: SparkSession, folder: str) -> DataFrame:
     return star.star_report(run)
 
 
+def publish_star_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the star under lasting names; describe its columns as a new session sees them."""
+    run = star.build_star_schema(spark, _raw(spark, folder), work_root(spark, "star_catalog"))
+    store.publish_views(run, star.STAR_TABLES)
+    return store.describe_tables(spark.newSession(), star.STAR_TABLES)
+
+
+def onboard_web_shop(spark: SparkSession, folder: str) -> DataFrame:
+    """Build the star with the web shop as a third source and summarise each source."""
+    purchases = clean.normalize_columns(_table(spark, folder, "goods_web_purchases"))
+    web = {
+        star.WEB_CUSTOMERS: clean.normalize_columns(_table(spark, folder, "goods_web_customers")),
+        star.WEB_PURCHASES: purchases.withColumn("purchasedat", parse_timestamp("purchasedat")),
+    }
+    run = star.build_star_schema(spark, {**_raw(spark, folder), **web}, work_root(spark, "star_with_web"))
+    return star.source_summary(run)
+
+
 def refresh_warehouse(spark: SparkSession, folder: str) -> DataFrame:
     """Land both stores, then rebuild and publish the star from the landed tables."""
     target = work_root(spark, "warehouse", "raw")
@@ -480,8 +498,7 @@ def dates_outside_calendar(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_natural_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Customer ids held by several dimension rows, with their distinct versions."""
     raw = _raw(spark, folder)
-    dim = _stored_dimensions(spark, raw, ("dimcustomer",))["dimcustomer"]
-    return quality.duplicate_natural_ids(dim, "customer_id", "customerkey")
+    return quality.duplicate_natural_ids(star.conformed_customers(raw), "customer_id")
 
 
 def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
@@ -501,6 +518,16 @@ def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
     ])
 
 
+def values_over_declared_length(spark: SparkSession, folder: str) -> DataFrame:
+    """Text values that are too long for their column of the star, which would stop its build."""
+    raw = _raw(spark, folder)
+    return quality.values_over_declared_length({
+        "dimcustomer": (star.conformed_customers(raw), "customer_id", star.DIMCUSTOMER_SCHEMA),
+        "dimemployee": (star.conformed_employees(raw), "employee_id", star.DIMEMPLOYEE_SCHEMA),
+        "dimproduct": (star.conformed_products(raw), "product_id", star.DIMPRODUCT_SCHEMA),
+    })
+
+
 def invoice_total_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Invoices whose stated total disagrees with the sum of their lines."""
     raw = _raw(spark, folder)
@@ -601,6 +628,24 @@ def support_rep_customer_load(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _customer_versions(spark: SparkSession, folder: str) -> DataFrame:
+    updates = history.conformed_updates(
+        clean.clean_raw_table(_table(spark, folder, "music_customer_update")),
+        clean.clean_raw_table(_table(spark, folder, "goods_customer_updates")),
+    )
+    return history.customer_versions(star.conformed_customers(_raw(spark, folder)), updates)
+
+
+def scd2_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every customer's details, with the time it was valid."""
+    return _customer_versions(spark, folder)
+
+
+def sales_by_customer_version(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales credited to the customer's details as they stood at the time of sale."""
+    return history.sales_by_customer_version(_lines(spark, folder), _customer_versions(spark, folder))
+
+
 # ----------------------------------------------------------- operations
 
 
@@ -666,19 +711,26 @@ def sales_rollup_by_manager(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------ multi-table jobs
 
 
-def run_sql_transforms(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the library's sample transforms over the cleaned sales tables."""
+def _run_sql_folder(spark: SparkSession, folder: str, *sql_folder: str) -> store.Run:
+    """Run SQL files that come with the library over the cleaned sales tables."""
     import os
 
     from starloom.plans import transforms
 
     raw = _raw(spark, folder)
     names = ["chinook_raw_invoice", "chinook_raw_invoice_line", "nw_raw_orders", "nw_raw_order_details"]
-    sql_dir = os.path.join(os.path.dirname(transforms.__file__), "transforms")
-    run = transforms.run_sql_transforms(
-        spark, "file://" + sql_dir, {n: raw[n] for n in names}, work_root(spark, "transforms")
-    )
-    return run.report()
+    sql_dir = "file://" + os.path.join(os.path.dirname(transforms.__file__), *sql_folder)
+    return transforms.run_sql_transforms(spark, sql_dir, {n: raw[n] for n in names}, work_root(spark, sql_folder[-1]))
+
+
+def run_sql_transforms(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows of each table that the library's sample transforms create."""
+    return _run_sql_folder(spark, folder, "transforms").report()
+
+
+def build_baskets_from_sql_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Line count and amount of every invoice and order, built by SQL files of several statements each."""
+    return _run_sql_folder(spark, folder, "transforms", "baskets").read("basket")
 
 
 def publish_fact_partitioned(spark: SparkSession, folder: str) -> DataFrame:
@@ -742,14 +794,29 @@ def stream_dedupe_order_details(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(sink)
 
 
+def stream_current_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Every customer's latest details, kept current from both stores' update streams."""
+    from starloom.streaming.customers import current_customers, maintain_customers
+    from starloom.streaming.sources import stream_table
+
+    def updates(name: str) -> DataFrame:
+        return clean.clean_raw_table(stream_table(spark, folder, name + ".parquet*", _table(spark, folder, name).schema))
+
+    sink, checkpoint = _stream_paths(spark, "customers")
+    maintain_customers(
+        history.conformed_updates(updates("music_customer_update"), updates("goods_customer_updates")), sink, checkpoint
+    )
+    return current_customers(spark, sink, star.conformed_customers(_raw(spark, folder)))
+
+
 # ------------------------------------------------------ models and matching
 
 
-def forecast_monthly_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    """Linear-trend forecast of the next months' revenue per source."""
+def forecast_monthly_revenue(spark: SparkSession, folder: str, last_month: str = "2026-06") -> DataFrame:
+    """Revenue per source in the three months after ``last_month``, from all months up to it."""
     from starloom.plans.forecast import forecast_monthly_revenue as forecast
 
-    return forecast(_monthly(spark, folder))
+    return forecast(_monthly(spark, folder), last_month)
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -767,24 +834,34 @@ def recommend_products(spark: SparkSession, folder: str) -> DataFrame:
     return recommend(_lines(spark, folder))
 
 
-def match_customers_across_sources(spark: SparkSession, folder: str) -> DataFrame:
-    """Music and goods customers that share a company, person, phone or address."""
-    from starloom.plans.matching import match_across, match_keys
-
-    music = _table(spark, folder, "music_customer")
-    goods = _table(spark, folder, "goods_customers")
-    left = match_keys(
-        music.withColumn("_id", namespace_key_expr(star.MUSIC, F.col("CustomerId"))), "_id",
-        F.col("Company"), F.concat_ws(" ", "FirstName", "LastName"), F.col("Phone"),
-        F.col("Address"), F.col("PostalCode"),
-    )
-    right = match_keys(
-        goods.withColumn("_id", namespace_key_expr(star.GOODS, F.col("CustomerID"))), "_id",
-        F.col("CompanyName"), F.col("ContactName"), F.col("Phone"), F.col("Address"), F.col("PostalCode"),
-    )
-    return match_across(left, right).select(
-        F.col("left_id").alias("music_customer_id"), F.col("right_id").alias("goods_customer_id"), "score", "rules"
+def _accounts(spark: SparkSession, folder: str) -> DataFrame:
+    from starloom.plans.matching import accounts
+
+    music, goods, web = (
+        clean.normalize_columns(_table(spark, folder, name))
+        for name in ("music_customer", "goods_customers", "goods_web_customers")
     )
+    place = F.concat("address", F.lit(" "), "city")
+    person, no_email = F.concat_ws(" ", "firstname", "lastname"), F.lit(None).cast("string")
+    return clean.union_sources([
+        accounts(star.MUSIC, music, namespace_key_expr(star.MUSIC, "customerid"), person, "company", F.col("email"), place),
+        accounts(star.GOODS, goods, namespace_key_expr(star.GOODS, "customerid"), F.col("contactname"), "companyname", no_email, place),
+        accounts(star.WEB, web, namespace_key_expr(star.WEB, "webcustomerid"), F.col("contactname"), "companyname", F.col("email"), place),
+    ])
+
+
+def match_customers_across_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Accounts of the two stores and the web shop that belong to the same person or company."""
+    from starloom.plans.matching import match_accounts
+
+    return match_accounts(_accounts(spark, folder))
+
+
+def unify_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """One master id for all accounts of the same person or company."""
+    from starloom.plans.matching import unify_accounts
+
+    return unify_accounts(_accounts(spark, folder))
 
 
 # -------------------------------------------------- calendar and sources
@@ -815,7 +892,9 @@ def dim_date(spark: SparkSession, folder: str) -> DataFrame:
 
 def dim_source_system(spark: SparkSession, folder: str) -> DataFrame:
     """Source systems that have sales lines, with their names."""
-    present = _lines(spark, folder).select("sourcesystemkey").distinct()
+    raw = _raw(spark, folder)
+    one_each = [music_sales_lines(raw).limit(1), goods_sales_lines(raw).limit(1)]
+    present = clean.union_sources(one_each).select("sourcesystemkey")
     return star.dim_source_system(spark).join(present, "sourcesystemkey", "left_semi")
 
 

@@ -10,8 +10,7 @@ Catalyst chooses the physical join.  Dimension tables are read back from
 storage before the fact uses them, so their size statistics are known:
 small ones are broadcast by ``spark.sql.autoBroadcastJoinThreshold``, large
 ones are sort-merge joined, and AQE splits a fact partition dominated by a
-hot key (``spark.sql.adaptive.skewJoin.enabled``).  An explicit broadcast is
-only used through :func:`checked_broadcast`, which proves a row bound first.
+hot key (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -21,21 +20,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Largest row count :func:`checked_broadcast` will broadcast.
-BROADCAST_ROW_LIMIT = 1_000_000
-
-
-def checked_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only if it provably has at most ``max_rows``.
-
-    The bound is proven with ``limit(max_rows + 1).count()``, which stops
-    reading once the bound is passed.  Beyond it the frame is returned
-    unmarked and Catalyst plans a shuffle join instead.
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
 
 def join_lines_to_headers(
     lines: DataFrame, headers: DataFrame, on: str | Sequence[str], header_cols: Sequence[str] | None = None
@@ -57,21 +41,18 @@ def enrich_lookup(
     lookup: DataFrame,
     on: str | Sequence[tuple[str, str]],
     columns: Sequence[tuple[str, str]],
-    max_lookup_rows: int = BROADCAST_ROW_LIMIT,
 ) -> DataFrame:
     """Left-join attribute columns of a code table onto ``df``.
 
     ``on`` is a shared column name or ``[(df column, lookup column)]``;
     ``columns`` lists ``(lookup column, output name)``.  An unmatched row
-    keeps its code with NULL attributes.  The code table is broadcast when
-    its size is proven small.
+    keeps its code with NULL attributes.
     """
     pairs = [(on, on)] if isinstance(on, str) else list(on)
     lk = lookup.select(
         *[F.col(r).alias(f"_lk_{i}") for i, (_, r) in enumerate(pairs)],
         *[F.col(src).alias(dst) for src, dst in columns],
     )
-    lk = checked_broadcast(lk, max_lookup_rows)
     cond = None
     for i, (left, _) in enumerate(pairs):
         e = df[left] == lk[f"_lk_{i}"]

@@ -97,55 +97,57 @@ def primary_key_violations(df: DataFrame, key_cols: Sequence[str]) -> DataFrame:
 def check_primary_key(df: DataFrame, key_cols: Sequence[str], table: str = "table") -> None:
     """Raise ``ValueError`` if ``key_cols`` is not a non-NULL unique key.
 
-    A single integral key stored in key order is checked in one scan
-    without a shuffle (:func:`sorted_key_ranges`); anything else, or a table
-    not stored in key order, is checked with a grouped count.
+    A single integral key of dense values is checked in one scan without a
+    shuffle (:func:`keys_proven_unique`); anything else is checked with a
+    grouped count.
     """
     integral = ("tinyint", "smallint", "int", "bigint")
-    if len(key_cols) == 1 and dict(df.dtypes).get(key_cols[0]) in integral and sorted_keys_unique(df, key_cols[0]):
+    if len(key_cols) == 1 and dict(df.dtypes).get(key_cols[0]) in integral and keys_proven_unique(df, key_cols[0]):
         return
     bad = primary_key_violations(df, key_cols).limit(5).collect()
     if bad:
         raise ValueError(f"primary key {list(key_cols)} of {table} violated: {bad}")
 
 
-def sorted_key_ranges(df: DataFrame, key: str) -> DataFrame:
-    """Per input split: whether its keys are non-NULL and strictly increasing,
-    and their minimum, maximum and count.  One row per split."""
+#: More runs than this in one task mean that the keys are not dense.
+_MAX_RUNS = 10_000
 
-    def ranges(batches):
+
+def consecutive_key_runs(df: DataFrame, key: str) -> DataFrame:
+    """First and last key (``lo``, ``hi``) of each run of consecutive keys, in
+    the order stored.  A NULL key, or a task with too many runs, gives a row of NULLs."""
+
+    def runs(batches):
+        import numpy as np
         import pandas as pd
 
-        last = None
-        ok, lo, hi, n = True, None, None, 0
+        found: list[tuple[int, int]] = []
+        proven = True
         for batch in batches:
             values = batch[key]
-            if values.isna().any():
-                ok = False
-                continue
-            if len(values) == 0:
+            proven = proven and not values.isna().any() and len(found) <= _MAX_RUNS
+            if not proven or not len(values):
                 continue
-            arr = values.to_numpy()
-            if (last is not None and arr[0] <= last) or (len(arr) > 1 and not (arr[1:] > arr[:-1]).all()):
-                ok = False
-            lo = arr[0] if lo is None else lo
-            hi, last = arr[-1], arr[-1]
-            n += len(arr)
-        yield pd.DataFrame({"ok": [ok], "lo": [lo], "hi": [hi], "n": [n]})
-
-    return df.select(key).mapInPandas(ranges, "ok boolean, lo long, hi long, n long")
-
-
-def sorted_keys_unique(df: DataFrame, key: str) -> bool:
-    """True if every split is strictly increasing and split ranges do not
-    overlap, which proves the key non-NULL and unique.  False means "not
-    proven" (for example, files not stored in key order)."""
-    parts = sorted_key_ranges(df, key).collect()
-    if not all(r.ok for r in parts):
+            keys = values.to_numpy()
+            breaks = np.flatnonzero(np.diff(keys) != 1)
+            firsts, lasts = keys[np.append(0, breaks + 1)], keys[np.append(breaks, len(keys) - 1)]
+            if found and found[-1][1] + 1 == firsts[0]:
+                firsts[0] = found.pop()[0]
+            found += zip(firsts.tolist(), lasts.tolist())
+        yield pd.DataFrame(found if proven else [(None, None)], columns=["lo", "hi"], dtype="Int64")
+
+    return df.select(key).mapInPandas(runs, "lo long, hi long")
+
+
+def keys_proven_unique(df: DataFrame, key: str) -> bool:
+    """True if no two runs of consecutive keys overlap, which proves the key
+    non-NULL and unique.  False means "not proven" (for example, keys stored in
+    no order).  A table of dense keys has about one run per file."""
+    found = consecutive_key_runs(df, key).collect()
+    if any(run.lo is None for run in found):
         return False
-    parts = [r for r in parts if r.n]
-    parts.sort(key=lambda r: r.lo)
-    return all(a.hi < b.lo for a, b in zip(parts, parts[1:]))
+    found.sort()
+    return all(a.hi < b.lo for a, b in zip(found, found[1:]))
 
 
 def grouped_positions(

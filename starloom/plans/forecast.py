@@ -1,51 +1,45 @@
 """Monthly revenue forecast per source.
 
-A least-squares linear trend over the recent monthly history, computed from
-five grouped sums (n, sum t, sum y, sum t*t, sum t*y) per source, so the fit
-is one aggregate however long the history.  Sparse months (fewer lines than
-a share of the source's median month, such as stray back-dated or
-future-dated sales) are left out of the history.
+A straight line is fitted to all months up to a stated one.  Each month weighs
+as much as it has sales lines, so months that hold only a few misdated sales
+hardly count.  The fit needs five weighted sums per source, which is one
+aggregate however long the history.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def forecast_monthly_revenue(monthly: DataFrame, horizon: int = 3, history: int = 36,
-                             min_share: float = 0.1) -> DataFrame:
-    """Revenue forecast for the ``horizon`` months after each source's history.
+def forecast_monthly_revenue(monthly: DataFrame, last_month: str, horizon: int = 3) -> DataFrame:
+    """Revenue forecast for the ``horizon`` months after ``last_month`` (``YYYY-MM``).
 
     ``monthly`` has (sourcesystemkey, year, month, lines, revenue).  Returns
     (sourcesystemkey, year, month, forecast_revenue, history_months, slope).
     """
-    idx = (F.col("year") * 12 + F.col("month") - 1).alias("t")
-    base = monthly.where(F.col("revenue").isNotNull()).select(
-        "sourcesystemkey", idx, "lines", F.col("revenue").cast("double").alias("y")
+    year, month = map(int, last_month.split("-"))
+    # Months are counted back from the last one, which keeps the sums small.
+    t = ((F.col("year") - year) * 12 + F.col("month") - month).cast("double")
+    known = monthly.where(F.col("revenue").isNotNull() & (t <= 0)).select(
+        "sourcesystemkey", t.alias("t"), F.col("revenue").cast("double").alias("y"), F.col("lines").alias("w")
     )
-    medians = base.groupBy("sourcesystemkey").agg(F.median("lines").alias("_med"))
-    dense = base.join(F.broadcast(medians), "sourcesystemkey").where(F.col("lines") >= F.col("_med") * min_share)
-    recent_w = Window.partitionBy("sourcesystemkey").orderBy(F.col("t").desc())
-    recent = dense.withColumn("_r", F.row_number().over(recent_w)).where(F.col("_r") <= history)
-    fit = recent.groupBy("sourcesystemkey").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("t").alias("st"), F.sum("y").alias("sy"),
-        F.sum(F.col("t") * F.col("t")).alias("stt"), F.sum(F.col("t") * F.col("y")).alias("sty"),
-        F.max("t").alias("last_t"),
+    w, t, y = F.col("w"), F.col("t"), F.col("y")
+    sums = known.groupBy("sourcesystemkey").agg(
+        F.count(F.lit(1)).cast("int").alias("history_months"),
+        F.sum(w).alias("sw"), F.sum(w * t).alias("swt"), F.sum(w * y).alias("swy"),
+        F.sum(w * t * t).alias("swtt"), F.sum(w * t * y).alias("swty"),
     )
-    denom = F.col("n") * F.col("stt") - F.col("st") * F.col("st")
-    slope = F.when(denom != 0, (F.col("n") * F.col("sty") - F.col("st") * F.col("sy")) / denom).otherwise(F.lit(0.0))
-    coef = fit.select(
-        "sourcesystemkey", "n", "last_t", slope.alias("slope"),
-        ((F.col("sy") - slope * F.col("st")) / F.col("n")).alias("intercept"),
-    )
-    ahead = coef.select("*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("h"))
-    t = F.col("last_t") + F.col("h")
+    spread = F.col("sw") * F.col("swtt") - F.col("swt") ** 2
+    slope = F.when(spread > 0, (F.col("sw") * F.col("swty") - F.col("swt") * F.col("swy")) / spread).otherwise(0.0)
+    fitted = sums.withColumn("slope", slope).withColumn("level", (F.col("swy") - F.col("slope") * F.col("swt")) / F.col("sw"))
+    ahead = fitted.withColumn("h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+    index = F.lit(year * 12 + month - 1) + F.col("h")
     return ahead.select(
         "sourcesystemkey",
-        F.floor(t / 12).cast("int").alias("year"),
-        (t % 12 + 1).cast("int").alias("month"),
-        (F.col("intercept") + F.col("slope") * t).alias("forecast_revenue"),
-        F.col("n").cast("int").alias("history_months"),
+        F.floor(index / 12).cast("int").alias("year"),
+        (index % 12 + 1).cast("int").alias("month"),
+        (F.col("level") + F.col("slope") * F.col("h")).alias("forecast_revenue"),
+        "history_months",
         "slope",
     )

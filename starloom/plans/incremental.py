@@ -1,7 +1,6 @@
-"""Incremental loads: dimension upserts, slowly changing history and fact
-appends that resume from a committed high-water mark.
+"""Incremental loads: dimension upserts and fact appends that load each header once.
 
-All three keep existing surrogate keys: new rows are numbered from the
+Both keep existing surrogate keys: new rows are numbered from the
 current maximum upward with the distributed numbering of
 :mod:`starloom.operators.keys`.
 """
@@ -55,52 +54,6 @@ def upsert_dimension(existing: DataFrame, delivered: DataFrame, key_col: str, id
     return matched.select(*cols).unionByName(untouched.select(*cols)).unionByName(numbered.select(*cols))
 
 
-SCD_FROM, SCD_TO, SCD_CURRENT = "valid_from", "valid_to", "is_current"
-
-
-def scd2_merge(history: DataFrame | None, snapshot: DataFrame, key_col: str, id_col: str,
-               attrs: Sequence[str], as_of) -> DataFrame:
-    """Type-2 history: close changed rows and open new versions.
-
-    ``history`` holds ``key, id, attrs..., valid_from, valid_to,
-    is_current`` (``None`` for the first load).  For each id of the snapshot
-    (one version per id, see :func:`latest_version_per_id`) whose attributes
-    differ from its current row (NULL equals NULL), the current row is closed
-    at ``as_of`` and a new current row opens; unseen ids open their first
-    row.  Ids missing from the snapshot stay as they are.  New rows get keys
-    above the current maximum.
-    """
-    snap = latest_version_per_id(snapshot, id_col, list(attrs))
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
-    if history is None:
-        opened = assign_surrogate_keys(snap, key_col, [id_col])
-        return opened.select(
-            key_col, id_col, *attrs, as_of_col.alias(SCD_FROM),
-            F.lit(None).cast("timestamp_ntz").alias(SCD_TO), F.lit(True).alias(SCD_CURRENT),
-        )
-    current = history.where(F.col(SCD_CURRENT))
-    cur = current.select(F.col(id_col).alias("_cid"), F.struct(*attrs).alias("_cattrs"))
-    compared = snap.join(cur, snap[id_col] == cur["_cid"], "left")
-    changed_or_new = compared.where(
-        F.col("_cid").isNull() | ~F.struct(*attrs).eqNullSafe(F.col("_cattrs"))
-    ).select(id_col, *attrs)
-    changed_ids = compared.where(
-        F.col("_cid").isNotNull() & ~F.struct(*attrs).eqNullSafe(F.col("_cattrs"))
-    ).select(F.col(id_col).alias("_chg"))
-    closing = history.join(changed_ids, history[id_col] == changed_ids["_chg"], "left")
-    closed = closing.select(
-        key_col, id_col, *attrs, SCD_FROM,
-        F.when(F.col("_chg").isNotNull() & F.col(SCD_CURRENT), as_of_col).otherwise(F.col(SCD_TO)).alias(SCD_TO),
-        (F.col(SCD_CURRENT) & F.col("_chg").isNull()).alias(SCD_CURRENT),
-    )
-    current_max = history.agg(F.coalesce(F.max(key_col), F.lit(0))).scalar()
-    opened = assign_surrogate_keys(changed_or_new, key_col, [id_col], start=current_max + F.lit(1)).select(
-        key_col, id_col, *attrs, as_of_col.alias(SCD_FROM),
-        F.lit(None).cast("timestamp_ntz").alias(SCD_TO), F.lit(True).alias(SCD_CURRENT),
-    )
-    return closed.unionByName(opened)
-
-
 # ------------------------------------------------------------ fact appends
 
 BATCH_LOG = "_batches"

@@ -8,14 +8,14 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import parse_timestamp
 
 
-def distinct_orders(orders: DataFrame) -> DataFrame:
-    """Order rows with exact repeats counted once."""
-    return orders.dropDuplicates()
+def distinct_orders(orders: DataFrame, *columns: str) -> DataFrame:
+    """The named columns of each order, repeated rows counted once."""
+    return orders.select("OrderID", *columns).distinct()
 
 
 def shipping_delay_by_country(orders: DataFrame) -> DataFrame:
     """Whole days from order to shipment per ship country (parsed dates)."""
-    shipped = distinct_orders(orders).where(F.col("orderdate").isNotNull() & F.col("shippeddate").isNotNull())
+    shipped = distinct_orders(orders, "orderdate", "shippeddate", "shipcountry").where(F.col("orderdate").isNotNull() & F.col("shippeddate").isNotNull())
     delay = F.datediff(F.to_date("shippeddate"), F.to_date("orderdate"))
     return shipped.groupBy(F.col("shipcountry").alias("ship_country")).agg(
         F.count(F.lit(1)).alias("orders"),
@@ -31,7 +31,7 @@ def late_shipments(raw_orders: DataFrame) -> DataFrame:
     are left out, as are orders whose shipped-date text is present but does
     not parse.  Exact repeats of an order row count once.
     """
-    orders = distinct_orders(raw_orders.select("OrderID", "RequiredDate", "ShippedDate"))
+    orders = distinct_orders(raw_orders, "RequiredDate", "ShippedDate")
     required = parse_timestamp("RequiredDate")
     shipped = parse_timestamp("ShippedDate")
     status = (
@@ -47,7 +47,7 @@ def late_shipments(raw_orders: DataFrame) -> DataFrame:
 
 def freight_by_ship_country(orders: DataFrame) -> DataFrame:
     """Orders, total and mean freight per ship country and shipper (exact repeats once)."""
-    return distinct_orders(orders).groupBy(
+    return distinct_orders(orders, "shipcountry", "shipvia", "freight").groupBy(
         F.col("shipcountry").alias("ship_country"), F.col("shipvia").alias("ship_via")
     ).agg(
         F.count(F.lit(1)).alias("orders"),

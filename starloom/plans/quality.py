@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 
 from starloom.functions.dates import parse_timestamp
 from starloom.functions.keys import line_amount, namespace_key
+from starloom.operators.clean import parse_schema
 
 CALENDAR_FIRST_KEY = 20000101
 CALENDAR_LAST_KEY = 20301231
@@ -66,14 +67,13 @@ def dates_outside_calendar(fact: DataFrame, first: int = CALENDAR_FIRST_KEY, las
     )
 
 
-def duplicate_natural_ids(dim: DataFrame, id_col: str, key_col: str) -> DataFrame:
+def duplicate_natural_ids(rows: DataFrame, id_col: str) -> DataFrame:
     """Natural ids held by several dimension rows, with distinct versions.
 
     Rows are first collapsed to distinct versions (NULL equals NULL) with
     their copy counts, so a heavily copied id is combined map-side.
     """
-    attrs = [c for c in dim.columns if c != key_col]
-    versions = dim.where(F.col(id_col).isNotNull()).groupBy(*attrs).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = rows.where(F.col(id_col).isNotNull()).groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
     return (
         versions.groupBy(id_col)
         .agg(F.sum("_copies").cast("bigint").alias("copies"), F.count(F.lit(1)).alias("distinct_versions"))
@@ -130,13 +130,13 @@ def price_deviation_from_list(sources: Sequence[tuple[str, DataFrame, str, DataF
     frames = []
     for code, lines, line_key, products, product_key in sources:
         prod = products.select(F.col(product_key).alias("_pid"), F.col("unitprice").alias("list_price"))
-        matched = lines.select(F.col(line_key).alias("_lid"), F.col("unitprice").alias("_price")).join(
-            prod, F.col("_lid") == F.col("_pid")
-        )
+        # Counted per price first, so a product on very many lines joins as a few rows.
+        charged = lines.groupBy(F.col(line_key).alias("_lid"), F.col("unitprice").alias("_price")).agg(F.count(F.lit(1)).alias("_n"))
+        matched = charged.join(prod, F.col("_lid") == F.col("_pid"))
         off = F.col("_price").isNotNull() & (F.col("_price") != F.col("list_price"))
         per = matched.groupBy("_pid", "list_price").agg(
-            F.count(F.lit(1)).alias("lines"),
-            F.count(F.when(off, 1)).alias("off_list_lines"),
+            F.sum("_n").alias("lines"),
+            F.coalesce(F.sum(F.when(off, F.col("_n"))), F.lit(0)).alias("off_list_lines"),
             F.min("_price").alias("min_price"),
             F.max("_price").alias("max_price"),
         )
@@ -273,3 +273,26 @@ def near_miss_ids(references: DataFrame, ref_col: str, keys: DataFrame, key_col:
     folded = keys.select(F.upper(F.trim(F.col(key_col))).alias("_fold"), F.col(key_col).alias("_key")).distinct()
     matched = missing.join(folded, F.upper(F.trim(F.col("raw_id"))) == F.col("_fold"))
     return matched.groupBy("raw_id", "references").agg(F.array_sort(F.collect_set("_key")).alias("matching_ids"))
+
+
+def values_over_declared_length(tables: Mapping[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """Text values that their declared column would refuse.
+
+    ``tables`` maps a table's name to its rows, its id column and its declared
+    schema.  A value is too long if more than blanks would have to be cut.
+    """
+    frames = []
+    for name, (rows, id_col, schema) in tables.items():
+        declared = [(c, int(t[len("varchar("):-1])) for c, t in parse_schema(schema) if t.startswith("varchar(")]
+        values = F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"), F.lit(length).alias("declared_length"))
+            for c, length in declared
+        ])
+        cells = rows.select(F.col(id_col).alias("source_id"), F.inline(values))
+        frames.append(
+            cells.where(F.length(F.rtrim("value")) > F.col("declared_length")).select(
+                F.lit(name).alias("table_name"), "column_name", "source_id",
+                F.length("value").alias("value_length"), "declared_length",
+            )
+        )
+    return _union(frames)

@@ -102,6 +102,9 @@ class RawLayer(Mapping):
             self._cache[name] = self.loaders[name]()
         return self._cache[name]
 
+    def __contains__(self, name) -> bool:
+        return name in self.loaders
+
     def __iter__(self):
         return iter(self.loaders)
 

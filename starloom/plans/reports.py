@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import line_amount
-from starloom.operators.joins import checked_broadcast
 from starloom.operators.keys import grouped_rank
 from starloom.plans.star import dim_date, dim_source_system
 
@@ -204,7 +203,7 @@ def revenue_by_code(pairs: DataFrame, items: DataFrame, item_id: str, code: str,
     """
     it = items.select(F.col(item_id).alias("_item"), F.col(code).alias(key_name))
     with_code = pairs.join(it, pairs[item_id] == it["_item"], "left")
-    names = checked_broadcast(lookup.select(F.col(code).alias("_code"), F.col(lookup_name).alias(name_col)))
+    names = lookup.select(F.col(code).alias("_code"), F.col(lookup_name).alias(name_col))
     named = with_code.join(names, with_code[key_name] == names["_code"], "left")
     return named.groupBy(key_name, name_col).agg(
         F.count(F.lit(1)).alias("lines"),

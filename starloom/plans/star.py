@@ -16,7 +16,7 @@ previous star current.
 from __future__ import annotations
 
 import datetime as _dt
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import date_key, date_parts, date_series
 from starloom.functions.keys import line_amount, namespace_key
 from starloom.operators.clean import conform, enforce_schema, union_sources
-from starloom.operators.joins import enrich_lookup, join_lines_to_headers, lookup_surrogate_key, lookup_via_bridge
+from starloom.operators.joins import enrich_lookup, join_lines_to_headers, lookup_surrogate_key
 from starloom.operators.keys import assign_surrogate_keys, check_primary_key
 from starloom.session import run_concurrently
 from starloom.sources import store
@@ -37,6 +37,11 @@ SOURCE_SYSTEMS = [
     ("NWD", "Northwind", "Physical Goods Store"),
 ]
 
+#: A third source: the goods store's web shop, loaded if its tables are among the raw ones.
+WEB = "WEB"
+WEB_SYSTEM = (WEB, "Web shop", "Web Shop of the Physical Goods Store")
+WEB_CUSTOMERS, WEB_PURCHASES = "web_raw_customers", "web_raw_purchases"
+
 DEFAULT_CALENDAR = ("2000-01-01", "2030-12-31")
 
 STAR_TABLES = ["dimdate", "dimsource_system", "dimcustomer", "dimemployee", "dimproduct", "factsales"]
@@ -72,34 +77,35 @@ def dim_date(spark: SparkSession, start: str | _dt.date = DEFAULT_CALENDAR[0], e
     return days.select(date_key(F.col("datum")).alias("datekey"), *[v.alias(k) for k, v in parts.items()])
 
 
-def dim_source_system(spark: SparkSession) -> DataFrame:
-    """The two source-system rows: code, name and description."""
+def dim_source_system(spark: SparkSession, systems: Sequence[tuple[str, str, str]] = SOURCE_SYSTEMS) -> DataFrame:
+    """One row per source system: code, name and description."""
     return spark.createDataFrame(
-        SOURCE_SYSTEMS, "sourcesystemkey string, source_system_name string, description string"
+        systems, "sourcesystemkey string, source_system_name string, description string"
     )
 
 
 # -------------------------------------------------------------- dimensions
 
-_CUSTOMER_COLS = ["company", "address", "city", "state", "postalcode", "country", "phone", "email", "fax"]
+CUSTOMER_COLS = ["company", "address", "city", "state", "postalcode", "country", "phone", "email", "fax"]
 
 
-def music_customers(chn: DataFrame) -> DataFrame:
-    """Music customers on the shared customer columns."""
+def music_customers(chn: DataFrame, extra: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
+    """Music customers on the shared customer columns, and ``extra`` ones."""
     return conform(
         chn,
-        [("customer_id", namespace_key(MUSIC, "customerid", chn), "string")]
-        + [(c, c, "string") for c in _CUSTOMER_COLS],
+        [("customer_id", namespace_key(MUSIC, "customerid"), "string")]
+        + [(c, c, "string") for c in CUSTOMER_COLS]
+        + list(extra),
     )
 
 
-def goods_customers(nwd: DataFrame) -> DataFrame:
-    """Goods customers on the shared customer columns: company name as
-    company, region as state, no email."""
+def goods_customers(nwd: DataFrame, extra: Sequence[tuple[str, str, str]] = ()) -> DataFrame:
+    """Goods customers on the shared customer columns, and ``extra`` ones: company
+    name as company, region as state, no email."""
     return conform(
         nwd,
         [
-            ("customer_id", namespace_key(GOODS, "customerid", nwd), "string"),
+            ("customer_id", namespace_key(GOODS, "customerid"), "string"),
             ("company", "companyname", "string"),
             ("address", "address", "string"),
             ("city", "city", "string"),
@@ -109,13 +115,27 @@ def goods_customers(nwd: DataFrame) -> DataFrame:
             ("phone", "phone", "string"),
             ("email", None, "string"),
             ("fax", "fax", "string"),
+            *extra,
         ],
     )
 
 
+def web_customers(web: DataFrame) -> DataFrame:
+    """Web shop accounts on the shared customer columns: no state and no fax."""
+    absent = {"company": "companyname", "state": None, "fax": None}
+    return conform(
+        web,
+        [("customer_id", namespace_key(WEB, "webcustomerid"), "string")]
+        + [(c, absent.get(c, c), "string") for c in CUSTOMER_COLS],
+    )
+
+
 def conformed_customers(raw: Mapping[str, DataFrame]) -> DataFrame:
-    """Both stores' customers on the shared customer columns (no key yet)."""
-    return union_sources([music_customers(raw["chinook_raw_customer"]), goods_customers(raw["nw_raw_customers"])])
+    """All sources' customers on the shared customer columns (no key yet)."""
+    frames = [music_customers(raw["chinook_raw_customer"]), goods_customers(raw["nw_raw_customers"])]
+    if WEB_CUSTOMERS in raw:
+        frames.append(web_customers(raw[WEB_CUSTOMERS]))
+    return union_sources(frames)
 
 
 def dim_customer(raw: Mapping[str, DataFrame], check_lengths: bool = True) -> DataFrame:
@@ -138,7 +158,7 @@ def conformed_employees(raw: Mapping[str, DataFrame], with_source: bool = False)
             conform(
                 df,
                 [
-                    ("employee_id", namespace_key(code, "employeeid", df), "string"),
+                    ("employee_id", namespace_key(code, "employeeid"), "string"),
                     ("firstname", "firstname", "string"),
                     ("lastname", "lastname", "string"),
                     ("title", "title", "string"),
@@ -171,7 +191,7 @@ def conformed_products(raw: Mapping[str, DataFrame]) -> DataFrame:
     music = conform(
         tracks,
         [
-            ("product_id", namespace_key(MUSIC, "trackid", tracks), "string"),
+            ("product_id", namespace_key(MUSIC, "trackid"), "string"),
             ("productname", "name", "string"),
             ("genrekey", "genreid", "bigint"),
             ("genrename", "genrename", "string"),
@@ -183,7 +203,7 @@ def conformed_products(raw: Mapping[str, DataFrame]) -> DataFrame:
     goods = conform(
         products,
         [
-            ("product_id", namespace_key(GOODS, "productid", products), "string"),
+            ("product_id", namespace_key(GOODS, "productid"), "string"),
             ("productname", "productname", "string"),
             ("genrekey", None, "bigint"),
             ("genrename", None, "string"),
@@ -220,55 +240,81 @@ def order_detail_pairs(raw: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def _fact_measures(code: str, date_col: str, header_col: str | None = None) -> list:
-    extra = [F.col(header_col).cast("bigint").alias("header_id")] if header_col else []
-    return extra + [
-        date_key(F.col(date_col)).alias("datekey"),
-        F.col("customerkey").cast("bigint"),
-        F.col("employeekey").cast("bigint"),
-        F.col("productkey").cast("bigint"),
+def _to_load(
+    code: str, pairs: DataFrame, header: str, date: str, product: str, customer: str, employee: str, product_code: str | None = None
+) -> DataFrame:
+    """Line-header pairs of a source on the columns that the fact is loaded from."""
+    return pairs.select(
         F.lit(code).alias("sourcesystemkey"),
+        F.col(header).cast("bigint").alias("header_id"),
+        date_key(F.col(date)).alias("datekey"),
+        namespace_key(product_code or code, product).alias("product_id"),
+        namespace_key(code, customer).alias("customer_id"),
+        namespace_key(code, employee).alias("employee_id"),
         F.col("quantity").cast("int").alias("salesquantity"),
         F.col("unitprice").cast("decimal(18,4)").alias("unitprice"),
-        line_amount("quantity", "unitprice").alias("totalamount"),
-    ]
+    )
 
 
-def fact_sales_invoices(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame], keep_header: bool = False) -> DataFrame:
-    """Music fact rows: one per invoice line with an invoice.
+def invoice_lines_to_load(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Music lines with the natural ids of what they refer to.  The employee is
+    the support rep of the invoice's customer, found in the raw customer table."""
+    pairs = invoice_line_pairs(raw)
+    reps = raw["chinook_raw_customer"].select(F.col("customerid").alias("_served"), "supportrepid")
+    served = pairs.join(reps, pairs["customerid"] == reps["_served"], "left")
+    return _to_load(MUSIC, served, "invoiceid", "invoicedate", "trackid", "customerid", "supportrepid")
+
+
+def order_lines_to_load(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Goods lines with the natural ids of what they refer to."""
+    return _to_load(GOODS, order_detail_pairs(raw), "orderid", "orderdate", "productid", "customerid", "employeeid")
+
+
+def web_purchases_to_load(raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Web shop purchases of goods products, at the product's list price."""
+    prices = raw["nw_raw_products"].groupBy(F.col("productid").alias("_priced")).agg(F.max("unitprice").alias("unitprice"))
+    bought = raw[WEB_PURCHASES].withColumn("employeeid", F.lit(None).cast("bigint"))
+    priced = bought.join(prices, bought["productid"] == prices["_priced"], "left")
+    return _to_load(WEB, priced, "purchaseid", "purchasedat", "productid", "webcustomerid", "employeeid", product_code=GOODS)
+
+
+#: Dimension table, its natural id and its surrogate key.
+KEY_LOOKUPS = [
+    ("dimproduct", "product_id", "productkey"),
+    ("dimcustomer", "customer_id", "customerkey"),
+    ("dimemployee", "employee_id", "employeekey"),
+]
+
+
+def resolve_keys(lines: DataFrame, dims: Mapping[str, DataFrame], keep_header: bool = False) -> DataFrame:
+    """Fact rows (without the fact key) for lines with natural ids.
 
-    Product and customer keys come from the prefixed natural ids; the
-    employee is the invoice customer's support rep, found through the raw
-    customer table.  ``keep_header`` adds the invoice id as ``header_id``.
+    Ids carry their source's prefix, so all sources share one lookup for each
+    dimension.  ``keep_header`` adds the invoice or order id as ``header_id``.
     """
-    pairs = invoice_line_pairs(raw)
-    with_product = lookup_surrogate_key(
-        pairs, dims["dimproduct"], namespace_key(MUSIC, F.col("trackid")), "product_id", "productkey"
-    )
-    with_customer = lookup_surrogate_key(
-        with_product, dims["dimcustomer"], namespace_key(MUSIC, F.col("customerid")), "customer_id", "customerkey"
-    )
-    with_employee = lookup_via_bridge(
-        with_customer, raw["chinook_raw_customer"], "customerid", "customerid", "supportrepid",
-        dims["dimemployee"], MUSIC, "employee_id", "employeekey",
+    for dim, natural_id, key in KEY_LOOKUPS:
+        lines = lookup_surrogate_key(lines, dims[dim], F.col(natural_id), natural_id, key)
+    return lines.select(
+        *(["header_id"] if keep_header else []),
+        "datekey",
+        F.col("customerkey").cast("bigint"),
+        F.col("employeekey").cast("bigint"),
+        F.col("productkey").cast("bigint"),
+        "sourcesystemkey",
+        "salesquantity",
+        "unitprice",
+        line_amount("salesquantity", "unitprice").alias("totalamount"),
     )
-    return with_employee.select(*_fact_measures(MUSIC, "invoicedate", "invoiceid" if keep_header else None))
+
+
+def fact_sales_invoices(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame], keep_header: bool = False) -> DataFrame:
+    """Music fact rows: one per invoice line with an invoice."""
+    return resolve_keys(invoice_lines_to_load(raw), dims, keep_header)
 
 
 def fact_sales_orders(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame], keep_header: bool = False) -> DataFrame:
-    """Goods fact rows: one per order detail with an order; the employee is
-    the order's employee."""
-    pairs = order_detail_pairs(raw)
-    with_product = lookup_surrogate_key(
-        pairs, dims["dimproduct"], namespace_key(GOODS, F.col("productid")), "product_id", "productkey"
-    )
-    with_customer = lookup_surrogate_key(
-        with_product, dims["dimcustomer"], namespace_key(GOODS, F.col("customerid")), "customer_id", "customerkey"
-    )
-    with_employee = lookup_surrogate_key(
-        with_customer, dims["dimemployee"], namespace_key(GOODS, F.col("employeeid")), "employee_id", "employeekey"
-    )
-    return with_employee.select(*_fact_measures(GOODS, "orderdate", "orderid" if keep_header else None))
+    """Goods fact rows: one per order detail with an order."""
+    return resolve_keys(order_lines_to_load(raw), dims, keep_header)
 
 
 FACT_ORDER = ["sourcesystemkey", "datekey", "customerkey", "employeekey", "productkey",
@@ -276,16 +322,19 @@ FACT_ORDER = ["sourcesystemkey", "datekey", "customerkey", "employeekey", "produ
 
 
 def fact_rows(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Both stores' fact rows without the fact key.
+    """All sources' fact rows without the fact key.
 
     Reports that count or sum fact rows start here: numbering the rows
     needs a sort of the whole fact, which they do not need.
     """
-    return union_sources([fact_sales_invoices(raw, dims), fact_sales_orders(raw, dims)])
+    lines = [invoice_lines_to_load(raw), order_lines_to_load(raw)]
+    if WEB_PURCHASES in raw:
+        lines.append(web_purchases_to_load(raw))
+    return resolve_keys(union_sources(lines), dims)
 
 
 def fact_sales(raw: Mapping[str, DataFrame], dims: Mapping[str, DataFrame]) -> DataFrame:
-    """Both stores' fact rows under one key sequence, music rows first."""
+    """All sources' fact rows under one key sequence, ordered by source."""
     keyed = assign_surrogate_keys(fact_rows(raw, dims), "factsalekey", FACT_ORDER)
     return enforce_schema(keyed, FACTSALES_SCHEMA)
 
@@ -327,6 +376,7 @@ def build_star_schema(
     recovery from an interrupted run).
     """
     run = store.Run(spark, root)
+    systems = SOURCE_SYSTEMS + [WEB_SYSTEM] * (WEB_PURCHASES in raw)
 
     def write(name: str, df: DataFrame) -> None:
         run.write(name, df)
@@ -335,7 +385,7 @@ def build_star_schema(
 
     builders = [
         ("dimdate", lambda: dim_date(spark, *calendar)),
-        ("dimsource_system", lambda: dim_source_system(spark)),
+        ("dimsource_system", lambda: dim_source_system(spark, systems)),
         ("dimcustomer", lambda: dim_customer(raw)),
         ("dimemployee", lambda: dim_employee(raw)),
         ("dimproduct", lambda: dim_product(raw)),
@@ -355,3 +405,20 @@ def build_star_schema(
 def star_report(run: store.Run) -> DataFrame:
     """Rows written per star table in a run."""
     return run.report(STAR_TABLES)
+
+
+def source_summary(run: store.Run) -> DataFrame:
+    """Per source system of a built star: customers, fact rows, missing keys and revenue."""
+    source_of = F.substring_index("customer_id", "_", 1).alias("sourcesystemkey")
+    customers = run.read("dimcustomer").groupBy(source_of).agg(F.count(F.lit(1)).alias("customers"))
+    missing = ["datekey", "customerkey", "productkey"]
+    facts = run.read("factsales").groupBy("sourcesystemkey").agg(
+        F.count(F.lit(1)).alias("fact_rows"),
+        *[F.count_if(F.col(key).isNull()).alias(f"null_{key}") for key in missing],
+        F.sum("totalamount").cast("decimal(38,4)").alias("revenue"),
+    )
+    counts = ["customers", "fact_rows", *[f"null_{key}" for key in missing]]
+    per_source = run.read("dimsource_system").select("sourcesystemkey").join(customers, "sourcesystemkey", "left")
+    return per_source.join(facts, "sourcesystemkey", "left").select(
+        "sourcesystemkey", *[F.coalesce(c, F.lit(0)).alias(c) for c in counts], "revenue"
+    )

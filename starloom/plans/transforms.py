@@ -1,17 +1,19 @@
-"""Run a folder of Spark SQL transforms as one all-or-nothing unit.
-
-Each ``.sql`` file holds one query.  Files run in string order of their
-names (``10_a.sql`` before ``2_b.sql``); a file named ``<prefix>_<table>.sql``
-produces table ``<table>``, which later files can query by that name.  Every
-result is written into a new run of a versioned table store and the run is
-published only after all files succeed, so the first error leaves the
-previously published results untouched.
+"""Run a folder of Spark SQL files as one all-or-nothing unit.
+
+A file holds any number of statements, separated by semicolons, such as a
+``CREATE TABLE`` and the ``INSERT``s that fill it.  Files run in string order of
+their names (``10_a.sql`` before ``2_b.sql``), and each statement sees the
+results of all before it.  Tables are created in a database of the run's own,
+which lies in a new run of a versioned table store.  The run is published only
+after every statement has succeeded, so the first error leaves the previously
+published tables untouched.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.sources import fs, store
@@ -22,28 +24,38 @@ def transform_files(spark: SparkSession, sql_dir: str) -> list[str]:
     return sorted(name for name, is_dir in fs.list_dir(spark, sql_dir) if not is_dir and name.endswith(".sql"))
 
 
-def table_name_of(file_name: str) -> str:
-    """Table produced by a transform file: ``10_sales.sql`` produces ``sales``."""
-    stem = file_name[: -len(".sql")]
-    head, sep, rest = stem.partition("_")
-    return rest if sep and head.isdigit() and rest else stem
+def run_script(spark: SparkSession, text: str) -> None:
+    """Run all statements of ``text``; the last one may lack its semicolon.
+
+    Spark parses the whole script before it runs any of it, so a syntax error
+    runs nothing.
+    """
+    try:
+        spark.sql(f"BEGIN\n{text}\nEND")
+    except ParseException:
+        spark.sql(f"BEGIN\n{text}\n;\nEND")
 
 
-def run_sql_transforms(
-    spark: SparkSession, sql_dir: str, inputs: Mapping[str, DataFrame], target: str
-) -> store.Run:
-    """Register ``inputs`` as views, run every file, publish all results.
+def run_sql_transforms(spark: SparkSession, sql_dir: str, inputs: Mapping[str, DataFrame], target: str) -> store.Run:
+    """Register ``inputs`` as views, run every file, publish all tables created.
 
-    Each result is written, then read back and registered under its table
-    name, so later files read the stored result rather than recomputing it.
+    The run's database stays in the session's catalog.  While the files run it is
+    the session's current database.
     """
     for name, df in inputs.items():
         df.createOrReplaceTempView(name)
     run = store.Run(spark, target)
-    for file_name in transform_files(spark, sql_dir):
-        query = fs.read_text(spark, f"{sql_dir.rstrip('/')}/{file_name}")
-        table = table_name_of(file_name)
-        run.write(table, spark.sql(query))
-        run.read(table).createOrReplaceTempView(table)
+    database = "starloom_" + run.run_id.replace("-", "_").lower()
+    before = spark.catalog.currentDatabase()
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{run.path}'")
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        for file_name in transform_files(spark, sql_dir):
+            run_script(spark, fs.read_text(spark, f"{sql_dir.rstrip('/')}/{file_name}"))
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+    for table in spark.catalog.listTables(database):
+        if table.tableType == "MANAGED":
+            run.row_counts[table.name] = spark.table(f"{database}.{table.name}").count()
     run.publish()
     return run

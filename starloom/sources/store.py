@@ -212,3 +212,33 @@ def register_published_views(spark: SparkSession, root: str, names: Sequence[str
     for name in tables:
         read_published(spark, root, name, run_id).createOrReplaceTempView(name)
     return run_id
+
+
+def publish_views(run: Run, names: Sequence[str]) -> None:
+    """Point the catalog's views ``names`` at the tables of a published run.
+
+    Unlike :func:`register_published_views` these outlast the session, if the
+    catalog does.  A view of an earlier run is replaced in one step, so each name
+    can be queried at any time.
+    """
+    for name in names:
+        run.spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT * FROM parquet.`{run.table_path(name)}`")
+
+
+def describe_tables(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """The columns of the catalog's tables and views ``names``, with how many rows fill each."""
+    frames = []
+    for name in names:
+        table = spark.table(name)
+        columns = F.array(*[
+            F.struct(
+                F.lit(i).alias("position"), F.lit(column).alias("column_name"), F.lit(dtype).alias("data_type"),
+                F.count(column).alias("filled_rows"),
+            )
+            for i, (column, dtype) in enumerate(table.dtypes, 1)
+        ])
+        frames.append(table.agg(columns.alias("columns")).select(F.lit(name).alias("table_name"), F.inline("columns")))
+    described = frames[0]
+    for frame in frames[1:]:
+        described = described.unionByName(frame)
+    return described

@@ -48,7 +48,7 @@ def test_date_key_and_parts(spark):
 
 def test_namespace_key_whole_numbers_and_nulls(spark):
     df = spark.createDataFrame([(3.0, 3), (None, None)], "d double, i long")
-    rows = df.select(namespace_key("CHN", "d", df), namespace_key("CHN", "i", df)).collect()
+    rows = df.select(namespace_key("CHN", "d"), namespace_key("CHN", "i")).collect()
     assert [tuple(r) for r in rows] == [("CHN_3", "CHN_3"), (None, None)]
 
 

@@ -1,30 +1,13 @@
 import time
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import namespace_key
-from starloom.operators.joins import checked_broadcast
 from starloom.session import run_concurrently
 
 
-def _plan(df):
-    return df._jdf.queryExecution().executedPlan().toString()
-
-
-def test_checked_broadcast_respects_the_bound(spark):
-    big = spark.range(1000).withColumn("k", F.col("id"))
-    probe = spark.range(100000).withColumn("k", F.col("id") % 1000)
-    small = checked_broadcast(big, max_rows=5000)
-    unmarked = checked_broadcast(big, max_rows=10)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" in _plan(probe.join(small, "k"))
-        assert "BroadcastHashJoin" not in _plan(probe.join(unmarked, "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 def test_run_concurrently_keeps_order_and_waits_before_raising():
     finished = []
 
@@ -45,5 +28,11 @@ def test_run_concurrently_keeps_order_and_waits_before_raising():
 
 def test_namespace_key_of_large_whole_doubles(spark):
     df = spark.createDataFrame([(1e20,), (2.5,)], "d double")
-    got = [r[0] for r in df.select(namespace_key("CHN", "d", df)).collect()]
+    got = [r[0] for r in df.select(namespace_key("CHN", "d")).collect()]
     assert got == ["CHN_100000000000000000000", "CHN_2.5"]
+
+
+def test_double_ids_find_their_dimension_row(spark):
+    ids = spark.createDataFrame([(3.0, Decimal("3.00"), "3.0")], "d double, e decimal(10,2), s string")
+    got = ids.select(*[namespace_key("CHN", F.col(c)) for c in ids.columns]).first()
+    assert tuple(got) == ("CHN_3", "CHN_3", "CHN_3.0")

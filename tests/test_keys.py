@@ -62,17 +62,19 @@ def test_grouped_rank_matches_sql_rank(spark):
 
 
 def test_sorted_key_check(spark, scratch):
-    from starloom.operators.keys import check_primary_key, sorted_keys_unique
+    from starloom.operators.keys import check_primary_key, keys_proven_unique
 
     keyed = assign_surrogate_keys(spark.range(5000).withColumn("g", F.col("id") % 7), "k", ["g"])
     keyed.write.parquet(scratch + "/ok")
-    assert sorted_keys_unique(spark.read.parquet(scratch + "/ok"), "k")
+    assert keys_proven_unique(spark.read.parquet(scratch + "/ok"), "k")
     check_primary_key(spark.read.parquet(scratch + "/ok"), ["k"])
 
     dup = spark.createDataFrame([(1,), (2,), (2,), (3,)], "k long").coalesce(1)
-    assert not sorted_keys_unique(dup, "k")
+    assert not keys_proven_unique(dup, "k")
     with_null = spark.createDataFrame([(1,), (None,)], "k long").coalesce(1)
-    assert not sorted_keys_unique(with_null, "k")
+    assert not keys_proven_unique(with_null, "k")
     unsorted = spark.createDataFrame([(3,), (1,), (2,)], "k long").coalesce(1)
-    assert not sorted_keys_unique(unsorted, "k")
+    assert keys_proven_unique(unsorted, "k")
+    overlapping = spark.createDataFrame([(5,), (6,), (7,), (6,)], "k long").coalesce(1)
+    assert not keys_proven_unique(overlapping, "k")
     check_primary_key(unsorted, ["k"])

@@ -11,7 +11,8 @@ from starloom import jobs
 from starloom.functions.dates import parse_timestamp
 from starloom.operators.clean import enforce_schema
 from starloom.plans import incremental
-from starloom.plans.matching import match_across, match_keys
+from starloom.plans.raw import read_landed
+from starloom.session import work_root
 from starloom.sources import store
 
 
@@ -42,17 +43,6 @@ def test_large_decimals_keep_every_digit(spark):
     assert [row.id for row in enforce_schema(values, [("id", "bigint")]).collect()] == [9007199254740993, 2]
 
 
-def test_customers_without_postal_codes_do_not_match(spark):
-    # Made-up people; the first two share only a name.
-    people = spark.createDataFrame(
-        [(1, "Ann Lee", None, "1"), (2, "王芳", "10", "+1 555 123 4567"), (3, "李娜", "10", "+44 555 123 4567")],
-        "id long, name string, postal string, phone string",
-    )
-    none = F.lit(None).cast("string")
-    keys = match_keys(people, "id", none, F.col("name"), F.col("phone"), none, F.col("postal"))
-    assert {(row.left_id, row.right_id) for row in match_across(keys, keys).collect()} == {(2, 2), (3, 3)}
-
-
 def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
     source = os.path.join(data_dir, "sf0.001")
     for name in os.listdir(source):
@@ -70,5 +60,17 @@ def test_streams_read_tables_stored_as_folders(spark, data_dir, scratch):
 def test_a_refresh_publishes_the_star(spark, data_dir):
     published = jobs.refresh_warehouse(spark, os.path.join(data_dir, "sf0.001"))
     assert published.count() == 6
+
+
+def test_raw_tables_survive_a_failed_star_build(spark, data_dir):
+    odd = os.path.join(data_dir, "odd")
     with pytest.raises(PySparkException):  # an address there is over its declared length
-        jobs.refresh_warehouse(spark, os.path.join(data_dir, "odd")).collect()
+        jobs.refresh_warehouse(spark, odd).collect()
+    landed = read_landed(spark, work_root(spark, "warehouse", "raw"), "nw_raw_customers")
+    assert landed.count() == spark.read.parquet(f"{odd}/goods_customers.parquet").count()
+    too_long = jobs.values_over_declared_length(spark, odd).collect()
+    assert [(row.table_name, row.column_name, row.declared_length) for row in too_long] == [("dimcustomer", "address", 255)]
+
+
+def test_a_stopped_build_needs_no_cleanup(spark, data_dir):
+    assert jobs.rebuild_after_failed_run(spark, os.path.join(data_dir, "sf0.001")).count() == 6

@@ -3,10 +3,8 @@ from collections import defaultdict
 from decimal import Decimal
 
 import numpy as np
-from pyspark.sql import functions as F
 
 from starloom.plans.forecast import forecast_monthly_revenue
-from starloom.plans.matching import match_across, match_keys
 from starloom.plans.recommend import recommend_products
 from starloom.plans.segments import customer_segments
 
@@ -14,21 +12,23 @@ LINE_SCHEMA = ("sourcesystemkey string, header_id long, customer_id string, prod
                "sale_ts timestamp_ntz, totalamount decimal(29,4)")
 
 
-def test_forecast_matches_least_squares(spark):
+def test_forecast_on_months_held_out(spark):
+    # Made-up history: a steady rise with a little noise, and one sale dated years ahead.
     rows = []
-    for i in range(30):
-        y, m = divmod(2015 * 12 + i, 12)
-        rows.append(("CHN", y, m + 1, 100, 1000.0 + 25.0 * i + (7.0 if i % 3 else -3.0)))
-    rows.append(("CHN", 2031, 5, 1, 5.0))  # a sparse stray month, left out of the history
+    for i in range(36):
+        year, month = divmod(2015 * 12 + i, 12)
+        rows.append(("CHN", year, month + 1, 100, 1000.0 + 25.0 * i + (7.0 if i % 3 else -3.0)))
+    rows += [("CHN", 1996, 5, 1, 5.0), ("CHN", 2031, 5, 1, 5.0)]
     monthly = spark.createDataFrame(rows, "sourcesystemkey string, year int, month int, lines long, revenue double")
-    got = forecast_monthly_revenue(monthly, horizon=2, history=24).orderBy("year", "month").collect()
-    t = np.array([2015 * 12 + i for i in range(6, 30)], dtype=float)
-    y = np.array([r[4] for r in rows[6:30]])
-    slope, intercept = np.polyfit(t, y, 1)
-    assert [(r.year, r.month) for r in got] == [(2017, 7), (2017, 8)]
-    for r, h in zip(got, (1, 2)):
-        assert abs(r.forecast_revenue - (intercept + slope * (t[-1] + h))) < 1e-6
-    assert got[0].history_months == 24
+    got = forecast_monthly_revenue(monthly, "2017-06", horizon=6).orderBy("year", "month").collect()
+    held_out = rows[30:36]
+    assert [(r.year, r.month) for r in got] == [(y, m) for _, y, m, _, _ in held_out]
+    assert max(abs(r.forecast_revenue - actual[4]) / actual[4] for r, actual in zip(got, held_out)) < 0.1
+
+    known = [r for r in rows if (r[1], r[2]) <= (2017, 6)]
+    t = np.array([(y - 2017) * 12 + m - 6 for _, y, m, _, _ in known], dtype=float)
+    slope, level = np.polyfit(t, [r[4] for r in known], 1, w=np.sqrt([r[3] for r in known]))
+    assert abs(got[0].forecast_revenue - (level + slope)) < 1e-6
 
 
 def test_segments_assign_nearest_centre(spark):
@@ -82,22 +82,3 @@ def test_recommendations_match_brute_force(spark):
         for rank, (p, s) in enumerate(best, 1):
             expected[(f"NWD_{c}", f"NWD_{p}")] = (rank, s)
     assert got == expected
-
-
-def test_matching_rules(spark):
-    # Made-up customers of two stores.
-    left = spark.createDataFrame(
-        [("CHN_1", "Ëlan Trading", "Ann Lee", "+1 (555) 123-4567", "1 Main St", "10001"),
-         ("CHN_2", None, "Bo Li", "555", "2 High Rd", "20002")],
-        "id string, company string, person string, phone string, address string, postal string")
-    right = spark.createDataFrame(
-        [("NWD_A", "elan trading", "Someone Else", "1.555.123.4567", "9 Other", "99999"),
-         ("NWD_B", "Other Co", "bo li", "000", "2 high rd.", "20002")],
-        "id string, company string, person string, phone string, address string, postal string")
-
-    def keys(df):
-        return match_keys(df, "id", F.col("company"), F.col("person"), F.col("phone"), F.col("address"), F.col("postal"))
-
-    got = {(r.left_id, r.right_id): (r.score, list(r.rules)) for r in match_across(keys(left), keys(right)).collect()}
-    assert got == {("CHN_1", "NWD_A"): (2, ["company_key", "phone_key"]),
-                   ("CHN_2", "NWD_B"): (2, ["address_key", "person_key"])}

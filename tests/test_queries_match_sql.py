@@ -19,7 +19,7 @@ from pyspark.errors import PySparkException
 import starloom
 from starloom import jobs
 
-SQL_FILES = {p.stem: p for p in Path(os.path.dirname(starloom.__file__)).rglob("*.sql") if p.parent.name != "transforms"}
+SQL_FILES = {p.stem: p for p in Path(os.path.dirname(starloom.__file__)).rglob("*.sql") if "transforms" not in p.parts}
 
 # Publishes customer text under its declared lengths; the
 # odd tables hold an address longer than 255 characters, so it must fail.

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from starloom.plans.transforms import run_sql_transforms, table_name_of, transform_files
+from starloom.plans.transforms import run_sql_transforms, transform_files
 from starloom.sources import store
 
 
@@ -10,25 +10,28 @@ def test_files_run_in_string_order(spark, scratch):
     sql_dir = os.path.join(scratch, "sql")
     os.makedirs(sql_dir)
     with open(os.path.join(sql_dir, "2_b.sql"), "w") as fh:
-        fh.write("SELECT n * 10 AS m FROM a")
+        fh.write("CREATE TABLE b AS SELECT n * 10 AS m FROM a")
     with open(os.path.join(sql_dir, "10_a.sql"), "w") as fh:
-        fh.write("SELECT id AS n FROM src")
+        fh.write("""-- not the end; a comment
+            DROP TABLE IF EXISTS a; CREATE TABLE a (n BIGINT, mark STRING);
+            INSERT INTO a SELECT id, ';' FROM src WHERE id < 2;
+            INSERT INTO a SELECT id, 'late' FROM src WHERE id >= 2; -- the end""")
     with open(os.path.join(sql_dir, "notes.txt"), "w") as fh:
         fh.write("not sql")
     assert transform_files(spark, sql_dir) == ["10_a.sql", "2_b.sql"]
-    assert table_name_of("10_a.sql") == "a"
     run = run_sql_transforms(spark, sql_dir, {"src": spark.range(3)}, scratch + "/out")
     assert sorted(r.m for r in run.read("b").collect()) == [0, 10, 20]
+    assert run.row_counts == {"a": 3, "b": 3} and spark.catalog.currentDatabase() == "default"
 
 
 def test_failed_file_publishes_nothing(spark, scratch):
     sql_dir = os.path.join(scratch, "sql")
     os.makedirs(sql_dir)
     with open(os.path.join(sql_dir, "1_a.sql"), "w") as fh:
-        fh.write("SELECT id FROM src")
+        fh.write("CREATE TABLE a AS SELECT id FROM src")
     first = run_sql_transforms(spark, sql_dir, {"src": spark.range(2)}, scratch + "/out")
     with open(os.path.join(sql_dir, "2_b.sql"), "w") as fh:
-        fh.write("SELECT no_such_column FROM a")
+        fh.write("CREATE TABLE b AS SELECT id FROM a; INSERT INTO b SELECT no_such_column FROM a")
     with pytest.raises(Exception):
         run_sql_transforms(spark, sql_dir, {"src": spark.range(5)}, scratch + "/out")
     assert store.current_run(spark, scratch + "/out") == first.run_id
