@@ -125,7 +125,7 @@ def fit_chain(
         learner = LogisticRegression(
             featuresCol=_INPUT, labelCol=category, rawPredictionCol="_raw", probabilityCol="_probability",
             predictionCol="_label", regParam=0.0005, maxIter=25, standardization=False,
-        )
+        )
         models[category] = learner.fit(_with_input(rows, before))
         if category != categories[-1]:
             held_out = [
@@ -134,7 +134,7 @@ def fit_chain(
                     rows.where(F.col(_FOLD) == fold), before, _probability(category),
                 )
                 for fold in range(folds)
-            ]
+            ]
             rows = held_out[0]
             for part in held_out[1:]:
                 rows = rows.unionByName(part)

@@ -153,7 +153,7 @@ def _read_record(data: bytes, at: int, offset: int) -> tuple[list[Entry], int]:
     entry = Entry(
         offset, stop + 4 - at, None, name("warc-record-id"), kind, headers.get("warc-target-uri"),
         name("warc-refers-to"), digest, size, payload,
-    )
+    )
     return [entry], stop + 4
 
 
