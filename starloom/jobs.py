@@ -506,16 +506,12 @@ def unparseable_dates(spark: SparkSession, folder: str) -> DataFrame:
     def t(name: str) -> DataFrame:
         return _table(spark, folder, name)
 
-    return quality.unparseable_dates([
-        ("music_invoice", t("music_invoice"), "InvoiceDate"),
-        ("music_employee", t("music_employee"), "BirthDate"),
-        ("music_employee", t("music_employee"), "HireDate"),
-        ("goods_orders", t("goods_orders"), "OrderDate"),
-        ("goods_orders", t("goods_orders"), "RequiredDate"),
-        ("goods_orders", t("goods_orders"), "ShippedDate"),
-        ("goods_employees", t("goods_employees"), "BirthDate"),
-        ("goods_employees", t("goods_employees"), "HireDate"),
-    ])
+    return quality.unparseable_dates({
+        "music_invoice": (t("music_invoice"), ["InvoiceDate"]),
+        "music_employee": (t("music_employee"), ["BirthDate", "HireDate"]),
+        "goods_orders": (t("goods_orders"), ["OrderDate", "RequiredDate", "ShippedDate"]),
+        "goods_employees": (t("goods_employees"), ["BirthDate", "HireDate"]),
+    })
 
 
 def values_over_declared_length(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import grouped_positions, ntile_scores
-from starloom.session import stage
 
 
 def _known(lines: DataFrame) -> DataFrame:
@@ -117,14 +116,13 @@ def rfm_segments(lines: DataFrame, buckets: int = 5) -> DataFrame:
         F.col("purchases").alias("frequency"),
         F.col("revenue").alias("monetary"),
     )
-    scored = stage(base, "rfm-base")
+    scored = base
     for measure, score, direction in (
         ("recency_days", "r_score", F.col("recency_days").desc()),
         ("frequency", "f_score", F.col("frequency").asc()),
         ("monetary", "m_score", F.col("monetary").asc()),
     ):
-        positioned = grouped_positions(scored, ["sourcesystemkey"], [direction, "customer_id"], "_pos",
-                                       stage_input=False)
+        positioned = grouped_positions(scored, ["sourcesystemkey"], [direction, "customer_id"], "_pos")
         scored = positioned.select(
             *[positioned[c] for c in scored.columns],
             ntile_scores(F.col("_pos"), F.col("group_size"), buckets).alias(score),

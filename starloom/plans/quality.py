@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from starloom.functions.dates import parse_timestamp
 from starloom.functions.keys import line_amount, namespace_key
 from starloom.operators.clean import parse_schema
+from starloom.session import stage
 
 CALENDAR_FIRST_KEY = 20000101
 CALENDAR_LAST_KEY = 20301231
@@ -81,20 +82,22 @@ def duplicate_natural_ids(rows: DataFrame, id_col: str) -> DataFrame:
     )
 
 
-def unparseable_dates(columns: Sequence[tuple[str, DataFrame, str]], formats: Sequence[str] = ()) -> DataFrame:
+def unparseable_dates(
+    tables: Mapping[str, tuple[DataFrame, Sequence[str]]], formats: Sequence[str] = ()
+) -> DataFrame:
     """Distinct non-NULL date texts that do not parse, with their row counts.
 
-    ``columns`` holds ``(table name, table, column name)``.
+    ``tables`` maps a table's name to its rows and its date columns, which are
+    all checked in one scan.
     """
     frames = []
-    for table, df, col in columns:
-        text = F.col(col)
-        bad = df.where(text.isNotNull() & parse_timestamp(text, formats).isNull())
-        frames.append(
-            bad.groupBy(F.col(col).alias("raw_value"))
-            .agg(F.count(F.lit(1)).alias("row_count"))
-            .select(F.lit(table).alias("table_name"), F.lit(col).alias("column_name"), "raw_value", "row_count")
+    for table, (rows, columns) in tables.items():
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value")) for c in columns])
+        bad = rows.select(F.inline(cells)).where(
+            F.col("raw_value").isNotNull() & parse_timestamp("raw_value", formats).isNull()
         )
+        counted = bad.groupBy("column_name", "raw_value").agg(F.count(F.lit(1)).alias("row_count"))
+        frames.append(counted.select(F.lit(table).alias("table_name"), "column_name", "raw_value", "row_count"))
     return _union(frames)
 
 
@@ -170,17 +173,24 @@ def split_invalid_lines(lines: DataFrame, headers: DataFrame, key: str,
         .when(q <= 0, "nonpositive_quantity")
         .when(p.isNull(), "null_price")
     )
-    tagged = flagged.select(*[lines[c] for c in lines.columns], reason.alias("reason"))
+    # Both outputs are read, so the join and the checks run once.
+    tagged = stage(flagged.select(*[lines[c] for c in lines.columns], reason.alias("reason")), "checked-lines")
     clean = tagged.where(F.col("reason").isNull()).drop("reason")
     quarantine = tagged.where(F.col("reason").isNotNull())
     return clean, quarantine
 
 
 def _cell_text(field: T.StructField):
-    """A text form of a value that is equal exactly when the values are."""
+    """A short text form of a value that is equal exactly when the values are.
+
+    A SHA-256 digest of 64 characters stands for each text that is at least as
+    long, so the two cannot be confused.
+    """
     c = F.col(field.name)
     if isinstance(field.dataType, T.BinaryType):
-        return F.hex(c)
+        return F.when(F.octet_length(c) < 32, F.hex(c)).otherwise(F.sha2(c, 256))
+    if isinstance(field.dataType, T.StringType):
+        return F.when(F.octet_length(c) < 64, c).otherwise(F.sha2(c, 256))
     if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
         # 0.0 and -0.0 are one value.
         return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")

@@ -8,7 +8,7 @@ range, two source rows), so they are broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import line_amount
@@ -82,21 +82,18 @@ def _growth(current, previous):
     )
 
 
+def _previous_revenue(period: str) -> Column:
+    """Revenue of the row before, if its ``period`` is the one just before; else NULL."""
+    by_period = Window.partitionBy("sourcesystemkey").orderBy(period)
+    adjacent = F.lag(period).over(by_period) == F.col(period) - 1
+    return F.when(adjacent, F.lag("revenue").over(by_period)).cast("decimal(38,4)")
+
+
 def month_over_month_growth(monthly: DataFrame) -> DataFrame:
     """Revenue change against the immediately preceding calendar month."""
-    cur = monthly.select(
-        "sourcesystemkey", "year", "month", "revenue",
-        _month_index(F.col("year"), F.col("month")).alias("_m"),
-    )
-    prev = monthly.select(
-        F.col("sourcesystemkey").alias("_src"),
-        (_month_index(F.col("year"), F.col("month")) + 1).alias("_pm"),
-        F.col("revenue").alias("previous_revenue"),
-    )
-    joined = cur.join(prev, (cur["sourcesystemkey"] == prev["_src"]) & (cur["_m"] == prev["_pm"]), "left")
-    return joined.select(
-        "sourcesystemkey", "year", "month", "revenue",
-        F.col("previous_revenue").cast("decimal(38,4)"),
+    numbered = monthly.withColumn("_m", _month_index(F.col("year"), F.col("month")))
+    return numbered.withColumn("previous_revenue", _previous_revenue("_m")).select(
+        "sourcesystemkey", "year", "month", "revenue", "previous_revenue",
         _growth(F.col("revenue"), F.col("previous_revenue")).alias("growth"),
     )
 
@@ -106,15 +103,8 @@ def year_over_year_growth(monthly: DataFrame) -> DataFrame:
     yearly = monthly.groupBy("sourcesystemkey", "year").agg(
         F.sum("revenue").cast("decimal(38,4)").alias("revenue")
     )
-    prev = yearly.select(
-        F.col("sourcesystemkey").alias("_src"),
-        (F.col("year") + 1).alias("_py"),
-        F.col("revenue").alias("previous_revenue"),
-    )
-    joined = yearly.join(prev, (yearly["sourcesystemkey"] == prev["_src"]) & (yearly["year"] == prev["_py"]), "left")
-    return joined.select(
-        "sourcesystemkey", "year", "revenue",
-        F.col("previous_revenue").cast("decimal(38,4)"),
+    return yearly.withColumn("previous_revenue", _previous_revenue("year")).select(
+        "sourcesystemkey", "year", "revenue", "previous_revenue",
         _growth(F.col("revenue"), F.col("previous_revenue")).alias("growth"),
     )
 

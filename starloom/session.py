@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder, setting one only if unset.
 
-    The fallback is a folder under ``spark.sql.warehouse.dir``, which on a
-    cluster is shared storage as well.
+    The fallback is a folder under ``spark.sql.warehouse.dir``.  By default that
+    is a folder of one machine, so on a cluster a missing setting is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -26,6 +26,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_checkpoints"
     sc.setCheckpointDir(configured)
@@ -41,16 +43,6 @@ def work_root(spark: SparkSession, *parts: str) -> str:
     return path
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared checkpoint folder.
-
-    Used where a plan must be evaluated exactly once (for example a sampled
-    range partitioning whose bounds could differ between evaluations).
-    """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def new_run_id() -> str:
     """A run id that sorts by start time and is unique across writers."""
     now = _dt.datetime.now(_dt.timezone.utc)

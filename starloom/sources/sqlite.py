@@ -52,32 +52,39 @@ def sqlite_schema(path: str, table: str) -> str:
     return ", ".join(f"`{c[1]}` {_spark_type(c[2])}" for c in cols)
 
 
-def _has_rowid(con: sqlite3.Connection, table: str) -> bool:
+def _rowid_name(con: sqlite3.Connection, table: str) -> str | None:
+    """A name of the table's row number that none of its own columns hides; None if it has none."""
+    columns = {row[1].lower() for row in con.execute(f"PRAGMA table_info({_quote(table)})")}
+    name = next((name for name in ("rowid", "_rowid_", "oid") if name not in columns), None)
+    if name is None:
+        return None
     try:
-        con.execute(f"SELECT rowid FROM {_quote(table)} LIMIT 1").fetchall()
-        return True
+        con.execute(f"SELECT {name} FROM {_quote(table)} LIMIT 1").fetchall()
+        return name
     except sqlite3.OperationalError:
-        return False
+        return None
 
 
 class _RowidRange(InputPartition):
-    """A half-open rowid range ``[lo, hi)``; ``None`` reads the whole table."""
+    """A half-open range ``[lo, hi)`` of the row number ``name``; ``None`` reads the whole table."""
 
-    def __init__(self, lo: int | None, hi: int | None):
+    def __init__(self, lo: int | None, hi: int | None, name: str = "rowid"):
         super().__init__((lo, hi))
+        self.name = name
         self.lo = lo
         self.hi = hi
 
 
 def _plan_ranges(path: str, table: str, wanted: int) -> list[_RowidRange]:
     with _connect(path) as con:
-        if not _has_rowid(con, table):
+        name = _rowid_name(con, table)
+        if name is None:
             return [_RowidRange(None, None)]
-        lo, hi = con.execute(f"SELECT min(rowid), max(rowid) FROM {_quote(table)}").fetchone()
+        lo, hi = con.execute(f"SELECT min({name}), max({name}) FROM {_quote(table)}").fetchone()
     if lo is None:
         return [_RowidRange(0, 1)]
     step = max(-(-(hi - lo + 1) // wanted), 1)
-    return [_RowidRange(s, min(s + step, hi + 1)) for s in range(lo, hi + 1, step)]
+    return [_RowidRange(s, min(s + step, hi + 1), name) for s in range(lo, hi + 1, step)]
 
 
 class SqliteReader(DataSourceReader):
@@ -102,7 +109,7 @@ class SqliteReader(DataSourceReader):
         sql = f"SELECT * FROM {_quote(self.table)}"
         params: tuple = ()
         if partition.lo is not None:
-            sql += " WHERE rowid >= ? AND rowid < ?"
+            sql += f" WHERE {partition.name} >= ? AND {partition.name} < ?"
             params = (partition.lo, partition.hi)
         with _connect(self.path) as con:
             cur = con.execute(sql, params)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_timestamp
 from starloom.functions.keys import line_amount
+from starloom.session import stage
 from starloom.streaming.sources import run_to_completion
 
 
@@ -28,7 +29,8 @@ def invoice_totals(lines: DataFrame) -> DataFrame:
 
 def daily_revenue_stream(invoices_stream: DataFrame, lines: DataFrame) -> DataFrame:
     """Running (day, invoices, revenue) over invoices that have lines."""
-    totals = invoice_totals(lines)
+    # Stored once, so that no batch sums up the lines again.
+    totals = stage(invoice_totals(lines), "invoice-totals")
     dated = invoices_stream.select(
         "InvoiceId", F.to_date(parse_timestamp("InvoiceDate")).alias("day")
     ).where(F.col("day").isNotNull())

@@ -51,34 +51,73 @@ def test_segments_assign_nearest_centre(spark):
         assert relabel[nearest] == r.segment
 
 
+def _purchases(customers=150, groups=5, goods=12, seed=3):
+    """Made-up sales: (customer, order, product); each customer mostly buys from the goods of one group."""
+    random = np.random.default_rng(seed)
+    rows, order = [], 0
+    for c in range(customers):
+        for _ in range(4):
+            order += 1
+            for _ in range(3):
+                group = c % groups if random.random() < 0.85 else random.integers(groups)
+                rows.append((f"c{c}", order, f"p{group}_{int(goods * random.random() ** 2)}"))
+            if random.random() < 0.5:
+                rows.append((f"c{c}", order, "bag"))
+    return rows
+
+
+def _as_lines(spark, purchases):
+    rows = [("NWD", o, c, p, None, Decimal("1")) for c, o, p in purchases]
+    return spark.createDataFrame(rows, LINE_SCHEMA)
+
+
 def test_recommendations_match_brute_force(spark):
-    # Made-up baskets: customer, order, product.
-    baskets = [("a", 1, "p1"), ("a", 1, "p2"), ("b", 2, "p1"), ("b", 2, "p2"), ("b", 2, "p3"),
-               ("c", 3, "p2"), ("c", 3, "p3"), ("d", 4, "p1"), ("d", 5, "p3"), ("d", 5, "p1"), ("e", 6, "p4")]
-    rows = [("NWD", o, f"NWD_{c}", f"NWD_{p}", None, Decimal("1")) for c, o, p in baskets]
-    got = {(r.customer_id, r.product_id): (r.rank, r.score)
-           for r in recommend_products(spark.createDataFrame(rows, LINE_SCHEMA), k=2).collect()}
-    orders = defaultdict(set)
-    bought = defaultdict(set)
-    for c, o, p in baskets:
-        orders[o].add(p)
-        bought[c].add(p)
-    pair = defaultdict(int)
-    for ps in orders.values():
-        for x in ps:
-            for y in ps:
-                if x < y:
-                    pair[(x, y)] += 1
-    related = {k: v for k, v in pair.items() if v >= 2}
-    expected = {}
-    for c, ps in bought.items():
-        score = defaultdict(int)
-        for (x, y), v in related.items():
-            if x in ps and y not in ps:
-                score[y] += v
-            if y in ps and x not in ps:
-                score[x] += v
-        best = sorted(score.items(), key=lambda kv: (-kv[1], kv[0]))[:2]
-        for rank, (p, s) in enumerate(best, 1):
-            expected[(f"NWD_{c}", f"NWD_{p}")] = (rank, s)
-    assert got == expected
+    purchases = _purchases(customers=40) + [("late", 9001, "only one"), (None, 9002, "bag"), ("c1", 9003, None)]
+    got = defaultdict(list)
+    for r in recommend_products(_as_lines(spark, purchases), k=5).orderBy("customer_id", "rank").collect():
+        got[r.customer_id].append((r.product_id, r.score))
+
+    orders, bought, holding = defaultdict(set), defaultdict(set), defaultdict(set)
+    for c, o, p in purchases:
+        if p is not None:
+            orders[o].add(p)
+            holding[p].add(o)
+            if c is not None:
+                bought[c].add(p)
+    similar = defaultdict(dict)
+    for a in holding:
+        for b in holding:
+            both, chance = len(holding[a] & holding[b]), len(holding[a]) * len(holding[b]) / len(orders)
+            if a != b and both >= 2 and both > chance and (both - chance) ** 2 >= 10.83 * chance:
+                similar[a][b] = both / (len(holding[a]) * len(holding[b])) ** 0.5
+    assert similar
+    buyers = {p: sum(p in owned for owned in bought.values()) for p in holding}
+    popular = sorted((p for p in buyers if buyers[p]), key=lambda p: (-buyers[p], p))[:10]
+    for c, owned in bought.items():
+        score = defaultdict(float, dict.fromkeys(popular, 0.0))
+        for p in owned:
+            for other, value in similar[p].items():
+                score[other] += value
+        place = lambda p: (-round(score[p], 9), -(buyers[p] if p in popular else 0), p)
+        expected = sorted((p for p in score if p not in owned), key=place)[:5]
+        assert [p for p, _ in got[c]] == expected
+        assert np.allclose([s for _, s in got[c]], [score[p] for p in expected])
+
+
+def test_recommendations_beat_best_sellers_on_held_out_purchases(spark):
+    purchases = _purchases()
+    last_order = {c: o for c, o, _ in purchases}
+    known = [row for row in purchases if row[1] != last_order[row[0]]]
+    owned = defaultdict(set)
+    for c, _, p in known:
+        owned[c].add(p)
+    held_out = {(c, p) for c, o, p in purchases if o == last_order[c] and p not in owned[c]}
+
+    recommended = {(r.customer_id, r.product_id) for r in recommend_products(_as_lines(spark, known), k=5).collect()}
+    buyers = defaultdict(int)
+    for goods in owned.values():
+        for p in goods:
+            buyers[p] += 1
+    best = sorted(buyers, key=lambda p: (-buyers[p], p))
+    sellers = {(c, p) for c in owned for p in [p for p in best if p not in owned[c]][:5]}
+    assert len(held_out & recommended) > 1.5 * len(held_out & sellers)

@@ -94,3 +94,18 @@ def test_landed_names_and_sqlite_sequence_skipped(spark, scratch):
     assert source.table_names() == ["Invoice"]
     report = dict(land_tables(source, "cnk", scratch + "/raw", template="{prefix}_{table}"))
     assert report == {"cnk_invoice": 2}
+
+
+def test_sqlite_tables_with_a_column_named_like_the_row_number(spark, scratch):
+    path = scratch + "/names.sqlite"
+    con = sqlite3.connect(path)
+    con.execute("CREATE TABLE some (RowId TEXT, v INTEGER)")
+    con.execute("CREATE TABLE every (rowid TEXT, _rowid_ TEXT, oid TEXT)")
+    con.executemany("INSERT INTO some VALUES (?, ?)", [("same", i) for i in range(50)])
+    con.executemany("INSERT INTO every VALUES (?, ?, ?)", [("a", "b", "c")] * 3)
+    con.commit()
+    con.close()
+    src = SqliteSource(spark, path, partitions=4)
+    assert sorted(r.v for r in src.read("some").collect()) == list(range(50))
+    assert src.read("some").rdd.getNumPartitions() == 4
+    assert src.read("every").count() == 3
