@@ -1,11 +1,12 @@
 import time
 from decimal import Decimal
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.functions import namespace_key
-from starloom.session import run_concurrently
+from starloom.session import checkpoint_dir, run_concurrently
 
 
 def test_run_concurrently_keeps_order_and_waits_before_raising():
@@ -36,3 +37,10 @@ def test_double_ids_find_their_dimension_row(spark):
     ids = spark.createDataFrame([(3.0, Decimal("3.00"), "3.0")], "d double, e decimal(10,2), s string")
     got = ids.select(*[namespace_key("CHN", F.col(c)) for c in ids.columns]).first()
     assert tuple(got) == ("CHN_3", "CHN_3", "CHN_3.0")
+
+
+def test_a_cluster_without_a_shared_folder_is_an_error():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://cluster:7077")
+    session = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        checkpoint_dir(session)
