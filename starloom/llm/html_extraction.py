@@ -8,13 +8,16 @@ Content lines select the regions they are in, so that a short paragraph or a
 heading stays with the article around it.
 
 Elements that hold clutter by their meaning (menus, forms, adverts, reader
-comments and so on) end a region and are never part of one.
+comments and so on) are never part of a region.  With text of their own they
+end one, unless they stand between blocks of one article or container.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,11 +29,10 @@ _INLINE = set(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span"
     " strike strong sub sup time tt u var wbr img br".split()
 )
-#: Elements that never hold an article's text.
-_CLUTTER = set(
-    "head title script style noscript template iframe object svg canvas audio video nav header footer aside form button"
-    " select option textarea input dialog menu".split()
-)
+#: Elements without text to read.
+_SILENT = set("head title script style noscript template iframe object svg canvas audio video button select option textarea".split())
+#: Elements whose text is never an article's.
+_CLUTTER = set("nav header footer aside form dialog menu".split())
 #: Words in a class, id or role that mark clutter.
 _CLUTTER_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|nav|navigation|navbar|menu|breadcrumbs?|header"
@@ -39,48 +41,69 @@ _CLUTTER_NAMES = re.compile(
     re.IGNORECASE,
 )
 _CONTENT = {"article", "main"}
+_BLOCKS = frozenset("article main section div td li blockquote body".split())
 _SPACES = re.compile(r"\s+")
+#: Characters a tag from which a line is running text, however long other lines are.
+_RUNNING_TEXT = 30
+
+
+class _Line(NamedTuple):
+    """A block of text; elements are named by their number, 0 is none."""
+
+    text: str
+    ratio: float  # characters outside of links for each tag
+    plain: int  # characters outside of links
+    container: int
+    content: int  # the innermost article or main element
+    clutter: int  # the innermost element of clutter
 
 
 class _Lines(HTMLParser):
-    """Collects the page's lines: text, tags, linked characters and region."""
+    """Collects the page's lines, those in clutter too."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool]] = []
-        self.clutter = self.content = self.links = 0
+        self.open: list[tuple[str, bool, bool]] = []
+        self.elements = self.silent = self.links = self.tags = self.linked = 0
+        self.containers, self.content, self.clutter = [0], [0], [0]
         self.parts: list[str] = []
-        self.tags = self.linked = self.region = 0
-        self.lines: list[tuple[str, int, int, int, bool]] = []
+        self.lines: list[_Line] = []
 
     def handle_starttag(self, tag, attrs):
         if tag not in _INLINE:
             self.end_line()
-        self.tags += 1
+        self.tags += not self.silent
         if tag == "br":
             self.parts.append(" ")
         if tag in _VOID:
             return
         if tag == "p":  # a paragraph ends where the next begins
             self._close("p", until=_BLOCKS)
-        hides = tag in _CLUTTER or self._is_marked(attrs)
-        if tag == "header" and self.content and not self._is_marked(attrs):
-            hides = False  # an article's own header holds its title
-        self.open.append((tag, hides))
-        self._count(tag, hides, 1)
+        hides = self._hides(tag, attrs)
+        silent = tag in _SILENT or (hides and tag in _INLINE)
+        self.open.append((tag, silent, hides))
+        self.elements += 1
+        self.silent += silent
+        self.links += tag == "a"
+        for stack in self._stacks(tag, hides):
+            stack.append(self.elements)
 
     def handle_endtag(self, tag):
         if tag not in _INLINE:
             self.end_line()
-        self.tags += 1
+        self.tags += not self.silent
         self._close(tag)
 
     def handle_data(self, data):
-        if not self.clutter:
+        if not self.silent:
             self.parts.append(data)
             if self.links:
                 self.linked += len(data)
 
+    def _hides(self, tag, attrs) -> bool:
+        # An article's own header holds its title.
+        return self._is_marked(attrs) or (tag in _CLUTTER and not (tag == "header" and self.content[-1]))
+
     @staticmethod
     def _is_marked(attrs) -> bool:
         named = {name: value or "" for name, value in attrs}
@@ -91,33 +114,50 @@ class _Lines(HTMLParser):
             or any(_CLUTTER_NAMES.search(named.get(name, "")) for name in ("class", "id", "role"))
         )
 
+    def _stacks(self, tag, hides):
+        return [
+            stack
+            for stack, holds in ((self.containers, tag in _BLOCKS), (self.content, tag in _CONTENT), (self.clutter, hides))
+            if holds
+        ]
+
     def _close(self, tag, until=frozenset()):
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                for name, hides in reversed(self.open[at:]):
-                    self._count(name, hides, -1)
+                for name, silent, hides in reversed(self.open[at:]):
+                    self.silent -= silent
+                    self.links -= name == "a"
+                    for stack in self._stacks(name, hides):
+                        stack.pop()
                 del self.open[at:]
                 return
             if self.open[at][0] in until:
                 return
 
-    def _count(self, tag, hides, step):
-        self.clutter += step * hides
-        self.content += step * (tag in _CONTENT)
-        self.links += step * (tag == "a")
-        if hides or tag in _CONTENT:
-            self.region += 1
-
     def end_line(self):
         text = _SPACES.sub(" ", "".join(self.parts)).strip()
         if text:
-            self.lines.append((text, self.tags, self.linked, self.region, self.content > 0))
+            plain = max(0, len(text) - self.linked)
+            places = self.containers[-1], self.content[-1], self.clutter[-1]
+            self.lines.append(_Line(text, plain / max(1, self.tags), plain, *places))
             self.tags = 0
         self.parts.clear()
         self.linked = 0
 
 
-_BLOCKS = frozenset("article main section div td li blockquote body".split())
+def _in_regions(lines: list[_Line]) -> list[tuple[int, _Line]]:
+    """The lines outside of clutter, each with its region.
+
+    An article is one region.  Elsewhere clutter and articles part regions, but
+    never lines of the same container.
+    """
+    found, parts, of_container = [], 0, {}
+    for line in lines:
+        if line.clutter or line.content:
+            parts -= 1
+        if not line.clutter:
+            found.append((line.content or of_container.setdefault(line.container, parts), line))
+    return found
 
 
 def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -139,16 +179,21 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    declared = any(inside for *_, inside in parser.lines)
-    lines = [line for line in parser.lines if line[4] or not declared]
-    if not lines:
+    found = _in_regions(parser.lines)
+    declared = any(line.content for _, line in found)
+    found = [(region, line) for region, line in found if line.content or not declared]
+    sizes = Counter()
+    for region, line in found:
+        sizes[region] += line.plain
+    if not any(sizes.values()):
         return ""
-    ratios = np.array([max(0, len(text) - linked) / max(1, tags) for text, tags, linked, _, _ in lines])
-    ratios = smoothed(ratios, sigma)
-    # Mostly linked regions fall below the threshold; a page's best region never does.
-    threshold = min(ratios.std(), ratios.max())
-    regions = {line[3] for line, ratio in zip(lines, ratios) if ratio >= threshold and ratio > 0}
-    return "\n".join(line[0] for line in lines if line[3] in regions)
+    # Lengths differ by powers of ten, so their logarithms are smoothed.
+    ratios = np.expm1(smoothed(np.log1p([line.ratio for _, line in found]), sigma))
+    largest = max(sizes, key=sizes.get)
+    typical = np.median([ratio for (region, line), ratio in zip(found, ratios) if region == largest and line.plain])
+    threshold = min(typical / 2, _RUNNING_TEXT)
+    kept = {largest} | {region for (region, _), ratio in zip(found, ratios) if ratio >= threshold and sizes[region]}
+    return "\n".join(line.text for region, line in found if region in kept)
 
 
 def extract_main_text(html: Column | str) -> Column:

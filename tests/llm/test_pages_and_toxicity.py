@@ -74,6 +74,19 @@ def test_clutter_around_an_article_goes(container):
     assert main_text(page) == "\n".join(text.replace("&amp;", "&") for text in ARTICLE)
 
 
+PARAGRAPHS = [f"Paragraph {i} of a made-up report. " + "It has some more words. " * 7 + "End." for i in range(20)]
+
+
+@pytest.mark.parametrize("container", ["<article>%s</article>", "<div>%s</div>", "%s"])
+@pytest.mark.parametrize("inside", ["<iframe src='/video'></iframe>", "<aside>Read also this</aside>", "<div class='ad'>Buy!</div>"])
+def test_a_long_paragraph_and_clutter_inside_cost_no_text(container, inside):
+    texts = [*PARAGRAPHS[:3], "A very long paragraph. " * 400 + "End.", *PARAGRAPHS[3:]]
+    blocks = [f"<p>{text}</p>" for text in texts]
+    for wrapped in (blocks, [f"<div>{block}</div>" for block in blocks]):
+        page = container % "".join([*wrapped[:10], inside, *wrapped[10:]])
+        assert main_text(f"<body><nav><a href='/'>Home</a></nav>{page}</body>") == "\n".join(texts)
+
+
 def test_odd_pages_have_a_defined_text(spark):
     pages = [None, "", "   ", "plain text", "<p>one<br>two", "<!-- <p>no</p> --><p>a&nbsp;&lt;b&gt;</p>", "<nav>only a menu</nav>", "<p" * 5000]
     table = spark.createDataFrame([(page,) for page in pages], "html string")
