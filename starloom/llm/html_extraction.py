@@ -9,7 +9,9 @@ heading stays with the article around it.
 
 Elements that hold clutter by their meaning (menus, forms, adverts, reader
 comments and so on) are never part of a region.  With text of their own they
-end one, unless they stand between blocks of one article or container.
+end one, unless they stand between blocks of one article or container.  An
+element that looks like clutter but holds the page's text is a wrapper, and its
+lines are judged like all others.
 """
 
 from __future__ import annotations
@@ -31,7 +33,9 @@ _INLINE = set(
 )
 #: Elements without text to read.
 _SILENT = set("head title script style noscript template iframe object svg canvas audio video button select option textarea".split())
-#: Elements whose text is never an article's.
+#: Elements that wrap a page's text, whatever their class says.
+_WRAPPERS = {"html", "body", "main", "article"}
+#: Elements whose text is not an article's, unless they wrap the page.
 _CLUTTER = set("nav header footer aside form dialog menu".split())
 #: Words in a class, id or role that mark clutter.
 _CLUTTER_NAMES = re.compile(
@@ -66,6 +70,7 @@ class _Lines(HTMLParser):
         self.open: list[tuple[str, bool, bool]] = []
         self.elements = self.silent = self.links = self.tags = self.linked = 0
         self.containers, self.content, self.clutter = [0], [0], [0]
+        self.around: dict[int, int] = {}  # the clutter element around each
         self.parts: list[str] = []
         self.lines: list[_Line] = []
 
@@ -77,12 +82,16 @@ class _Lines(HTMLParser):
             self.parts.append(" ")
         if tag in _VOID:
             return
+        if tag == "body":
+            self._close("head")
         if tag == "p":  # a paragraph ends where the next begins
             self._close("p", until=_BLOCKS)
         hides = self._hides(tag, attrs)
         silent = tag in _SILENT or (hides and tag in _INLINE)
         self.open.append((tag, silent, hides))
         self.elements += 1
+        if hides:
+            self.around[self.elements] = self.clutter[-1]
         self.silent += silent
         self.links += tag == "a"
         for stack in self._stacks(tag, hides):
@@ -101,6 +110,8 @@ class _Lines(HTMLParser):
                 self.linked += len(data)
 
     def _hides(self, tag, attrs) -> bool:
+        if tag in _WRAPPERS and not (tag == "article" and self.clutter[-1]):  # a reader's comment can be an article
+            return False
         # An article's own header holds its title.
         return self._is_marked(attrs) or (tag in _CLUTTER and not (tag == "header" and self.content[-1]))
 
@@ -145,7 +156,25 @@ class _Lines(HTMLParser):
         self.linked = 0
 
 
-def _in_regions(lines: list[_Line]) -> list[tuple[int, _Line]]:
+def _wrappers(lines: list[_Line], around: dict[int, int]) -> set[int]:
+    """0 and the elements that look like clutter but wrap the page's text.
+
+    They hold several lines and more text than all that is outside of clutter.
+    Text in clutter further inside does not count as theirs.
+    """
+    sizes, counts = Counter(), Counter(line.clutter for line in lines)
+    for line in lines:
+        sizes[line.clutter] += line.plain
+    wrapper = max((element for element in sizes if counts[element] > 1), key=sizes.get, default=0)
+    found = {0}
+    if sizes[wrapper] > sizes[0]:
+        while wrapper:  # what is around a wrapper wraps the page too
+            found.add(wrapper)
+            wrapper = around[wrapper]
+    return found
+
+
+def _in_regions(lines: list[_Line], shown: set[int]) -> list[tuple[int, _Line]]:
     """The lines outside of clutter, each with its region.
 
     An article is one region.  Elsewhere clutter and articles part regions, but
@@ -153,9 +182,9 @@ def _in_regions(lines: list[_Line]) -> list[tuple[int, _Line]]:
     """
     found, parts, of_container = [], 0, {}
     for line in lines:
-        if line.clutter or line.content:
+        if line.clutter not in shown or line.content:
             parts -= 1
-        if not line.clutter:
+        if line.clutter in shown:
             found.append((line.content or of_container.setdefault(line.container, parts), line))
     return found
 
@@ -179,7 +208,7 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_line()
-    found = _in_regions(parser.lines)
+    found = _in_regions(parser.lines, _wrappers(parser.lines, parser.around))
     declared = any(line.content for _, line in found)
     found = [(region, line) for region, line in found if line.content or not declared]
     sizes = Counter()

@@ -87,6 +87,22 @@ def test_a_long_paragraph_and_clutter_inside_cost_no_text(container, inside):
         assert main_text(f"<body><nav><a href='/'>Home</a></nav>{page}</body>") == "\n".join(texts)
 
 
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<body class='single has-sidebar'>%s</body>", "<body><form action='/'>%s</form></body>", "<main class='no-comments'>%s</main>",
+        "<head><title>T</title><body><form><div class='right-sidebar'><div>%s</div></div></form></body>",
+        "<article class='widget'>%s</article>",
+    ],
+)
+def test_wrappers_named_like_clutter_keep_the_text(wrapper):
+    # Made-up readers' comments that are longer than the text.
+    comments = "".join(f"<article class='comment'><p>{text}</p></article>" for text in PARAGRAPHS[5:])
+    text = "".join(f"<p>{text}</p>" for text in PARAGRAPHS[:5])
+    page = wrapper % f"<nav><a href='/'>Home</a></nav>{text}<div id='comments'>{comments}</div><footer>Somebody</footer>"
+    assert main_text(page) == "\n".join(PARAGRAPHS[:5])
+
+
 def test_odd_pages_have_a_defined_text(spark):
     pages = [None, "", "   ", "plain text", "<p>one<br>two", "<!-- <p>no</p> --><p>a&nbsp;&lt;b&gt;</p>", "<nav>only a menu</nav>", "<p" * 5000]
     table = spark.createDataFrame([(page,) for page in pages], "html string")
