@@ -201,19 +201,18 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     """The main text of a page, one line for each block; empty if there is none.
 
     Character references are decoded, and white space inside a block becomes one
-    space.  If the page has an ``article`` or ``main`` element with text, what
-    lies outside of it is clutter.
+    space.  ``article`` and ``main`` elements are a hint only: their text counts
+    double when the largest region is sought, and if that is one of them, lines
+    elsewhere need twice the ratio.
     """
     parser = _Lines()
     parser.feed(html or "")
     parser.close()
     parser.end_line()
     found = _in_regions(parser.lines, _wrappers(parser.lines, parser.around))
-    declared = any(line.content for _, line in found)
-    found = [(region, line) for region, line in found if line.content or not declared]
     sizes = Counter()
     for region, line in found:
-        sizes[region] += line.plain
+        sizes[region] += line.plain * (2 if line.content else 1)
     if not any(sizes.values()):
         return ""
     # Lengths differ by powers of ten, so their logarithms are smoothed.
@@ -221,7 +220,11 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     largest = max(sizes, key=sizes.get)
     typical = np.median([ratio for (region, line), ratio in zip(found, ratios) if region == largest and line.plain])
     threshold = min(typical / 2, _RUNNING_TEXT)
-    kept = {largest} | {region for (region, _), ratio in zip(found, ratios) if ratio >= threshold and sizes[region]}
+    declared = any(line.content for region, line in found if region == largest)
+    kept = {largest}
+    for (region, line), ratio in zip(found, ratios):
+        if sizes[region] and ratio >= threshold * (2 if declared and not line.content else 1):
+            kept.add(region)
     return "\n".join(line.text for region, line in found if region in kept)
 
 

@@ -103,6 +103,13 @@ def test_wrappers_named_like_clutter_keep_the_text(wrapper):
     assert main_text(page) == "\n".join(PARAGRAPHS[:5])
 
 
+@pytest.mark.parametrize("teasers_first", [True, False])
+def test_text_in_a_plain_element_wins_over_teasers_in_articles(teasers_first):
+    teaser = "<article><h3><a href='/%d'>Another story</a></h3><p>What it is about, in a few words.</p><a href='/%d'>More</a></article>"
+    parts = ["".join(teaser % (i, i) for i in range(8)), "<div>" + "".join(f"<p>{text}</p>" for text in PARAGRAPHS) + "</div>"]
+    assert main_text("<body>" + "".join(parts if teasers_first else parts[::-1])) == "\n".join(PARAGRAPHS)
+
+
 def test_odd_pages_have_a_defined_text(spark):
     pages = [None, "", "   ", "plain text", "<p>one<br>two", "<!-- <p>no</p> --><p>a&nbsp;&lt;b&gt;</p>", "<nav>only a menu</nav>", "<p" * 5000]
     table = spark.createDataFrame([(page,) for page in pages], "html string")
