@@ -52,6 +52,21 @@ def sha1_base32(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def contradicts(declared: str, data: bytes) -> bool:
+    """Whether a labelled digest (``sha1:...``) is not that of ``data``.
+
+    The value can be hexadecimal or base32.  A digest with an unknown label or
+    encoding contradicts nothing.
+    """
+    label, _, value = declared.partition(":")
+    name = label.strip().lower().replace("-", "")
+    if name not in ("md5", "sha1", "sha224", "sha256", "sha384", "sha512"):
+        return False
+    digest, value = hashlib.new(name, data).digest(), value.strip().rstrip("=").upper()
+    known = digest.hex().upper(), base64.b32encode(digest).decode().rstrip("=")
+    return len(value) in map(len, known) and value not in known
+
+
 def format_record(record_id: str, uri: str, payload: bytes, date: str, refers_to: str | None = None) -> bytes:
     """One WARC record, not compressed; with ``refers_to``, a revisit without the payload."""
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n"
@@ -135,19 +150,20 @@ def _read_record(data: bytes, at: int, offset: int) -> tuple[list[Entry], int]:
     stop = start + int(headers["content-length"])
     if data[stop : stop + 4] != b"\r\n\r\n":
         raise ValueError("record does not end where its length says")
-    block, declared = data[start:stop], headers.get("warc-block-digest", "")
-    if declared.startswith("sha1:") and declared[5:] != sha1_base32(block):
+    block = data[start:stop]
+    if contradicts(headers.get("warc-block-digest", ""), block):
         raise ValueError("block digest differs")
     kind, http, payload, size = headers.get("warc-type"), b"", block, len(block)
     if headers.get("content-type", "").startswith("application/http"):
         http, _, payload = block.partition(b"\r\n\r\n")
         size = len(payload)
-    digest = headers.get("warc-payload-digest", "").removeprefix("sha1:") or None
+    declared = headers.get("warc-payload-digest", "")
+    digest = declared.removeprefix("sha1:") or None
     if kind == "revisit":
         payload, size = None, int(length) if (length := _headers(http).get("content-length", "")).isdecimal() else None
     elif digest is None:
         digest = sha1_base32(payload)
-    elif digest != sha1_base32(payload):
+    elif contradicts(declared, payload) and "transfer-encoding" not in _headers(http):  # some digests are of the decoded payload
         raise ValueError("payload digest differs")
     name = lambda key: headers[key].strip("<>") if key in headers else None
     entry = Entry(
@@ -202,7 +218,8 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
 
     Gaps have an ``error`` and no record; filter on it to get either.  Offsets
     and lengths are in bytes of the archive.  A revisit has the digest and size
-    of the payload that it refers to, but no payload.
+    of the payload that it refers to, but no payload.  Digests are as the archive
+    declares them, without the label ``sha1:``.
     """
 
     def read(batches):

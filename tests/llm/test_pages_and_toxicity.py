@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import random
 
 import pytest
@@ -34,6 +36,26 @@ def test_damage_costs_only_the_damaged_record(packed):
     assert sum(entry.length for entry in entries) == len(data)
 
 
+def test_digests_are_checked_by_the_algorithm_they_name():
+    payload = b"<p>page</p>"
+    record = format_record("urn:page:1", "http://a", payload, DATE)
+    written = f"sha1:{sha1_base32(payload)}".encode()
+    sha1, sha256 = hashlib.sha1, hashlib.sha256
+    labelled = lambda data: [
+        f"sha1:{sha1(data).hexdigest()}", f"SHA-256:{sha256(data).hexdigest()}", f"md5:{hashlib.md5(data).hexdigest()}",
+        f"sha256:{base64.b32encode(sha256(data).digest()).decode()}",
+    ]
+    for digest in [*labelled(payload), "blake3:abc", "sha1:???", "no label"]:
+        (entry,) = read_archive(record.replace(written, digest.encode()))
+        assert entry.error is None and entry.payload == payload and entry.payload_digest == digest.removeprefix("sha1:")
+    for digest in labelled(b"another page"):
+        assert [entry.error for entry in read_archive(record.replace(written, digest.encode()))] == ["payload digest differs"]
+    block = b"HTTP/1.1 200 OK\r\nTransfer-Encoding: chunked\r\n\r\nb\r\n" + payload + b"\r\n0\r\n\r\n"
+    head = f"WARC/1.0\r\nWARC-Type: response\r\nContent-Type: application/http\r\nWARC-Payload-Digest: {written.decode()}\r\n"
+    (entry,) = read_archive(f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n")
+    assert entry.error is None
+
+
 def test_members_end_with_a_zero_byte_and_large_ones_too():
     for data in (b"", b"a", bytes(17 << 20)):
         member = gzip_member(data)
