@@ -3,7 +3,9 @@
 Archives are gzip files with one member per record.  The reader checks every
 record (gzip checksum, version line, headers, length, digest).  After a failed
 check it searches for the next gzip member or version line that begins a valid
-record, goes on from there, and reports the bytes in between as a gap.
+record, goes on from there, and reports the bytes in between as a gap.  A member
+can hold several records; what could be decompressed of a damaged one is searched
+in the same way.
 """
 
 from __future__ import annotations
@@ -103,43 +105,75 @@ def _gzip(data: bytes) -> bytes:
 
 
 def read_archive(data: bytes) -> Iterator[Entry]:
-    """Every valid record of an archive, and a gap for each run of other bytes."""
+    """Every valid record of an archive, and a gap for each run of other bytes.
+
+    Records and gaps inside a gzip member have the member's offset and length.
+    A member that cannot be decompressed to its end gives its valid records and
+    then a gap.
+    """
+    return _entries(data, packed=True)
+
+
+def _entries(data: bytes, packed: bool) -> Iterator[Entry]:
+    """The entries of ``data``, which can hold gzip members if ``packed``."""
     at, gap, error = 0, None, ""
     while at < len(data):
+        entries, end, failed = [], at + 1, None
         try:
-            entries, end = _read_member(data, at) if data.startswith(_MEMBER, at) else _read_record(data, at, at)
-        except (ValueError, zlib.error) as failed:
-            if gap is None:
-                gap, error = at, str(failed)
-            found = [i for i in (data.find(_MEMBER, at + 1), data.find(_VERSION, at + 1)) if i >= 0]
-            at = min(found, default=len(data))
-            continue
-        if gap is not None:
+            if packed and data.startswith(_MEMBER, at):
+                entries, end, failed = _read_member(data, at)
+            else:
+                entries, end = _read_record(data, at)
+        except ValueError as wrong:
+            failed = str(wrong)
+        if gap is not None and (entries or not failed):
             yield Entry(gap, at - gap, error)
             gap = None
         yield from entries
-        at = end
+        if not failed:
+            at = end
+            continue
+        if gap is None:
+            gap, error = at, failed
+        # A member that is cut off can run on into the next one.
+        found = [data.find(_MEMBER, at + 1) if packed else -1, data.find(_VERSION, end)]
+        at = min((i for i in found if i >= 0), default=len(data))
     if gap is not None:
         yield Entry(gap, len(data) - gap, error)
 
 
-def _read_member(data: bytes, at: int) -> tuple[list[Entry], int]:
-    unpacker, parts, end = zlib.decompressobj(31), [], at
+def _read_member(data: bytes, at: int) -> tuple[list[Entry], int, str | None]:
+    """The entries of the gzip member at ``at``, its end, and why it could not be read to its end."""
+    content, end, failed = _unpack(data, at)
+    entries = list(_entries(content, packed=False))
+    valid = [entry for entry in entries if not entry.error]
+    if not valid and (failed or entries):
+        raise ValueError(failed or entries[0].error)
+    return [entry._replace(offset=at, length=end - at) for entry in (valid if failed else entries)], end, failed
+
+
+def _unpack(data: bytes, at: int) -> tuple[bytes, int, str | None]:
+    """What the gzip member at ``at`` holds up to its end or its first fault, where that is, and the fault."""
+    unpacker, parts, end, step = zlib.decompressobj(31), [], at, _CHUNK
     while not unpacker.eof:
         if end >= len(data):
-            raise ValueError("gzip member is cut off")
-        parts.append(unpacker.decompress(data[end : end + _CHUNK]))
-        end += _CHUNK
-    end = min(end, len(data)) - len(unpacker.unused_data)
-    content, entries, inside = b"".join(parts), [], 0
-    while inside < len(content):
-        found, inside = _read_record(content, inside, at)
-        entries += [entry._replace(length=end - at) for entry in found]
-    return entries, end
-
-
-def _read_record(data: bytes, at: int, offset: int) -> tuple[list[Entry], int]:
-    """The record at ``at`` and its end; ``offset`` is its place in the archive."""
+            return b"".join(parts), len(data), "gzip member is cut off"
+        try:
+            parts.append(unpacker.decompress(data[end : end + step]))
+        except zlib.error as failed:
+            if step == 1:
+                return b"".join(parts), end, str(failed)
+            # The chunk's output is lost, so it is read again byte by byte.
+            unpacker, step = zlib.decompressobj(31), 1
+            for start in range(at, end, _CHUNK):
+                unpacker.decompress(data[start : start + _CHUNK])
+            continue
+        end += step
+    return b"".join(parts), min(end, len(data)) - len(unpacker.unused_data), None
+
+
+def _read_record(data: bytes, at: int) -> tuple[list[Entry], int]:
+    """The record at ``at`` and its end."""
     head_end = data.find(b"\r\n\r\n", at)
     if not data.startswith(_VERSION, at) or head_end < 0:
         raise ValueError("no WARC record begins here")
@@ -167,7 +201,7 @@ def _read_record(data: bytes, at: int, offset: int) -> tuple[list[Entry], int]:
         raise ValueError("payload digest differs")
     name = lambda key: headers[key].strip("<>") if key in headers else None
     entry = Entry(
-        offset, stop + 4 - at, None, name("warc-record-id"), kind, headers.get("warc-target-uri"),
+        at, stop + 4 - at, None, name("warc-record-id"), kind, headers.get("warc-target-uri"),
         name("warc-refers-to"), digest, size, payload,
     )
     return [entry], stop + 4

@@ -36,6 +36,22 @@ def test_damage_costs_only_the_damaged_record(packed):
     assert sum(entry.length for entry in entries) == len(data)
 
 
+def test_damage_in_a_member_of_many_records_leaves_the_others():
+    # Deliberately corrupted archives, made up for the test.  Random payloads cannot be compressed away.
+    dice = random.Random(1)
+    records = [format_record(f"urn:page:{i}", f"http://a/{i}", dice.randbytes(30_000), DATE) for i in range(8)]
+    whole, after = gzip.compress(b"".join(records)), gzip_member(format_record("urn:page:after", "http://b", b"x", DATE))
+    ids = lambda data: [entry.record_id.split(":")[-1] if not entry.error else None for entry in read_archive(data)]
+    assert ids(whole + after) == [*"01234567", "after"]
+    broken = records[3][:-100] + b"????" + records[3][-96:]
+    assert ids(gzip.compress(b"".join([*records[:3], broken, *records[4:]])) + after) == [*"012", None, *"4567", "after"]
+    half = len(whole) // 2 + 1000
+    assert ids(whole[:half]) == [*"0123", None]
+    assert ids(whole[:half] + after) == [*"0123", None, "after"]
+    wrong_checksum = whole[:-8] + bytes(4) + whole[-4:]
+    assert ids(wrong_checksum + after) == [*"01234567", None, "after"]
+
+
 def test_digests_are_checked_by_the_algorithm_they_name():
     payload = b"<p>page</p>"
     record = format_record("urn:page:1", "http://a", payload, DATE)
