@@ -19,7 +19,10 @@ from pyspark.sql import types as T
 
 from starloom.llm.blocks import in_blocks
 
-_KEY = "_host_key"
+_KEY, _RULE_HOST = "_host_key", "_rule_host"
+
+#: Host key, path, rule and verdict.
+Rule = tuple[str, str, str, str]
 
 
 def url_host(url: Column) -> Column:
@@ -38,12 +41,12 @@ def host_key(host: Column) -> Column:
     return F.when(host == "", "").otherwise(F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "."), F.lit(".")))
 
 
-def sweep(keys: Iterable[tuple[str, str]], rules: list[tuple[str, str, str, str]]) -> Iterator[tuple[str, str] | None]:
-    """For each ``(host key, path)``, sorted by key, the winning ``(rule, verdict)`` or None.
+def sweep(keys: Iterable[tuple[str, str]], rules: list[Rule]) -> Iterator[Rule | None]:
+    """For each ``(host key, path)``, sorted by key, the winning rule or None.
 
-    ``rules`` are ``(host key, path, rule, verdict)``, sorted by key.
+    ``rules`` are sorted by key.
     """
-    active: list[tuple[str, str, str, str]] = []
+    active: list[Rule] = []
     upcoming = 0
     for key, path in keys:
         while upcoming < len(rules) and rules[upcoming][0] <= key:
@@ -55,14 +58,21 @@ def sweep(keys: Iterable[tuple[str, str]], rules: list[tuple[str, str, str, str]
         while active and not key.startswith(active[-1][0]):
             active.pop()
         fitting = [rule for rule in active if path.startswith(rule[1])]
-        yield max(fitting, key=_precedence)[2:] if fitting else None
+        yield max(fitting, key=_precedence) if fitting else None
 
 
-def _precedence(rule: tuple[str, str, str, str]) -> tuple:
-    host, path, text, verdict = rule
+def _precedence(rule: Rule) -> tuple:
+    host, _, text, verdict = rule
     return len(text), len(host), verdict == "block"
 
 
+def _better(new: Rule | None, host: str | None, text: str | None, verdict: str) -> tuple[str | None, str | None, str]:
+    """Host key, rule and verdict of the new rule or of the one found before, whichever wins."""
+    if new and (text is None or _precedence(new) > _precedence((host, "", text, verdict))):
+        return new[0], new[2], new[3]
+    return host, text, verdict
+
+
 def judge_urls(
     urls: DataFrame, rules: DataFrame, url_col: str = "url", default: str = "allow", block_chars: int = 32 << 20
 ) -> DataFrame:
@@ -84,7 +94,7 @@ def judge_urls(
     url = urls[url_col]
     judged = (
         urls.withColumns({"host": url_host(url), "path": url_path(url), _KEY: host_key(url_host(url))})
-        .withColumns({"rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
+        .withColumns({_RULE_HOST: F.lit(None).cast("string"), "rule": F.lit(None).cast("string"), "verdict": F.lit(default)})
         .sortWithinPartitions(_KEY)
     )
     host, path = F.coalesce("host", F.lit("")), F.coalesce("path", F.lit(""))
@@ -107,14 +117,12 @@ def judge_urls(
             for first in winners:
                 batch = waiting.pop()
                 found = [first, *(next(winners) for _ in range(batch.num_rows - 1))]
-                before = zip(batch.column("rule").to_pylist(), batch.column("verdict").to_pylist())
-                best = [
-                    new if new and (old[0] is None or len(new[0]) > len(old[0])) else old for new, old in zip(found, before)
-                ]
-                for name, values in zip(("rule", "verdict"), zip(*best)):
+                names = _RULE_HOST, "rule", "verdict"
+                best = map(_better, found, *(batch.column(name).to_pylist() for name in names))
+                for name, values in zip(names, zip(*best)):
                     at = batch.schema.get_field_index(name)
                     batch = batch.set_column(at, batch.schema.field(at), pa.array(values, pa.string()))
                 yield batch
 
         judged = judged.mapInArrow(judge, schema)
-    return judged.drop(_KEY)
+    return judged.drop(_KEY, _RULE_HOST)
