@@ -104,6 +104,16 @@ def test_recommendations_match_brute_force(spark):
         assert np.allclose([s for _, s in got[c]], [score[p] for p in expected])
 
 
+def test_customers_with_most_best_sellers_get_all_their_recommendations(spark):
+    purchases = [(f"c{c}", 100 * c + p, f"p{p:02}") for c in range(3) for p in range(30)]
+    purchases += [("other", 1000 + p, f"p{p:02}") for p in range(30, 37)]
+    got = defaultdict(list)
+    for r in recommend_products(_as_lines(spark, purchases), k=5).orderBy("customer_id", "rank").collect():
+        got[r.customer_id].append(r.product_id)
+    rare, sold = [f"p{p}" for p in range(30, 35)], [f"p{p:02}" for p in range(5)]
+    assert got == {"c0": rare, "c1": rare, "c2": rare, "other": sold}
+
+
 def test_recommendations_beat_best_sellers_on_held_out_purchases(spark):
     purchases = _purchases()
     last_order = {c: o for c, o, _ in purchases}
