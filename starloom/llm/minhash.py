@@ -9,6 +9,8 @@ likely similarity, and what may be similar enough is confirmed on the full sets.
 A band's value can be shared by a large share of all documents.  So bands are
 sorted, and each set meets only its neighbours and the first set of that value.
 Once groups have formed, only candidates between different groups are compared.
+Sets that share a value with too many others to meet them all are searched by
+their rarest shingles, of which similar sets must share one.
 """
 
 from __future__ import annotations
@@ -29,7 +31,7 @@ from starloom.session import stage
 #: Two sets of similarity 0.8 share none of the bands' values in 1 of 20,000 cases.
 _BANDS, _BAND_REGISTERS = 24, 5
 _REGISTERS = _BANDS * _BAND_REGISTERS
-#: So many neighbours meet once groups have formed: all that share a value, if it is not a very common one.
+#: So many neighbours meet once groups have formed.  Values of more sets are left to :func:`_in_crowds`.
 _REACH = 32
 #: A register is one larger where the first shingle comes this many times as early.
 _BASE = 1.1
@@ -119,7 +121,7 @@ def near_duplicate_sets(
     sets = rows.where("n_shingles > 0").groupBy("name", "n_shingles").agg(first)
     sets = stage(sets.select("name", "n_shingles", "first.registers", F.col("first").dropFields("registers").alias("first")), "sets")
 
-    pairs = stage(_candidates(sets.withColumn("group", F.col("name")), reach=1), "near-pairs")
+    pairs = stage(_candidates(_banded(sets.withColumn("group", F.col("name"))), reach=1), "near-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     keys = sets.join(ends, "name", "left_semi").select("name", "first.key")
     texts = stage(source.select(key, "text").join(keys, "key").dropDuplicates(["name"]).select("name", "text"), "texts")
@@ -157,11 +159,8 @@ def _sketched(shingle_words: int):
     return sketched
 
 
-def _candidates(sets: DataFrame, reach: int) -> DataFrame:
-    """Pairs ``(a, b)``, a < b, of sets in different groups that share a band's value.
-
-    Each set meets the first one of that value and the ``reach`` sets before it.
-    """
+def _banded(sets: DataFrame) -> DataFrame:
+    """A row for each set and band: the band's ``value`` and that of the ``next`` band."""
 
     @F.pandas_udf("array<long>")
     def bands(registers: pd.Series) -> pd.Series:
@@ -169,10 +168,16 @@ def _candidates(sets: DataFrame, reach: int) -> DataFrame:
         values = values @ (256 ** np.arange(_BAND_REGISTERS)) + (np.arange(_BANDS) << 40)
         return pd.Series(list(values))
 
-    # Within a value, sets that agree in the next band too are neighbours.
     following = F.get("bands", (F.col("at") + 1) % _BANDS).alias("next")
     banded = sets.select("name", "group", bands("registers").alias("bands"))
-    banded = banded.select("name", "group", "bands", F.posexplode("bands").alias("at", "value")).select("value", following, "name", "group")
+    return banded.select("name", "group", "bands", F.posexplode("bands").alias("at", "value")).select("value", following, "name", "group")
+
+
+def _candidates(banded: DataFrame, reach: int) -> DataFrame:
+    """Pairs ``(a, b)``, a < b, of sets in different groups that share a band's value.
+
+    Each set meets the first one of that value and the ``reach`` sets before it.
+    """
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         value, first, before = None, None, deque(maxlen=reach)
@@ -187,10 +192,43 @@ def _candidates(sets: DataFrame, reach: int) -> DataFrame:
                 before.append((name, group))
             yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
-    order = ["value", "next", "name"]
+    order = ["value", "next", "name"]  # sets that agree in the next band too are neighbours
     return banded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pairs, "a binary, b binary").distinct()
 
 
+def _in_crowds(banded: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame | None:
+    """Pairs ``(a, b)``, a < b, of sets in different groups whose band values are shared by many.
+
+    With each set's shingles sorted from the rarest to the most common, two similar
+    sets share one so early on that enough others can follow it in both.  Passages
+    that many documents repeat come last, so few sets meet.  None if there is no
+    such value.
+    """
+    group = F.xxhash64("group")
+    sizes = banded.groupBy("value").agg(F.count(F.lit(1)).alias("sets"), F.min(group).alias("low"), F.max(group).alias("high"))
+    crowded = sizes.where((F.col("sets") > _REACH + 1) & (F.col("low") < F.col("high")))
+    members = stage(banded.join(crowded, "value", "left_semi").select("name", "group").distinct(), "crowds")
+    if members.isEmpty():
+        return None
+
+    @F.pandas_udf("array<long>")
+    def shingles(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: shingle_hashes(text, shingle_words).view("<i8"))
+
+    held = stage(texts.join(members, "name").select("name", "group", F.explode(shingles("text")).alias("shingle")), "crowds-shingles")
+    counted = held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")), "shingle")
+    rarest = counted.groupBy("name", "group").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("held"))
+    size, early = F.size("held").alias("size"), F.expr(f"slice(held, 1, size(held) * (100 - {percent}) div 100 + 1)")
+    early = stage(rarest.select("name", "group", size, F.posexplode(early).alias("at", "held")).withColumn("shingle", F.col("held.shingle")), "rarest")
+
+    side = lambda end: early.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("name", "group", "size", "at")))
+    groups = early.select("shingle", "group").distinct()
+    meeting = groups.withColumnRenamed("group", "group_a").join(groups.withColumnRenamed("group", "group_b"), "shingle").where("group_a < group_b")
+    pairs = meeting.join(side("a"), ["shingle", "group_a"]).join(side("b"), ["shingle", "group_b"])
+    enough = f"{100 + percent} * least(size_a - at_a, size_b - at_b) >= {percent} * (size_a + size_b)"
+    return pairs.where(enough).select(F.least("name_a", "name_b").alias("a"), F.greatest("name_a", "name_b").alias("b")).distinct()
+
+
 def _likely(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose sizes and registers allow for this similarity, with their ``estimate``."""
     margin = 4 * (similarity * (1 - similarity) / _REGISTERS) ** 0.5
@@ -235,8 +273,10 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words:
     left = stage(_likely(pairs, sets, percent / 100), "likely-pairs")
     for choose in (smallest, likeliest, None, likeliest, everything):
         if choose is None:
-            named = _in_groups(sets, groups, "name", "group")
-            left = _likely(_candidates(named, _REACH), sets, percent / 100)
+            banded = _banded(_in_groups(sets, groups, "name", "group"))
+            left = _candidates(banded, _REACH)
+            crowds = _in_crowds(banded, texts, shingle_words, percent)
+            left = _likely(left if crowds is None else left.unionByName(crowds).distinct(), sets, percent / 100)
         else:
             chosen = choose(left).select("a", "b").join(side("a"), "a").join(side("b"), "b")
             done = stage(chosen.select("a", "b", similar("text_a", "text_b").alias("similar")), "compared-pairs")

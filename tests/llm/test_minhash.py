@@ -7,6 +7,7 @@ import random
 import numpy as np
 import pytest
 
+from starloom.llm import minhash
 from starloom.llm.minhash import estimated_similarity, near_duplicate_sets, shingle_hashes, sketch
 
 
@@ -55,6 +56,22 @@ def test_groups_match_a_comparison_of_all_pairs(spark, words, percent):
     assert _found(found) == _expected(documents, words, percent)
 
 
+def test_sets_in_a_crowd_are_linked(spark, monkeypatch):
+    """Most words are the same in all documents, so most bands' values are shared by many."""
+    monkeypatch.setattr(minhash, "_REACH", 1)
+    dice = random.Random(8)
+    passage = [f"p{i}" for i in range(180)]
+    texts = []
+    for pair in range(60):
+        own = [f"d{pair}w{i}" for i in range(50)]
+        texts += [" ".join(passage + own), " ".join(passage[: 180 - pair] + own)]
+    dice.shuffle(texts)
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    expected = _expected(dict(enumerate(texts)), 5, 80)
+    assert 60 < len({group for _, _, group in expected}) < 120
+    assert _found(near_duplicate_sets(table)) == expected
+
+
 def test_rows_without_ids_or_with_the_same_id(spark):
     rows = [(None, "a b c d e f"), (3, "a b c d e f"), (3, "a b c d e f"), (5, None), (None, "alone"), (None, None)]
     found = near_duplicate_sets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
