@@ -7,16 +7,14 @@ band become candidates, the number of smaller and larger registers gives the mos
 likely similarity, and what may be similar enough is confirmed on the full sets.
 
 A band's value can be shared by a large share of all documents.  So bands are
-sorted, and each set meets only its neighbours and the first set of that value.
-Once groups have formed, only candidates between different groups are compared.
-Sets that share a value with too many others to meet them all are searched by
-their rarest shingles, of which similar sets must share one.
+sorted, and each set meets only its neighbour and the first set of that value.
+That joins most groups of copies.  Sets that share a value with another group
+are then searched by their rarest shingles, of which similar sets must share one.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -31,16 +29,19 @@ from starloom.session import stage
 #: Two sets of similarity 0.8 share none of the bands' values in 1 of 20,000 cases.
 _BANDS, _BAND_REGISTERS = 24, 5
 _REGISTERS = _BANDS * _BAND_REGISTERS
-#: So many neighbours meet once groups have formed.  Values of more sets are left to :func:`_in_crowds`.
-_REACH = 32
+#: Slots in which shingles are counted to tell rare from common ones.
+_SLOTS = 1 << 20
 #: A register is one larger where the first shingle comes this many times as early.
 _BASE = 1.1
 #: Places registers on the scale, so that sets of 1 to a million shingles fit into a byte.
 _RATE = 20.0
 
+#: Combines the hashes of a shingle's words in their order.
+_NEXT_WORD = np.uint64(0x9E3779B97F4A7C1B)
+
 _dice = np.random.default_rng(7)
-_FACTORS = _dice.integers(1 << 63, size=_REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_OFFSETS = _dice.integers(1 << 63, size=_REGISTERS, dtype=np.uint64) * np.uint64(2)
+_FACTORS = _dice.integers(1 << 32, size=_REGISTERS, dtype=np.uint32) | np.uint32(1)
+_OFFSETS = _dice.integers(1 << 32, size=_REGISTERS, dtype=np.uint32)
 
 
 def shingle_hashes(text: str | None, words: int) -> np.ndarray:
@@ -54,18 +55,23 @@ def shingle_hashes(text: str | None, words: int) -> np.ndarray:
     found = (text or "").encode().lower().split()
     if not found:
         return np.empty(0, dtype="<u8")
-    shingles = zip(*(found[i:] for i in range(words))) if len(found) > words else [found]
-    digest = xxhash.xxh64_intdigest
-    return np.unique(np.fromiter((digest(b" ".join(shingle)) for shingle in shingles), dtype="<u8"))
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, found), dtype="<u8")
+    words = min(words, len(found))
+    shingles = np.ones(len(found) - words + 1, dtype="<u8")
+    for i in range(words):
+        shingles = shingles * _NEXT_WORD + hashes[i : i + len(shingles)]
+    return np.unique(shingles)
 
 
 def sketch(hashes: np.ndarray) -> np.ndarray:
     """The registers of a set; that of a union has the larger register of each pair."""
-    first = np.full(_REGISTERS, np.iinfo(np.uint64).max, dtype=np.uint64)
-    for at in range(0, len(hashes), 2048):
-        orders = np.multiply.outer(hashes[at : at + 2048], _FACTORS) + _OFFSETS
+    first = np.full(_REGISTERS, np.iinfo(np.uint32).max, dtype=np.uint32)
+    hashes = (hashes >> np.uint64(32)).astype(np.uint32)
+    for at in range(0, len(hashes), 256):
+        orders = np.multiply.outer(hashes[at : at + 256], _FACTORS)
+        orders += _OFFSETS
         np.minimum(first, orders.min(axis=0), out=first)
-    waited = -np.log1p(-(first.astype(float) + 0.5) / 2.0**64 * (1 - 1e-16))
+    waited = -np.log1p(-(first.astype(float) + 0.5) / 2.0**32)
     return np.clip(np.floor(1 + np.log(_RATE / waited) / np.log(_BASE)), 0, 255).astype(np.uint8)
 
 
@@ -121,7 +127,7 @@ def near_duplicate_sets(
     sets = rows.where("n_shingles > 0").groupBy("name", "n_shingles").agg(first)
     sets = stage(sets.select("name", "n_shingles", "first.registers", F.col("first").dropFields("registers").alias("first")), "sets")
 
-    pairs = stage(_candidates(_banded(sets.withColumn("group", F.col("name"))), reach=1), "near-pairs")
+    pairs = stage(_neighbours(_banded(sets)), "near-pairs")
     ends = pairs.select(F.explode(F.array("a", "b")).alias("name")).distinct()
     keys = sets.join(ends, "name", "left_semi").select("name", "first.key")
     texts = stage(source.select(key, "text").join(keys, "key").dropDuplicates(["name"]).select("name", "text"), "texts")
@@ -169,63 +175,74 @@ def _banded(sets: DataFrame) -> DataFrame:
         return pd.Series(list(values))
 
     following = F.get("bands", (F.col("at") + 1) % _BANDS).alias("next")
-    banded = sets.select("name", "group", bands("registers").alias("bands"))
-    return banded.select("name", "group", "bands", F.posexplode("bands").alias("at", "value")).select("value", following, "name", "group")
-
+    banded = sets.select("name", bands("registers").alias("bands"))
+    return banded.select("name", "bands", F.posexplode("bands").alias("at", "value")).select("value", following, "name")
 
-def _candidates(banded: DataFrame, reach: int) -> DataFrame:
-    """Pairs ``(a, b)``, a < b, of sets in different groups that share a band's value.
 
-    Each set meets the first one of that value and the ``reach`` sets before it.
-    """
+def _neighbours(banded: DataFrame) -> DataFrame:
+    """Pairs ``(a, b)``, a < b: each set with the first one of the same value and with the one before it."""
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        value, first, before = None, None, deque(maxlen=reach)
+        value, first, before = None, None, None
         for batch in batches:
             found = set()
-            for at, name, group in zip(*(batch.column(c).to_pylist() for c in ("value", "name", "group"))):
+            for at, name in zip(batch.column("value").to_pylist(), batch.column("name").to_pylist()):
                 if at != value:
-                    value, first = at, (name, group)
-                    before.clear()
+                    value, first = at, name
                 else:
-                    found.update((min(name, other), max(name, other)) for other, its in (first, *before) if its != group)
-                before.append((name, group))
+                    found.update((min(name, other), max(name, other)) for other in (first, before))
+                before = name
             yield pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in found], pa.binary()) for i in (0, 1)], names=["a", "b"])
 
     order = ["value", "next", "name"]  # sets that agree in the next band too are neighbours
-    return banded.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pairs, "a binary, b binary").distinct()
+    return banded.select(*order).repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pairs, "a binary, b binary").distinct()
 
 
-def _in_crowds(banded: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame | None:
-    """Pairs ``(a, b)``, a < b, of sets in different groups whose band values are shared by many.
+def _across_groups(banded: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Pairs ``(a, b)``, a < b, among the sets that share a band's value with another group.
 
     With each set's shingles sorted from the rarest to the most common, two similar
     sets share one so early on that enough others can follow it in both.  Passages
-    that many documents repeat come last, so few sets meet.  None if there is no
-    such value.
+    that many documents repeat come last, so they bring no sets together.  How rare
+    a shingle is, is counted in slots; any order that holds for all sets is exact.
     """
     group = F.xxhash64("group")
-    sizes = banded.groupBy("value").agg(F.count(F.lit(1)).alias("sets"), F.min(group).alias("low"), F.max(group).alias("high"))
-    crowded = sizes.where((F.col("sets") > _REACH + 1) & (F.col("low") < F.col("high")))
-    members = stage(banded.join(crowded, "value", "left_semi").select("name", "group").distinct(), "crowds")
-    if members.isEmpty():
-        return None
+    mixed = banded.groupBy("value").agg(F.min(group).alias("low"), F.max(group).alias("high")).where("low < high")
+    members = banded.join(mixed, "value", "left_semi").select("name", "group").distinct()
 
-    @F.pandas_udf("array<long>")
+    @F.pandas_udf("binary")
     def shingles(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: shingle_hashes(text, shingle_words).view("<i8"))
-
-    held = stage(texts.join(members, "name").select("name", "group", F.explode(shingles("text")).alias("shingle")), "crowds-shingles")
-    counted = held.join(held.groupBy("shingle").agg(F.count(F.lit(1)).alias("sets")), "shingle")
-    rarest = counted.groupBy("name", "group").agg(F.sort_array(F.collect_list(F.struct("sets", "shingle"))).alias("held"))
-    size, early = F.size("held").alias("size"), F.expr(f"slice(held, 1, size(held) * (100 - {percent}) div 100 + 1)")
-    early = stage(rarest.select("name", "group", size, F.posexplode(early).alias("at", "held")).withColumn("shingle", F.col("held.shingle")), "rarest")
-
-    side = lambda end: early.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("name", "group", "size", "at")))
-    groups = early.select("shingle", "group").distinct()
-    meeting = groups.withColumnRenamed("group", "group_a").join(groups.withColumnRenamed("group", "group_b"), "shingle").where("group_a < group_b")
-    pairs = meeting.join(side("a"), ["shingle", "group_a"]).join(side("b"), ["shingle", "group_b"])
-    enough = f"{100 + percent} * least(size_a - at_a, size_b - at_b) >= {percent} * (size_a + size_b)"
+        return texts.map(lambda text: shingle_hashes(text, shingle_words).tobytes())
+
+    held = stage(texts.join(members, "name").select("name", "group", shingles("text").alias("shingles")), "open-sets")
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_SLOTS, dtype=np.int64)
+        for batch in batches:
+            for found in batch.column("shingles").to_pylist():
+                counts[np.frombuffer(found, dtype="<u8") % _SLOTS] += 1
+        used = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], names=["slot", "sets"])
+
+    total = held.select("shingles").mapInArrow(slots, "slot long, sets long").groupBy("slot").agg(F.sum("sets").alias("sets")).toArrow()
+    counts = np.zeros(_SLOTS, dtype=np.int64)
+    counts[total.column("slot").to_numpy()] = total.column("sets").to_numpy()
+    shipped = held.sparkSession.sparkContext.broadcast(counts)
+
+    @F.pandas_udf("size long, rarest array<long>")
+    def rarest(sets: pd.Series) -> pd.DataFrame:
+        found = [np.frombuffer(one, dtype="<u8") for one in sets]
+        early = [one[np.lexsort((one, shipped.value[one % _SLOTS]))][: len(one) * (100 - percent) // 100 + 1] for one in found]
+        return pd.DataFrame({"size": [len(one) for one in found], "rarest": [one.view("<i8") for one in early]})
+
+    early = held.select("name", "group", rarest("shingles").alias("set"))
+    early = stage(early.select("name", "group", "set.size", F.posexplode("set.rarest").alias("at", "shingle")), "rarest-shingles")
+    side = lambda rows, end: rows.select("shingle", *(F.col(c).alias(f"{c}_{end}") for c in ("name", "group", "size", "at")))
+    # The smaller set of a pair has the shingle earlier still.
+    small, large = side(early.where(f"{100 + percent} * (size - at) >= {2 * percent} * size"), "a"), side(early, "b")
+    meeting = small.select("shingle", "group_a").distinct().join(large.select("shingle", "group_b").distinct(), "shingle")
+    pairs = meeting.where("group_a <> group_b").join(small, ["shingle", "group_a"]).join(large, ["shingle", "group_b"])
+    enough = f"size_a <= size_b AND {100 + percent} * least(size_a - at_a, size_b - at_b) >= {percent} * (size_a + size_b)"
     return pairs.where(enough).select(F.least("name_a", "name_b").alias("a"), F.greatest("name_a", "name_b").alias("b")).distinct()
 
 
@@ -252,7 +269,7 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words:
 
     First each set is compared with its smallest partner, which joins most groups
     of copies.  Then the likeliest pair between any two groups is compared.  What
-    is not in one group by then meets many more neighbours.
+    shares a band's value but no group by then is searched once more.
     """
 
     @F.pandas_udf("boolean")
@@ -273,10 +290,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, texts: DataFrame, shingle_words:
     left = stage(_likely(pairs, sets, percent / 100), "likely-pairs")
     for choose in (smallest, likeliest, None, likeliest, everything):
         if choose is None:
-            banded = _banded(_in_groups(sets, groups, "name", "group"))
-            left = _candidates(banded, _REACH)
-            crowds = _in_crowds(banded, texts, shingle_words, percent)
-            left = _likely(left if crowds is None else left.unionByName(crowds).distinct(), sets, percent / 100)
+            banded = _in_groups(_banded(sets), groups, "name", "group")
+            left = _likely(_across_groups(banded, texts, shingle_words, percent), sets, percent / 100)
         else:
             chosen = choose(left).select("a", "b").join(side("a"), "a").join(side("b"), "b")
             done = stage(chosen.select("a", "b", similar("text_a", "text_b").alias("similar")), "compared-pairs")

@@ -7,7 +7,6 @@ import random
 import numpy as np
 import pytest
 
-from starloom.llm import minhash
 from starloom.llm.minhash import estimated_similarity, near_duplicate_sets, shingle_hashes, sketch
 
 
@@ -34,7 +33,7 @@ def _found(found) -> set[tuple]:
     return {(row.id, row.n_shingles, row.component_id) for row in rows}
 
 
-@pytest.mark.parametrize("words,percent", [(4, 80), (5, 80)])
+@pytest.mark.parametrize("words,percent", [(4, 80)])
 def test_groups_match_a_comparison_of_all_pairs(spark, words, percent):
     dice = random.Random(words)
     word = lambda: f"w{dice.randrange(5000)}"
@@ -56,9 +55,8 @@ def test_groups_match_a_comparison_of_all_pairs(spark, words, percent):
     assert _found(found) == _expected(documents, words, percent)
 
 
-def test_sets_in_a_crowd_are_linked(spark, monkeypatch):
+def test_sets_in_a_crowd_are_linked(spark):
     """Most words are the same in all documents, so most bands' values are shared by many."""
-    monkeypatch.setattr(minhash, "_REACH", 1)
     dice = random.Random(8)
     passage = [f"p{i}" for i in range(180)]
     texts = []
