@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from starloom.llm.vocabulary import encoding, read_ranks
+from starloom.llm.vocabulary import encoder, read_ranks
 
 _OUTPUT_BYTES = 8 << 20
 
@@ -44,15 +44,21 @@ class Limits:
 
 
 class Example(NamedTuple):
-    """An encoded example; tokens from ``loss_from`` on bear loss."""
+    """An encoded example; tokens from ``loss_from`` on bear loss.
+
+    While part of it waits, only that part's ids are held: those from ``first`` on,
+    out of ``tokens``.
+    """
 
     key: object
     ids: np.ndarray
     loss_from: int = 0
+    first: int = 0
+    tokens: int | None = None
 
 
 class Piece(NamedTuple):
-    """``ids[start:stop]`` of an example, placed at ``offset`` of a sequence."""
+    """The tokens ``start`` to ``stop`` of an example, placed at ``offset`` of a sequence."""
 
     example: Example
     start: int
@@ -60,6 +66,10 @@ class Piece(NamedTuple):
     sequence: int
     offset: int
 
+    @property
+    def ids(self) -> np.ndarray:
+        return self.example.ids[self.start - self.example.first : self.stop - self.example.first]
+
 
 class Packer:
     """Packs a stream of examples, holding at most ``waiting`` of them."""
@@ -71,26 +81,27 @@ class Packer:
         self.sequence = 0
 
     @staticmethod
-    def _stop(example: Example, start: int, room: np.ndarray) -> int:
-        """How far from ``start`` an example can go within ``room``."""
+    def _stop(example: Example, start: int, stop: int, room: np.ndarray) -> int:
+        """How far from ``start``, up to ``stop``, an example can go within ``room``."""
         free_of_loss = max(0, example.loss_from - start)
-        return int(min(len(example.ids), start + room[0], start + free_of_loss + room[2]))
+        return int(min(stop, start + room[0], start + free_of_loss + room[2]))
 
     def _wait(self, at: int, example: Example, start: int, stop: int) -> None:
         self.demand[at] = stop - start, 1, max(0, stop - max(start, example.loss_from))
         self.pool[at : at + 1] = [(example, start, stop)]
 
     def add(self, example: Example) -> Iterator[Piece]:
-        start = 0
-        while start < len(example.ids):
-            stop = self._stop(example, start, self.limits)
+        start, tokens = 0, len(example.ids)
+        while start < tokens:
+            stop = self._stop(example, start, tokens, self.limits)
             if stop - start == self.limits[0]:
                 yield Piece(example, start, stop, self.sequence, 0)
                 self.sequence += 1
             else:
                 if len(self.pool) == len(self.demand):
                     yield from self._fill()
-                self._wait(len(self.pool), example, start, stop)
+                part = example._replace(ids=example.ids[start:stop].copy(), first=start, tokens=tokens)
+                self._wait(len(self.pool), part, start, stop)
             start = stop
 
     def finish(self) -> Iterator[Piece]:
@@ -107,7 +118,7 @@ class Packer:
             if score[best] < 0:
                 best = int(demand[:, 0].argmax())
             example, start, stop = self.pool[best]
-            cut = min(stop, self._stop(example, start, room))
+            cut = self._stop(example, start, stop, room)
             if cut == start:
                 break
             yield Piece(example, start, cut, self.sequence, offset)
@@ -165,7 +176,7 @@ def pack_examples(
     types = to_arrow_schema(schema).types
 
     def pack(batches):
-        encode = encoding(ranks.value).encode_to_numpy
+        encode = encoder(ranks.value)
         packer = Packer(limits)
         first = TaskContext.get().partitionId() << 33
         rows, size = [], 0
@@ -173,8 +184,8 @@ def pack_examples(
         def examples():
             for batch in batches:
                 for key, prompt, text in zip(*batch.columns):
-                    before = encode(prompt.as_py(), disallowed_special=())
-                    ids = np.concatenate([before, encode(text.as_py(), disallowed_special=()), [separator]])
+                    before = encode(prompt.as_py())
+                    ids = np.concatenate([before, encode(text.as_py()), [separator]])
                     yield Example(key.as_py(), ids.astype("<u4"), len(before))
 
         def pieces():
@@ -186,10 +197,9 @@ def pack_examples(
             return pa.RecordBatch.from_arrays([pa.array(*column) for column in zip(zip(*rows), types)], names=schema.names)
 
         for piece in pieces():
-            ids = piece.example.ids
-            rows.append(
-                (piece.example.key, piece.start, ids[piece.start : piece.stop].tobytes(), len(ids), first + piece.sequence, piece.offset)
-            )
+            example = piece.example
+            tokens = example.tokens or len(example.ids)
+            rows.append((example.key, piece.start, piece.ids.tobytes(), tokens, first + piece.sequence, piece.offset))
             size += 4 * (piece.stop - piece.start) + 64
             if size >= _OUTPUT_BYTES:
                 yield batch_of(rows)

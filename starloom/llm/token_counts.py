@@ -12,7 +12,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.vocabulary import encoding, read_ranks
+from starloom.llm.vocabulary import encoder, read_ranks
 from starloom.session import stage
 
 #: Lengths are summed in blocks of this width, so no task takes them all.
@@ -25,8 +25,8 @@ def token_count(docs: DataFrame, text_col: str = "text", vocabulary: str | None
 
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        encode = encoding(ranks.value).encode_to_numpy
-        return pd.Series([len(encode(text, disallowed_special=())) if text else 0 for text in texts], dtype="int64")
+        encode = encoder(ranks.value)
+        return pd.Series([len(encode(text)) if text else 0 for text in texts], dtype="int64")
 
     return count(docs[text_col])
 
