@@ -1,57 +1,14 @@
 -- Invoices with the employee key of their customer's support rep.
-WITH dc AS (
-WITH c AS (
-  SELECT 'CHN_' || CAST(CustomerId AS VARCHAR) AS customer_id, Company AS company, Address AS address,
-         City AS city, State AS state, PostalCode AS postalcode, Country AS country, Phone AS phone,
-         Email AS email, Fax AS fax
-  FROM music_customer
-  UNION ALL
-  SELECT 'NWD_' || CustomerID, CompanyName, Address, City, Region, PostalCode, Country, Phone, NULL, Fax
-  FROM goods_customers
-)
-SELECT CAST(row_number() OVER (ORDER BY customer_id NULLS FIRST, company NULLS FIRST, address NULLS FIRST,
-            city NULLS FIRST, state NULLS FIRST, postalcode NULLS FIRST, country NULLS FIRST, phone NULLS FIRST,
-            email NULLS FIRST, fax NULLS FIRST) AS BIGINT) AS customerkey,
-       customer_id, company, address, city, state, postalcode, country, phone, email, fax
-FROM c
-),
-de AS (
-WITH e AS (
-  SELECT 'CHN_' || CAST(EmployeeId AS VARCHAR) AS employee_id, FirstName AS firstname, LastName AS lastname,
-         Title AS title, HireDate AS hiretext, Country AS country
-  FROM music_employee
-  UNION ALL
-  SELECT 'NWD_' || CAST(EmployeeID AS VARCHAR), FirstName, LastName, Title, HireDate, Country
-  FROM goods_employees
-), p AS (
-  SELECT employee_id, firstname, lastname, title,
-         CASE WHEN regexp_full_match(hiretext, '[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?(\+00:00)?)?')
-              THEN try_cast(regexp_replace(hiretext, '\+00:00$', '') AS TIMESTAMP) END AS hiredate,
-         country
-  FROM e
-)
-SELECT CAST(row_number() OVER (ORDER BY employee_id NULLS FIRST, firstname NULLS FIRST, lastname NULLS FIRST,
-            title NULLS FIRST, hiredate NULLS FIRST, country NULLS FIRST) AS BIGINT) AS employeekey,
-       employee_id, firstname, lastname, title, hiredate, country
-FROM p
-),
-dp AS (
-WITH p AS (
-  SELECT 'CHN_' || CAST(t.TrackId AS VARCHAR) AS product_id, t.Name AS productname,
-         CAST(t.GenreId AS INTEGER) AS genrekey, g.Name AS genrename,
-         CAST(NULL AS INTEGER) AS categorykey, CAST(NULL AS VARCHAR) AS categoryname, t.Composer AS composer
-  FROM music_track t LEFT JOIN music_genre g ON t.GenreId = g.GenreId
-  UNION ALL
-  SELECT 'NWD_' || CAST(pr.ProductID AS VARCHAR), pr.ProductName, NULL, NULL,
-         CAST(pr.CategoryID AS INTEGER), c.CategoryName, NULL
-  FROM goods_products pr LEFT JOIN goods_categories c ON pr.CategoryID = c.CategoryID
-)
-SELECT CAST(row_number() OVER (ORDER BY product_id NULLS FIRST, productname NULLS FIRST, genrekey NULLS FIRST,
-            genrename NULLS FIRST, categorykey NULLS FIRST, categoryname NULLS FIRST, composer NULLS FIRST) AS BIGINT) AS productkey,
-       product_id, productname, genrekey, genrename, categorykey, categoryname, composer
-FROM p
-)
-SELECT i.InvoiceId, i.CustomerId, c.SupportRepId, e.employeekey, e.employee_id
-FROM music_invoice i
-LEFT JOIN music_customer c ON c.CustomerId = i.CustomerId
-LEFT JOIN de e ON e.employee_id = 'CHN_' || CAST(c.SupportRepId AS VARCHAR)
+-- Employee ids are unique, so an employee's key is the position of its id.
+WITH staff AS (
+  SELECT employee_id, row_number() OVER (ORDER BY employee_id) AS employeekey
+  FROM (
+    SELECT concat('CHN_', EmployeeId) AS employee_id FROM music_employee
+    UNION ALL
+    SELECT concat('NWD_', EmployeeID) FROM goods_employees
+  )
+)
+SELECT InvoiceId, invoice.CustomerId, SupportRepId, employeekey, employee_id
+FROM music_invoice AS invoice
+LEFT JOIN music_customer AS customer ON customer.CustomerId = invoice.CustomerId
+LEFT JOIN staff ON employee_id = 'CHN_' || SupportRepId
