@@ -12,6 +12,10 @@ comments and so on) are never part of a region.  With text of their own they
 end one, unless they stand between blocks of one article or container.  An
 element that looks like clutter but holds the page's text is a wrapper, and its
 lines are judged like all others.
+
+Names such as "header" or "related" can mean clutter or a part of the text.
+Inside an article, elements named so are in doubt: they stay if they hold the
+heading, or if their own ratio of text to tags is that of running text.
 """
 
 from __future__ import annotations
@@ -39,11 +43,14 @@ _WRAPPERS = {"html", "body", "main", "article"}
 _CLUTTER = set("nav header footer aside form dialog menu".split())
 #: Words in a class, id or role that mark clutter.
 _CLUTTER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|nav|navigation|navbar|menu|breadcrumbs?|header"
+    r"(?:^|(?<=[\s_-]))(ads?|advert\w*|banner|sponsor\w*|promo\w*|side-?bar|nav|navigation|navbar|menu|breadcrumbs?|header"
     r"|masthead|footer|comments?|disqus|respond|repl(?:y|ies)|cookies?|consent|notices?|alert|popup|modal|newsletter|subscribe"
     r"|share|sharing|social|related|recommended|widget|search|login|contentinfo|complementary)(?=$|[\s_-])",
     re.IGNORECASE,
 )
+#: Words that mark clutter outside of an article and nothing certain inside.
+_DOUBTFUL_NAMES = re.compile(r"header|masthead|related|recommended|widget|alert", re.IGNORECASE)
+_HEADINGS = {"h1", "h2", "h3"}
 _CONTENT = {"article", "main"}
 _BLOCKS = frozenset("article main section div td li blockquote body".split())
 _SPACES = re.compile(r"\s+")
@@ -55,11 +62,16 @@ class _Line(NamedTuple):
     """A block of text; elements are named by their number, 0 is none."""
 
     text: str
-    ratio: float  # characters outside of links for each tag
+    tags: int  # since the line before, at least 1
     plain: int  # characters outside of links
     container: int
     content: int  # the innermost article or main element
     clutter: int  # the innermost element of clutter
+    doubt: int  # the outermost element in doubt
+
+    @property
+    def ratio(self) -> float:
+        return self.plain / self.tags
 
 
 class _Lines(HTMLParser):
@@ -67,10 +79,14 @@ class _Lines(HTMLParser):
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []
+        self.open: list[tuple[str, bool, bool, bool]] = []
         self.elements = self.silent = self.links = self.tags = self.linked = 0
         self.containers, self.content, self.clutter = [0], [0], [0]
         self.around: dict[int, int] = {}  # the clutter element around each
+        self.doubts = [0]
+        self.beside: dict[int, tuple[int, int]] = {}  # the container and article around each element in doubt
+        self.headed: set[int] = set()  # elements in doubt that hold a heading
+        self.named = Counter()  # open elements by name
         self.parts: list[str] = []
         self.lines: list[_Line] = []
 
@@ -87,14 +103,21 @@ class _Lines(HTMLParser):
         if tag == "p":  # a paragraph ends where the next begins
             self._close("p", until=_BLOCKS)
         hides = self._hides(tag, attrs)
+        doubted = hides and self._is_doubtful(tag, attrs)
+        hides = hides and not doubted
         silent = tag in _SILENT or (hides and tag in _INLINE)
-        self.open.append((tag, silent, hides))
+        self.open.append((tag, silent, hides, doubted))
+        self.named[tag] += 1
         self.elements += 1
         if hides:
             self.around[self.elements] = self.clutter[-1]
+        if doubted:
+            self.beside[self.elements] = self.containers[-1], self.content[-1]
+        if tag in _HEADINGS:
+            self.headed.update(self.doubts[1:2])
         self.silent += silent
         self.links += tag == "a"
-        for stack in self._stacks(tag, hides):
+        for stack in self._stacks(tag, hides, doubted):
             stack.append(self.elements)
 
     def handle_endtag(self, tag):
@@ -109,36 +132,55 @@ class _Lines(HTMLParser):
             if self.links:
                 self.linked += len(data)
 
+    def parse_marked_section(self, i, report=1):
+        try:
+            return super().parse_marked_section(i, report)
+        except AssertionError:  # not a section; browsers take it for a comment
+            return self.parse_bogus_comment(i)
+
     def _hides(self, tag, attrs) -> bool:
         if tag in _WRAPPERS and not (tag == "article" and self.clutter[-1]):  # a reader's comment can be an article
             return False
         # An article's own header holds its title.
-        return self._is_marked(attrs) or (tag in _CLUTTER and not (tag == "header" and self.content[-1]))
+        return (
+            self._is_invisible(attrs)
+            or (tag not in _INLINE and bool(self._clutter_names(attrs)))  # inside a line, names tell how words look
+            or (tag in _CLUTTER and not (tag == "header" and self.content[-1]))
+        )
+
+    def _is_doubtful(self, tag, attrs) -> bool:
+        """Whether what looks like clutter can be a part of the text around it."""
+        if self.clutter[-1] or self._is_invisible(attrs) or tag in _CLUTTER - {"header"}:
+            return False
+        if not self.content[-1]:  # outside of articles, only the header of a text
+            return tag == "header" and any(name in _BLOCKS and name not in _WRAPPERS for name, *_ in self.open)
+        return all(_DOUBTFUL_NAMES.fullmatch(name) for name in self._clutter_names(attrs))
 
     @staticmethod
-    def _is_marked(attrs) -> bool:
+    def _is_invisible(attrs) -> bool:
         named = {name: value or "" for name, value in attrs}
-        return (
-            "hidden" in named
-            or named.get("aria-hidden") == "true"
-            or re.search(r"display\s*:\s*none", named.get("style", "")) is not None
-            or any(_CLUTTER_NAMES.search(named.get(name, "")) for name in ("class", "id", "role"))
-        )
+        hidden = "hidden" in named or named.get("aria-hidden") == "true"
+        return hidden or re.search(r"display\s*:\s*none", named.get("style", "")) is not None
 
-    def _stacks(self, tag, hides):
-        return [
-            stack
-            for stack, holds in ((self.containers, tag in _BLOCKS), (self.content, tag in _CONTENT), (self.clutter, hides))
-            if holds
-        ]
+    @staticmethod
+    def _clutter_names(attrs) -> list[str]:
+        values = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
+        return _CLUTTER_NAMES.findall(values)
+
+    def _stacks(self, tag, hides, doubted):
+        stacks = (self.containers, tag in _BLOCKS), (self.content, tag in _CONTENT), (self.clutter, hides), (self.doubts, doubted)
+        return [stack for stack, holds in stacks if holds]
 
     def _close(self, tag, until=frozenset()):
+        if not self.named[tag]:
+            return
         for at in range(len(self.open) - 1, -1, -1):
             if self.open[at][0] == tag:
-                for name, silent, hides in reversed(self.open[at:]):
+                for name, silent, hides, doubted in reversed(self.open[at:]):
+                    self.named[name] -= 1
                     self.silent -= silent
                     self.links -= name == "a"
-                    for stack in self._stacks(name, hides):
+                    for stack in self._stacks(name, hides, doubted):
                         stack.pop()
                 del self.open[at:]
                 return
@@ -149,8 +191,8 @@ class _Lines(HTMLParser):
         text = _SPACES.sub(" ", "".join(self.parts)).strip()
         if text:
             plain = max(0, len(text) - self.linked)
-            places = self.containers[-1], self.content[-1], self.clutter[-1]
-            self.lines.append(_Line(text, plain / max(1, self.tags), plain, *places))
+            places = self.containers[-1], self.content[-1], self.clutter[-1], self.doubts[min(1, len(self.doubts) - 1)]
+            self.lines.append(_Line(text, max(1, self.tags), plain, *places))
             self.tags = 0
         self.parts.clear()
         self.linked = 0
@@ -174,19 +216,41 @@ def _wrappers(lines: list[_Line], around: dict[int, int]) -> set[int]:
     return found
 
 
-def _in_regions(lines: list[_Line], shown: set[int]) -> list[tuple[int, _Line]]:
-    """The lines outside of clutter, each with its region.
+def _in_regions(lines: list[_Line], shown: set[int]) -> tuple[list[tuple[int, _Line]], dict[int, int]]:
+    """The lines outside of clutter and doubt, each with its region, and the region of each container.
 
     An article is one region.  Elsewhere clutter and articles part regions, but
     never lines of the same container.
     """
     found, parts, of_container = [], 0, {}
     for line in lines:
-        if line.clutter not in shown or line.content:
+        plain = line.clutter in shown and not line.doubt
+        if not plain or line.content:
             parts -= 1
-        if line.clutter in shown:
+        if plain:
             found.append((line.content or of_container.setdefault(line.container, parts), line))
-    return found
+    return found, of_container
+
+
+def _link_lists(lines: list[_Line], threshold: float) -> set[int]:
+    """Containers that hold mostly links and little text for their tags, such as menus without a mark."""
+    chars, plain, tags = Counter(), Counter(), Counter()
+    for line in lines:
+        if not line.content:
+            chars[line.container] += len(line.text)
+            plain[line.container] += line.plain
+            tags[line.container] += line.tags
+    return {at for at in chars if 2 * plain[at] < chars[at] and plain[at] < threshold * tags[at]}
+
+
+def _cleared(page: _Lines, shown: set[int]) -> dict[int, bool]:
+    """For each element in doubt, whether it holds a heading or running text."""
+    plain, tags = Counter(), Counter()
+    for line in page.lines:
+        if line.doubt and line.clutter in shown:
+            plain[line.doubt] += line.plain
+            tags[line.doubt] += line.tags
+    return {element: element in page.headed or plain[element] >= _RUNNING_TEXT * tags[element] for element in plain}
 
 
 def smoothed(ratios: np.ndarray, sigma: float) -> np.ndarray:
@@ -206,10 +270,14 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     elsewhere need twice the ratio.
     """
     parser = _Lines()
-    parser.feed(html or "")
+    html = html or ""
+    # A tag that is still open at the page's end is none.
+    closed = html.rfind(">") + 1
+    parser.feed(html[:closed] + re.split(r"<[A-Za-z/!?]", html[closed:], maxsplit=1)[0])
     parser.close()
     parser.end_line()
-    found = _in_regions(parser.lines, _wrappers(parser.lines, parser.around))
+    shown = _wrappers(parser.lines, parser.around)
+    found, of_container = _in_regions(parser.lines, shown)
     sizes = Counter()
     for region, line in found:
         sizes[region] += line.plain * (2 if line.content else 1)
@@ -225,7 +293,13 @@ def main_text(html: str | None, sigma: float = 1.0) -> str:
     for (region, line), ratio in zip(found, ratios):
         if sizes[region] and ratio >= threshold * (2 if declared and not line.content else 1):
             kept.add(region)
-    return "\n".join(line.text for region, line in found if region in kept)
+    lists, cleared = _link_lists([line for _, line in found], threshold), _cleared(parser, shown)
+    region_of = {id(line): region for region, line in found if line.content or line.container not in lists}
+    for line in parser.lines:
+        if line.clutter in shown and cleared.get(line.doubt):
+            container, content = parser.beside[line.doubt]
+            region_of[id(line)] = content or of_container.get(container)
+    return "\n".join(line.text for line in parser.lines if region_of.get(id(line)) in kept)
 
 
 def extract_main_text(html: Column | str) -> Column:

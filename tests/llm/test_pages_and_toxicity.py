@@ -6,6 +6,7 @@ import base64
 import gzip
 import hashlib
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -148,6 +149,33 @@ def test_text_in_a_plain_element_wins_over_teasers_in_articles(teasers_first):
     assert main_text("<body>" + "".join(parts if teasers_first else parts[::-1])) == "\n".join(PARAGRAPHS)
 
 
+@pytest.mark.parametrize(
+    "page,expected",
+    [
+        ("<article><header class='entry-header'><h1>Title</h1><p>By Ann</p></header>%s</article>", "Title\nBy Ann\n%s"),
+        ("<article>%s<section class='related-work'><h2>Others</h2><p>" + PARAGRAPHS[9] + "</p></section></article>", "%s\nOthers\n" + PARAGRAPHS[9]),
+        ("<article>%s<pre><span class='token comment'># Adds one.</span> x + 1</pre></article>", "%s\n# Adds one. x + 1"),
+        ("<div><header><h1>Title</h1></header>%s</div>", "Title\n%s"),
+        ("<article>%s<section class='related'><p>" + PARAGRAPHS[9] + "</p></section></article>", "%s\n" + PARAGRAPHS[9]),
+        ("<article>%s<section class='related'><ul><li><a href='/1'>More</a><li><a href='/2'>News</a></ul></section></article>", "%s"),
+        ("<article>%s<div class='newsletter'><p>" + PARAGRAPHS[9] + "</p></div></article>", "%s"),
+        ("<div>%s</div><div><p><a href='/1'>One</a> or <a href='/2'>two</a></p></div>", "%s"),
+    ],
+)
+def test_the_ratio_of_text_to_tags_decides_in_doubt(page, expected):
+    text = "".join(f"<p>{text}</p>" for text in PARAGRAPHS[:4])
+    found = main_text(f"<body><header><h1>Site name</h1></header><nav><a href='/'>Home</a></nav>{page % text}</body>")
+    assert found == expected % "\n".join(PARAGRAPHS[:4])
+
+
+@pytest.mark.parametrize("part", ["<p ", "<div>", "<b>x", "<p>x<b>", "</i>", "<!-- ", "<a <!-- ", "<![", "&#", "<"])
+def test_malformed_pages_take_no_time(part):
+    began = time.process_time()
+    main_text("<article><p>text</p>" + part * (60_000 // len(part)))
+    main_text("<div>" * 10_000 + "</i>" * 10_000 + part * 1000 + ">")
+    assert time.process_time() - began < 2
+
+
 def test_odd_pages_have_a_defined_text(spark):
     pages = [None, "", "   ", "plain text", "<p>one<br>two", "<!-- <p>no</p> --><p>a&nbsp;&lt;b&gt;</p>", "<nav>only a menu</nav>", "<p" * 5000]
     table = spark.createDataFrame([(page,) for page in pages], "html string")
