@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from starloom.llm.blocks import in_blocks
 
 _SPACE = ord(" ")
+#: What an automaton takes for each character of its items, as measured with windows of 13 words.
+_BYTES_A_CHAR = 500
 #: Byte by byte: A-Z in lower case, digits and non-ASCII kept, all else a blank.
 #: The length stays the same, so positions hold for the original text too.
 _NORMAL = bytes(
@@ -95,7 +97,7 @@ def find_contamination(
     window: int = 13,
     one_in: int = 20,
     output_col: str = "contamination",
-    block_chars: int = 32 << 20,
+    automaton_bytes: int = 512 << 20,
 ) -> DataFrame:
     """Add a struct column that tells which benchmark items a text contains.
 
@@ -108,11 +110,13 @@ def find_contamination(
     All rows and columns stay; a column named ``output_col`` is replaced.  NULL
     and empty texts have no words.  Items without words match nothing, a NULL
     item id is the empty string, and repeated items count once.  The benchmark
-    is shipped to the tasks in blocks of ``block_chars`` characters: a set that
-    fits in one block takes one scan, a larger one takes a scan for each.
+    is shipped to the tasks in blocks whose automaton takes about
+    ``automaton_bytes`` in each Python worker (a million characters by default,
+    or one item if that is longer).  A set that fits in one block takes one scan,
+    a larger one takes a scan for each.
     """
     found = F.lit(None).cast(_FINDINGS)
-    for block in in_blocks(items.select(item_id_col, item_text_col), block_chars):
+    for block in in_blocks(items.select(item_id_col, item_text_col), automaton_bytes // _BYTES_A_CHAR):
         shipped = docs.sparkSession.sparkContext.broadcast([tuple(row) for row in block])
 
         @F.arrow_udf(_FINDINGS)

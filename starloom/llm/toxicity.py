@@ -9,6 +9,7 @@ chain learns from predictions as good as those it will meet.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -32,24 +33,33 @@ def distinct_words(text: Column, stem_chars: int = 4) -> Column:
     return F.concat(words, F.array_distinct(stems))
 
 
-def telling_words(rows: DataFrame, categories: Sequence[str], count: int) -> list[str]:
-    """For each category, up to ``count`` words that depend on it most (chi-square).
+def word_counts(rows: DataFrame, categories: Sequence[str]) -> DataFrame:
+    """For each word and fold: texts with the word, and those of them in each category.
 
-    Words that may well depend on it by chance are left out, as a model fitted on
-    few texts would learn from them; the most telling word always stays.
+    The word NULL stands for all texts of a fold.
     """
-    n, *positive = rows.agg(F.count(F.lit(1)), *map(F.sum, categories)).first()
-    counts = stage(
-        rows.select(F.explode(_WORDS).alias("word"), *categories)
-        .groupBy("word")
+    return stage(
+        rows.select(F.explode(F.concat(F.array(F.lit(None)), _WORDS)).alias("word"), _FOLD, *categories)
+        .groupBy("word", _FOLD)
         .agg(F.count(F.lit(1)).alias("texts"), *(F.sum(name).alias(name) for name in categories)),
         "word-counts",
     )
+
+
+def telling_words(counts: DataFrame, categories: Sequence[str], count: int) -> list[str]:
+    """For each category, up to ``count`` words that depend on it most (chi-square).
+
+    Words that may well depend on it by chance are left out, as a model fitted on
+    few texts would learn from them; the most telling word always stays.  Without
+    texts there are none.
+    """
+    counts = counts.groupBy("word").agg(F.sum("texts").alias("texts"), *(F.sum(name).alias(name) for name in categories))
+    total = counts.where("word IS NULL").first()
     chosen: dict[str, None] = {}
-    for category, total in zip(categories, positive):
-        expected = F.col("texts") * total / n
-        score = (F.col(category) - expected) ** 2 / (expected * (1 - F.col("texts") / n) + 1)
-        top = counts.select("word", score.alias("score")).orderBy(F.desc("score"), "word").limit(count).collect()
+    for category in categories if total else []:
+        expected = F.col("texts") * total[category] / total["texts"]
+        score = (F.col(category) - expected) ** 2 / (expected * (1 - F.col("texts") / total["texts"]) + 1)
+        top = counts.where("word IS NOT NULL").select("word", score.alias("score")).orderBy(F.desc("score"), "word").limit(count).collect()
         chosen |= dict.fromkeys(row["word"] for i, row in enumerate(top) if i == 0 or row["score"] >= _SIGNIFICANT)
     return list(chosen)
 
@@ -104,8 +114,9 @@ def fit_chain(
 
     The models are fitted on a random sample of about ``max_rows`` labelled rows,
     or on all if there are fewer, and use the ``words`` most telling words of
-    each category.  Rows with a NULL label or id are left out.  Raises
-    ``ValueError`` if no labelled document is left.
+    each category.  Rows with a NULL label or id are left out.  If all rows have
+    the same label, that is what the model predicts.  Raises ``ValueError`` if no
+    labelled document is left.
     """
     labelled = labels.select(id_col, *(F.col(name).cast("double") for name in categories)).dropna()
     sample = labelled.sample(fraction=min(1.0, max_rows / max(1, labelled.count())), seed=seed)
@@ -114,10 +125,15 @@ def fit_chain(
     rows = stage(texts.select(distinct_words(F.col("_text")).alias(_WORDS), fold, *categories), "toxicity-texts")
     if rows.isEmpty():
         raise ValueError("no document has labels")
-    vocabulary = CountVectorizerModel.from_vocabulary(
-        telling_words(rows, categories, words), inputCol=_WORDS, outputCol=_FEATURES, binary=True
-    )
-    rows = stage(vocabulary.transform(rows).drop(_WORDS), "toxicity-features")
+    counts = word_counts(rows, categories)
+
+    def vocabulary(counts: DataFrame) -> CountVectorizerModel | None:
+        chosen = telling_words(counts, categories, words)
+        return CountVectorizerModel.from_vocabulary(chosen, inputCol=_WORDS, outputCol=_FEATURES, binary=True) if chosen else None
+
+    every_word = vocabulary(counts)
+    # A fold's texts are predicted from words and models that they had no part in.
+    without = [vocabulary(counts.where(F.col(_FOLD) != fold)) for fold in range(folds)]
 
     models: dict[str, LogisticRegressionModel] = {}
     before: list[str] = []
@@ -126,18 +142,17 @@ def fit_chain(
             featuresCol=_INPUT, labelCol=category, rawPredictionCol="_raw", probabilityCol="_probability",
             predictionCol="_label", regParam=0.0005, maxIter=25, standardization=False,
         )
-        models[category] = learner.fit(_with_input(rows, before))
+        models[category] = learner.fit(_with_input(every_word.transform(rows), before))
         if category != categories[-1]:
-            held_out = [
-                _apply(
-                    learner.fit(_with_input(rows.where(F.col(_FOLD) != fold), before)),
-                    rows.where(F.col(_FOLD) == fold), before, _probability(category),
-                )
-                for fold in range(folds)
-            ]
-            rows = held_out[0]
-            for part in held_out[1:]:
-                rows = rows.unionByName(part)
-            rows = stage(rows, "toxicity-features")
-            before.append(_probability(category))
-    return ToxicityChain(vocabulary, models)
+            output = _probability(category)
+            held_out = []
+            for fold, known in enumerate(without):
+                part = rows.where(F.col(_FOLD) == fold)
+                if known is None:  # no other texts to learn from
+                    held_out.append(part.withColumn(output, F.lit(0.5)))
+                    continue
+                model = learner.fit(_with_input(known.transform(rows.where(F.col(_FOLD) != fold)), before))
+                held_out.append(_apply(model, known.transform(part), before, output).drop(_FEATURES))
+            rows = stage(functools.reduce(DataFrame.unionByName, held_out), "toxicity-texts")
+            before.append(output)
+    return ToxicityChain(every_word, models)

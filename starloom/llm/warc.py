@@ -254,6 +254,9 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
     and lengths are in bytes of the archive.  A revisit has the digest and size
     of the payload that it refers to, but no payload.  Digests are as the archive
     declares them, without the label ``sha1:``.
+
+    A task holds one archive at a time as a whole, and Spark reads no binary file
+    over 2 GB, so larger archives have to be cut first.
     """
 
     def read(batches):

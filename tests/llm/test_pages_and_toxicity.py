@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from starloom.llm.html_extraction import extract_main_text, main_text
-from starloom.llm.toxicity import fit_chain
+from starloom.llm.toxicity import fit_chain, telling_words, word_counts
 from starloom.llm.warc import format_record, gzip_member, read_archive, read_archives, sha1_base32, write_archives
 
 DATE = "2024-01-01T00:00:00Z"
@@ -214,6 +214,22 @@ def test_the_chain_finds_held_out_toxic_texts(spark, corpus):
         fit_chain(docs, labels.limit(0), ["toxic"])
 
 
+def test_held_out_texts_have_no_part_in_the_choice_of_words(spark):
+    rows = [(["odd", "all"], 0, 1.0), (["all"], 0, 0.0), (["even", "all"], 1, 1.0), (["all"], 1, 0.0), ([], 1, 0.0)]
+    counts = word_counts(spark.createDataFrame(rows, "_words array<string>, _fold int, bad double"), ["bad"])
+    assert telling_words(counts.where("_fold = 0"), ["bad"], 9) == ["odd"]
+    assert telling_words(counts.where("_fold = 1"), ["bad"], 9) == ["even"]
+    assert telling_words(counts.where("_fold = 2"), ["bad"], 9) == []
+
+
+@pytest.mark.parametrize("label", [0, 1])
+def test_one_labelled_text_is_what_all_are_taken_for(spark, label):
+    docs = spark.createDataFrame([(1, "some words"), (2, "others"), (3, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, label, label)], "doc_id long, quality int, toxic int")
+    scored = fit_chain(docs, labels, ["quality", "toxic"]).predict(docs).collect()
+    assert [(row.p_quality, row.p_toxic) for row in scored] == [(label, label)] * 3
+
+
 def test_the_pipeline_drops_what_its_stages_find(spark, corpus):
     docs, left = spark.read.parquet(f"{corpus}/documents.parquet"), []
     for _, apply in corpus_pipeline.STAGES[:-1]:
