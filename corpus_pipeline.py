@@ -27,7 +27,8 @@ _KEY = "_document_key"
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that the classifier chain does not find toxic."""
     chain = fit_chain(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), TOXICITY_CHAIN)
-    return chain.predict(docs).where(F.col("p_toxic") < TOXIC_FROM).select(*docs.columns)
+    scored = chain.predict(docs.select(F.struct("*").alias("document"), "text"))  # keeps columns of the same names apart
+    return scored.where(F.col("p_toxic") < TOXIC_FROM).select("document.*")
 
 
 def drop_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
