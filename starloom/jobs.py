@@ -20,7 +20,7 @@ from starloom.operators import clean, hierarchy, joins, keys
 from starloom.plans import raw as rawmod
 from starloom.plans import customers, history, operations, quality, reports, star
 from starloom.plans.sales import goods_sales_lines, music_sales_lines, sales_lines
-from starloom.session import new_run_id, run_concurrently, work_root
+from starloom.session import new_run_id, run_concurrently, stage, work_root
 from starloom.sources import store
 from starloom.sources.databases import ParquetFolderSource, scan_table as scan_source_table, store_sources
 
@@ -808,11 +808,15 @@ def stream_current_customers(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------ models and matching
 
 
-def forecast_monthly_revenue(spark: SparkSession, folder: str, last_month: str = "2026-06") -> DataFrame:
-    """Revenue per source in the three months after ``last_month``, from all months up to it."""
-    from starloom.plans.forecast import forecast_monthly_revenue as forecast
+def forecast_monthly_revenue(spark: SparkSession, folder: str, last_month: str | None = None) -> DataFrame:
+    """Revenue per source in the three months after ``last_month``, from all months up to it.
 
-    return forecast(_monthly(spark, folder), last_month)
+    By default that is the last month with a usual number of sales.
+    """
+    from starloom.plans import forecast
+
+    monthly = stage(_monthly(spark, folder), "monthly-revenue")
+    return forecast.forecast_monthly_revenue(monthly, last_month or forecast.last_full_month(monthly) or "1970-01")
 
 
 def customer_segments(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,6 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def last_full_month(monthly: DataFrame) -> str | None:
+    """The latest month (``YYYY-MM``) with a tenth or more of the sales lines that a usual month has.
+
+    A usual month is the mean over all lines of how many their month has, so many
+    later months that hold a few misdated sales each do not count.  None without
+    lines.
+    """
+    months = monthly.groupBy("year", "month").agg(F.sum("lines").alias("n")).where("year IS NOT NULL AND n > 0")
+    usual = months.agg((F.sum(F.col("n").cast("double") * F.col("n")) / F.sum("n")).alias("usual"))
+    last = months.join(F.broadcast(usual), F.col("n") >= F.col("usual") / 10).agg(F.max(F.struct("year", "month")).alias("last")).first()["last"]
+    return f"{last.year:04}-{last.month:02}" if last else None
+
+
 def forecast_monthly_revenue(monthly: DataFrame, last_month: str, horizon: int = 3) -> DataFrame:
     """Revenue forecast for the ``horizon`` months after ``last_month`` (``YYYY-MM``).
 

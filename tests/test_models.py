@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import numpy as np
 
-from starloom.plans.forecast import forecast_monthly_revenue
+from starloom.plans.forecast import forecast_monthly_revenue, last_full_month
 from starloom.plans.recommend import recommend_products
 from starloom.plans.segments import customer_segments
 
@@ -22,6 +22,7 @@ def test_forecast_on_months_held_out(spark):
     monthly = spark.createDataFrame(rows, "sourcesystemkey string, year int, month int, lines long, revenue double")
     got = forecast_monthly_revenue(monthly, "2017-06", horizon=6).orderBy("year", "month").collect()
     held_out = rows[30:36]
+    assert last_full_month(monthly) == "2017-12" and last_full_month(monthly.limit(0)) is None
     assert [(r.year, r.month) for r in got] == [(y, m) for _, y, m, _, _ in held_out]
     assert max(abs(r.forecast_revenue - actual[4]) / actual[4] for r, actual in zip(got, held_out)) < 0.1
 
