@@ -805,6 +805,17 @@ def stream_current_customers(spark: SparkSession, folder: str) -> DataFrame:
     return current_customers(spark, sink, star.conformed_customers(_raw(spark, folder)))
 
 
+def stream_user_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each user's visits and their purchases, kept current from a stream of events."""
+    from starloom.streaming.sessions import current_sessions, maintain_sessions
+    from starloom.streaming.sources import stream_table
+
+    events = stream_table(spark, folder, "events.parquet*", spark.read.parquet(f"{folder}/events.parquet").schema)
+    sink, checkpoint = _stream_paths(spark, "sessions")
+    maintain_sessions(events, sink, checkpoint)
+    return current_sessions(spark, sink)
+
+
 # ------------------------------------------------------ models and matching
 
 
@@ -864,6 +875,37 @@ def unify_customers(spark: SparkSession, folder: str) -> DataFrame:
     return unify_accounts(_accounts(spark, folder))
 
 
+def customer_360(spark: SparkSession, folder: str) -> DataFrame:
+    """Each real customer once, with what it spent in both stores and the web shop."""
+    prices = _table(spark, folder, "goods_products").groupBy("ProductID").agg(F.max("UnitPrice").alias("price"))
+    web = _table(spark, folder, "goods_web_purchases").join(prices, "ProductID", "left").select(
+        F.lit("web").alias("source"),
+        namespace_key_expr(star.WEB, "WebCustomerID").alias("customer_id"),
+        line_amount_expr("Quantity", "price").alias("totalamount"),
+        parse_timestamp("PurchasedAt").alias("sale_ts"),
+    )
+    source = F.when(F.col("sourcesystemkey") == star.MUSIC, "music").otherwise("goods").alias("source")
+    stores = _lines(spark, folder).select(source, "customer_id", "totalamount", "sale_ts")
+    return customers.customer_360(stores.unionByName(web), unify_customers(spark, folder))
+
+
+def customer_month_snapshot(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and revenue of every customer in every month since its first purchase."""
+    return customers.month_snapshots(_lines(spark, folder))
+
+
+def product_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that web shop customers buy one after another."""
+    from starloom.plans.sequences import product_sequences as sequences
+
+    bought = _table(spark, folder, "goods_web_purchases").select(
+        F.col("WebCustomerID").alias("customer_id"),
+        F.col("ProductID").alias("product_id"),
+        parse_timestamp("PurchasedAt").alias("bought_at"),
+    )
+    return sequences(bought)
+
+
 # -------------------------------------------------- calendar and sources
 
 

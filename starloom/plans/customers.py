@@ -10,7 +10,7 @@ a source's customers into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.keys import grouped_positions, ntile_scores
@@ -199,3 +199,56 @@ def support_rep_customer_load(customers: DataFrame, employees: DataFrame, invoic
         F.coalesce(F.col("_known"), F.lit(False)).alias("rep_known"),
         "customers", "revenue",
     )
+
+
+def month_snapshots(lines: DataFrame, last_month: str = "2026-12") -> DataFrame:
+    """Every customer's months from its first purchase to ``last_month``, quiet ones included.
+
+    Sales without a date or after ``last_month`` are left out.  ``quiet_months``
+    counts the months since the last one with a purchase.  Each month with a
+    purchase is repeated until the next one, so the running total only needs a
+    customer's active months, of which there are no more than the calendar has.
+    """
+    end = F.to_date(F.lit(f"{last_month}-01"))
+    month = F.trunc("sale_ts", "month")
+    active = (
+        _known(lines).withColumn("month", month).where(F.col("month") <= end)
+        .groupBy("customer_id", "month")
+        .agg(F.countDistinct("header_id").alias("purchases"), F.coalesce(F.sum("totalamount"), F.lit(0)).alias("revenue"))
+    )
+    in_time = Window.partitionBy("customer_id").orderBy("month")
+    until = F.coalesce(F.add_months(F.lead("month").over(in_time), -1), end)
+    lasting = active.select(
+        "*",
+        F.sum("revenue").over(in_time).cast("decimal(38,4)").alias("revenue_to_date"),
+        F.sequence("month", until, F.expr("interval 1 month")).alias("months"),
+    )
+    bought = F.col("quiet_months") == 0
+    return lasting.select("*", F.posexplode("months").alias("quiet_months", "of")).select(
+        "customer_id",
+        F.col("of").alias("month"),
+        F.when(bought, F.col("purchases")).otherwise(0).alias("purchases"),
+        F.when(bought, F.col("revenue")).otherwise(0).cast("decimal(38,4)").alias("revenue"),
+        "revenue_to_date",
+        "quiet_months",
+    )
+
+
+def customer_360(sales: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Each real customer with what it spent in each store and when it last bought.
+
+    ``sales`` has ``source`` (``music``, ``goods`` or ``web``), ``customer_id``,
+    ``totalamount`` and ``sale_ts``; ``accounts`` says which ``master_id`` an account
+    belongs to and how many ``accounts`` that has.  Sales of no known account
+    are summed up in a row without ``master_id``, so each column adds up to all sales.
+    """
+    stores = ("music", "goods", "web")
+    spent = sales.groupBy("customer_id").agg(
+        *(F.sum(F.when(F.col("source") == store, F.col("totalamount"))).alias(f"{store}_revenue") for store in stores),
+        F.max("sale_ts").alias("last_purchase"),
+    )
+    return spent.join(accounts, "customer_id", "full").groupBy("master_id").agg(
+        F.coalesce(F.max("accounts"), F.lit(0)).cast("bigint").alias("accounts"),
+        *(F.sum(f"{store}_revenue").cast("decimal(38,4)").alias(f"{store}_revenue") for store in stores),
+        F.max("last_purchase").alias("last_purchase"),
+    )

@@ -3,11 +3,12 @@
 import datetime as dt
 import os
 from collections import defaultdict
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
 from starloom import jobs
-from starloom.plans import history, star
+from starloom.plans import customers, history, star
 from starloom.plans.matching import match_accounts, plain_company, unify_accounts
 from starloom.plans.sales import sales_lines
 from starloom.plans.raw import RawLayer
@@ -109,3 +110,30 @@ def test_another_session_can_query_the_star_by_name(spark, data_dir):
     assert columns.select("table_name").distinct().count() == 6
     later = spark.newSession()
     assert later.table("factsales").join(later.table("dimcustomer"), "customerkey").count() > 0
+
+
+def test_customer_360_adds_up_to_all_sales(spark):
+    day = dt.datetime(2024, 5, 1)
+    later = dt.datetime(2024, 6, 1)
+    sales = spark.createDataFrame(
+        [
+            ("music", "CHN_1", Decimal("2.0000"), day),
+            ("music", "CHN_1", None, later),
+            ("web", "WEB_9", Decimal("5.5000"), None),
+            ("goods", "NWD_x", Decimal("7.0000"), day),
+            ("goods", None, Decimal("1.0000"), later),
+            ("goods", "NWD_B", None, None),
+        ],
+        "source string, customer_id string, totalamount decimal(29,4), sale_ts timestamp_ntz",
+    )
+    accounts = spark.createDataFrame(
+        [("CHN_1", "CHN_1", 2), ("WEB_9", "CHN_1", 2), ("NWD_B", "NWD_B", 1), ("NWD_X", "NWD_X", 1)],
+        "customer_id string, master_id string, accounts long",
+    )
+    found = {row.master_id: tuple(row)[1:] for row in customers.customer_360(sales, accounts).collect()}
+    assert found == {
+        "CHN_1": (2, Decimal("2.0000"), None, Decimal("5.5000"), later),
+        "NWD_B": (1, None, None, None, None),
+        "NWD_X": (1, None, None, None, None),
+        None: (0, None, Decimal("8.0000"), None, later),
+    }
