@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from starloom.session import stage
@@ -18,16 +18,24 @@ def connected_components(links: DataFrame) -> DataFrame:
     its links to the shared checkpoint folder, so a lost executor repeats one
     round at most.  Nodes without a link to another node are left out.
     """
-    links = stage(_downward(links), "links")
+    links, now = _staged(_downward(links))
     before = None
-    while (now := links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
+    while now != before:
         before = now
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        links = stage(_downward(_to_smallest(both, F.col("b") > F.col("a"))), "links")
-        links = stage(_downward(_to_smallest(links, F.lit(True))), "links")
+        links, _ = _staged(_downward(_to_smallest(both, F.col("b") > F.col("a"))))
+        links, now = _staged(_downward(_to_smallest(links, F.lit(True))))
     return links.select(F.col("a").alias("node"), F.col("b").alias("component"))
 
 
+def _staged(links: DataFrame) -> tuple[DataFrame, dict]:
+    """The links, stored, with their number and a sum of hashes that tells two states apart."""
+    state = Observation()
+    hashes = F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("hashes")
+    stored = stage(links.observe(state, F.count(F.lit(1)).alias("links"), hashes), "links")
+    return stored, state.get
+
+
 def _downward(links: DataFrame) -> DataFrame:
     """Each link once, from its larger to its smaller node."""
     return (
@@ -38,6 +46,6 @@ def _downward(links: DataFrame) -> DataFrame:
 def _to_smallest(links: DataFrame, passed_on) -> DataFrame:
     """Link every node ``a``, and those of its neighbours that are ``passed_on``,
     to the smallest of ``a`` and its neighbours."""
-    smallest = stage(links.groupBy("a").agg(F.least("a", F.min("b")).alias("smallest")), "smallest")
+    smallest = links.groupBy("a").agg(F.least("a", F.min("b")).alias("smallest"))
     neighbours = links.where(passed_on).join(smallest, "a").select(F.col("b").alias("a"), F.col("smallest").alias("b"))
     return neighbours.unionByName(smallest.select("a", F.col("smallest").alias("b")))
