@@ -62,10 +62,15 @@ def test_a_refresh_publishes_the_star(spark, data_dir):
     assert published.count() == 6
 
 
-def test_raw_tables_survive_a_failed_star_build(spark, data_dir):
+def test_raw_tables_survive_a_failed_star_build(spark, data_dir, scratch):
     odd = os.path.join(data_dir, "odd")
-    with pytest.raises(PySparkException):  # an address there is over its declared length
-        jobs.refresh_warehouse(spark, odd).collect()
+    for name in os.listdir(odd):
+        if name != "goods_categories.parquet":
+            os.symlink(os.path.join(odd, name), os.path.join(scratch, name))
+    categories = spark.read.parquet(f"{odd}/goods_categories.parquet")
+    categories.withColumn("CategoryName", F.repeat(F.lit("x"), 256)).write.parquet(f"{scratch}/goods_categories.parquet")
+    with pytest.raises(PySparkException):  # category names there are over their declared length
+        jobs.refresh_warehouse(spark, scratch).collect()
     landed = read_landed(spark, work_root(spark, "warehouse", "raw"), "nw_raw_customers")
     assert landed.count() == spark.read.parquet(f"{odd}/goods_customers.parquet").count()
     too_long = jobs.values_over_declared_length(spark, odd).collect()

@@ -32,13 +32,21 @@ def test_rebuild_is_equal_and_failed_build_keeps_previous(spark, data_dir, scrat
     nwd_min = fact.where(F.col("sourcesystemkey") == "NWD").agg(F.min("factsalekey")).first()[0]
     assert chn_max < nwd_min
 
-    # The odd-rows copy holds a customer address longer than the declared 255 characters.
-    odd = RawLayer.from_store_folder(spark, os.path.join(data_dir, "odd"))
+    long_city = small["nw_raw_customers"].withColumn("city", F.repeat(F.lit("x"), 101))  # 100 are declared
     with pytest.raises(PySparkException):
-        star.build_star_schema(spark, odd, root)
+        star.build_star_schema(spark, {**small, "nw_raw_customers": long_city}, root)
     assert store.current_run(spark, root) == second.run_id
 
 
+def test_addresses_of_any_length_are_published_whole(spark, data_dir, scratch):
+    raw = RawLayer.from_store_folder(spark, os.path.join(data_dir, "odd"))
+    run = star.build_star_schema(spark, raw, scratch + "/star")
+    stored = run.read("dimcustomer").where("customer_id LIKE 'NWD%'").select("address")
+    given = raw["nw_raw_customers"].where("customerid IS NOT NULL").select("address")
+    assert given.where(F.length("address") > 255).count() > 0
+    assert _bag(stored) == _bag(given)
+
+
 def test_stopped_build_is_invisible(spark, data_dir, scratch):
     small = RawLayer.from_store_folder(spark, os.path.join(data_dir, "sf0.001"))
     root = scratch + "/star"
