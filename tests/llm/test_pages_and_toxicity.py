@@ -9,6 +9,7 @@ import random
 import time
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -230,6 +231,14 @@ def test_one_labelled_text_is_what_all_are_taken_for(spark, label):
     assert [(row.p_quality, row.p_toxic) for row in scored] == [(label, label)] * 3
 
 
+def test_a_chain_is_fitted_in_a_session_that_observed_a_query(spark):
+    docs = spark.createDataFrame([(i, f"text {i % 2}") for i in range(12)], "doc_id long, text string")
+    seen = Observation()
+    docs.observe(seen, F.count(F.lit(1)).alias("texts")).collect()
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality"), (F.col("doc_id") % 2).alias("toxic"))
+    assert seen.get["texts"] == fit_chain(docs, labels, ["quality", "toxic"]).predict(docs).count()
+
+
 def test_the_pipeline_drops_what_its_stages_find(spark, corpus):
     docs, left = spark.read.parquet(f"{corpus}/documents.parquet"), []
     for _, apply in corpus_pipeline.STAGES[:-1]:
