@@ -39,12 +39,11 @@ def test_rebuild_is_equal_and_failed_build_keeps_previous(spark, data_dir, scrat
 
 
 def test_addresses_of_any_length_are_published_whole(spark, data_dir, scratch):
-    raw = RawLayer.from_store_folder(spark, os.path.join(data_dir, "odd"))
-    run = star.build_star_schema(spark, raw, scratch + "/star")
+    small = RawLayer.from_store_folder(spark, os.path.join(data_dir, "sf0.001"))
+    customers = small["nw_raw_customers"].withColumn("address", F.repeat(F.concat("customerid", F.lit(" Long Road ")), 300))
+    run = star.build_star_schema(spark, {**small, "nw_raw_customers": customers}, scratch + "/star")
     stored = run.read("dimcustomer").where("customer_id LIKE 'NWD%'").select("address")
-    given = raw["nw_raw_customers"].where("customerid IS NOT NULL").select("address")
-    assert given.where(F.length("address") > 255).count() > 0
-    assert _bag(stored) == _bag(given)
+    assert _bag(stored) == _bag(customers.select("address"))
 
 
 def test_stopped_build_is_invisible(spark, data_dir, scratch):
