@@ -3,6 +3,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from starloom.functions import namespace_key
+from starloom.operators import joins
 from starloom.operators.joins import enrich_lookup, join_lines_to_headers, lookup_surrogate_key, lookup_via_bridge
 
 
@@ -28,6 +29,15 @@ def test_header_join_drops_orphans_and_multiplies(spark):
     assert join_lines_to_headers(lines, heads, "oid").count() == 4
 
 
+def test_lines_are_joined_in_more_tasks_the_more_there_are(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LINES_PER_TASK", 10, raising=False)
+    lines = spark.range(1000).selectExpr("id % 400 AS oid", "id AS q")
+    heads = spark.range(300).selectExpr("id AS oid", "id * 2 AS c")
+    joined = join_lines_to_headers(lines, heads, "oid")
+    assert joined.rdd.getNumPartitions() >= 100
+    assert {tuple(r) for r in joined.collect()} == {(q % 400, q, q % 400 * 2) for q in range(1000) if q % 400 < 300}
+
+
 def test_enrich_keeps_unknown_codes(spark):
     tracks = spark.createDataFrame([(1, 10), (2, 99), (3, None)], "trackid long, genreid long")
     genres = spark.createDataFrame([(10, "Rock")], "genreid long, name string")
