@@ -54,3 +54,24 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     plan = df._jdf.queryExecution().executedPlan().toString()
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", plan)
     assert schemas and all(s.count(":") <= 3 for s in schemas)
+
+
+def test_fact_lines_are_shuffled_to_header_and_product_only(spark, data_dir, scratch):
+    raw = RawLayer.from_store_folder(spark, os.path.join(data_dir, "sf0.001"))
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as with large dimensions
+    try:
+        dims = jobs._stored_dimensions(spark, raw)
+        plan = _plan(star.fact_sales_invoices(raw, dims)).splitlines()
+    finally:
+        spark.conf.set(threshold, before)
+    node = re.compile(r"[A-Z]")
+    at = next(i for i, line in enumerate(plan) if "FileScan" in line and "Quantity" in line)
+    depth, shuffles = node.search(plan[at]).start(), 0
+    for line in reversed(plan[:at]):
+        found = node.search(line)
+        if found and found.start() < depth:
+            depth = found.start()
+            shuffles += line[depth:].startswith("Exchange hashpartitioning")
+    assert shuffles == 2
