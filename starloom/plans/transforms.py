@@ -16,6 +16,7 @@ from collections.abc import Mapping
 from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.operators.joins import tasks_to_join
 from starloom.sources import fs, store
 
 
@@ -41,19 +42,30 @@ def run_sql_transforms(spark: SparkSession, sql_dir: str, inputs: Mapping[str, D
 
     The run's database stays in the session's catalog.  While the files run it is
     the session's current database.
+
+    Many input rows are shuffled to more tasks, which Spark may not merge while the
+    files run: it goes by bytes, and ids and amounts compress so well that a merged
+    task can take gigabytes to sort.
     """
     for name, df in inputs.items():
         df.createOrReplaceTempView(name)
+    tasks = tasks_to_join(sum(df.count() for df in inputs.values()))
+    settings = {"spark.sql.shuffle.partitions": tasks, "spark.sql.adaptive.coalescePartitions.enabled": False} if tasks > 1 else {}
+    usual = {name: spark.conf.get(name) for name in settings}
     run = store.Run(spark, target)
     database = "starloom_" + run.run_id.replace("-", "_").lower()
     before = spark.catalog.currentDatabase()
     spark.sql(f"CREATE DATABASE {database} LOCATION '{run.path}'")
     spark.catalog.setCurrentDatabase(database)
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         for file_name in transform_files(spark, sql_dir):
             run_script(spark, fs.read_text(spark, f"{sql_dir.rstrip('/')}/{file_name}"))
     finally:
         spark.catalog.setCurrentDatabase(before)
+        for name, value in usual.items():
+            spark.conf.set(name, value)
     for table in spark.catalog.listTables(database):
         if table.tableType == "MANAGED":
             run.row_counts[table.name] = spark.table(f"{database}.{table.name}").count()

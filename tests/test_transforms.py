@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from starloom.operators import joins
 from starloom.plans.transforms import run_sql_transforms, transform_files
 from starloom.sources import store
 
@@ -35,3 +36,18 @@ def test_failed_file_publishes_nothing(spark, scratch):
     with pytest.raises(Exception):
         run_sql_transforms(spark, sql_dir, {"src": spark.range(5)}, scratch + "/out")
     assert store.current_run(spark, scratch + "/out") == first.run_id
+
+
+def test_files_run_in_more_tasks_the_more_rows_there_are(spark, scratch, monkeypatch):
+    monkeypatch.setattr(joins, "LINES_PER_TASK", 10)
+    sql_dir = os.path.join(scratch, "sql")
+    os.makedirs(sql_dir)
+    with open(os.path.join(sql_dir, "1_a.sql"), "w") as fh:
+        fh.write("""CREATE TABLE a AS SELECT *, spark_partition_id() AS task
+            FROM (SELECT id % 400 AS k, count(*) AS n FROM src GROUP BY id % 400)""")
+    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.coalescePartitions.enabled"]
+    before = [spark.conf.get(name) for name in names]
+    made = run_sql_transforms(spark, sql_dir, {"src": spark.range(1000)}, scratch + "/out").read("a").collect()
+    assert sorted((r.k, r.n) for r in made) == [(k, 3 if k < 200 else 2) for k in range(400)]
+    assert len({r.task for r in made}) > 50
+    assert [spark.conf.get(name) for name in names] == before
